@@ -128,6 +128,8 @@ WHERE len(t) > 0
   AND list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))
 """
 
+INT_LINES_PARSE_SQL = f'SELECT line_id, vals AS "values" FROM ({INT_VALID_LINES_SQL})'
+
 INT_ROW_STATS_SQL = f"""
 WITH v AS ({INT_VALID_LINES_SQL})
 SELECT line_id,

@@ -7,15 +7,12 @@ because the caller asks for it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Timestamps in JSON Lines: ISO-8601 with fraction and offset.
-ISO_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
-
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per text line, column ``line``."""
@@ -23,13 +20,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """JSON Lines with a declared (possibly nested) schema; an absent key is NULL."""
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", ISO_TIMESTAMP)
-        .json(path)
-    )
+    """JSON Lines with a declared (possibly nested) schema; an absent key is NULL.
+
+    Timestamps are parsed as ISO-8601 text with any fraction and offset.
+    """
+    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -52,31 +47,47 @@ def read_text_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     )
 
 
+def day_first_timestamp(c: Column) -> Column:
+    """Parse ``dd.MM.yyyy HH:mm`` text to ``timestamp_ntz``; NULL when malformed or impossible.
+
+    The fields are taken apart by pattern and rebuilt as a wall-clock time,
+    so no session time zone is involved.
+    """
+    pattern = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, pattern, i).try_cast("int")
+
+    return F.when(
+        c.rlike(pattern),
+        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+    )
+
+
 def type_text_columns(
-    df: DataFrame, types: Mapping[str, str], timestamp_formats: Mapping[str, str] | None = None
+    df: DataFrame,
+    types: Mapping[str, str],
+    parsers: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Cast text columns to ``types``; returns ``(typed, quarantine)``.
+    """Cast text columns to ``types`` or through ``parsers``; returns ``(typed, quarantine)``.
 
     A row is quarantined when a present (non-NULL) field fails its type; the
     quarantine keeps the original text of the row.  Numbers use ``try_cast``
-    and timestamps ``try_to_timestamp`` with the given pattern, so a bad
-    value never fails the job.
+    and parsers return NULL on bad input, so a bad value never fails the job.
     """
-    timestamp_formats = timestamp_formats or {}
+    parsers = parsers or {}
     typed_cols = {}
     for name in df.columns:
         src = F.col(name)
-        if name in timestamp_formats:
-            typed_cols[name] = F.try_to_timestamp(src, F.lit(timestamp_formats[name])).cast(
-                types.get(name, "timestamp_ntz")
-            )
+        if name in parsers:
+            typed_cols[name] = parsers[name](src)
         elif name in types:
             typed_cols[name] = src.try_cast(types[name])
         else:
             typed_cols[name] = src
     failed = F.lit(False)
     for name, expr in typed_cols.items():
-        if name in types or name in timestamp_formats:
+        if name in types or name in parsers:
             failed = failed | (F.col(name).isNotNull() & expr.isNull())
     tagged = df.withColumn("_bad", failed)
     typed = tagged.where(~F.col("_bad")).select(*[typed_cols[n].alias(n) for n in df.columns])
