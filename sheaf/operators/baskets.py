@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,12 +68,17 @@ def mine_itemsets(
     fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)
-    source = baskets.select(items)
-    n = source.count()
-    model = fp.fit(source)
-    itemsets = model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
-    ).checkpoint(eager=True)
+    # The baskets are kept for the count, the item counting pass and the tree
+    # building pass of FP-growth, then released once the itemsets are written.
+    source = baskets.select(items).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = source.count()
+        model = fp.fit(source)
+        itemsets = model.freqItemsets.select(
+            F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq")
+        ).checkpoint(eager=True)
+    finally:
+        source.unpersist()
     return Patterns(itemsets, n, min_support, min_confidence)
 
 

@@ -172,28 +172,35 @@ class SweepResult:
 
 
 def sweep(train: DataFrame, test: DataFrame, values: list[float] = SWEEP_VALUES,
-          max_iter: int = SWEEP_MAX_ITER) -> SweepResult:
+          max_iter: int = SWEEP_MAX_ITER, parallelism: int | None = None) -> SweepResult:
     """Fit one model per setting with reg = elastic net = v and score each by test AUC.
 
-    The train set is cached once for all fits; fits run through
-    ``fitMultiple``.  Rows: reg, elastic_net, auc, rank (auc descending,
+    The train and test sets are cached once for all fits.  Fits and their
+    evaluations are independent Spark jobs, so they are submitted from a
+    small thread pool (as Spark's own model selection does) and run side by
+    side on the cluster.  Rows: reg, elastic_net, auc, rank (auc descending,
     ties to the smaller reg).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = train.sparkSession
-    lr = logistic(values[0], values[0], max_iter)
-    maps = [{lr.regParam: v, lr.elasticNetParam: v} for v in values]
-    cached = train.select("features", "label").cache()
-    models: list = [None] * len(maps)
-    for index, model in lr.fitMultiple(cached, maps):
-        models[index] = model
-    cached.unpersist()
-    rows = []
-    for v, model in zip(values, models):
-        scored = score(model, test)
-        rows.append((float(v), float(v), area_under_roc(scored, "probability")))
+    cached_train = train.select("features", "label").cache()
+    cached_test = test.select("record_id", "features", "label").cache()
+
+    def run(v: float):
+        model = logistic(v, v, max_iter).fit(cached_train)
+        return model, area_under_roc(score(model, cached_test), "probability")
+
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism or len(values)) as pool:
+            results = list(pool.map(run, values))
+    finally:
+        cached_train.unpersist()
+        cached_test.unpersist()
+    rows = [(float(v), float(v), auc) for v, (_, auc) in zip(values, results)]
     table = spark.createDataFrame(rows, "reg double, elastic_net double, auc double")
     ranked = top_k(table, [F.col("auc").desc(), F.col("reg").asc()], len(values))
-    return SweepResult(ranked.select("reg", "elastic_net", "auc", "rank"), models)
+    return SweepResult(ranked.select("reg", "elastic_net", "auc", "rank"), [m for m, _ in results])
 
 
 def best_params(results: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     indexer = C.fit_label_index(m)
     valid, _ = C.split_valid(m)
     data = C.keyed_parts(C.assemble(C.apply_label_index(indexer, valid))).select(
-        "record_id", "features", "label", "part", "glucose"
-    ).checkpoint(eager=True)
+        "record_id", "features", "label", "part"
+    )
     return data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
 
 
@@ -94,7 +94,7 @@ def run_classifier_job(spark: SparkSession, measurements: DataFrame, out: str) -
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     data = C.keyed_parts(C.assemble(C.apply_label_index(indexer, valid))).select(
         "record_id", "features", "label", "part"
-    ).checkpoint(eager=True)
+    )
     result = C.sweep(data.where(F.col("part") == "train"), data.where(F.col("part") == "test"))
     result.table.write.mode("overwrite").parquet(f"{out}/sweep")
     written = spark.read.parquet(f"{out}/sweep")

@@ -55,6 +55,11 @@ def tally_lines_parse(spark: SparkSession, root: str) -> DataFrame:
     return R.split_tally_lines(load_table(spark, root, "tally_lines"))[0]
 
 
+def tally_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Tally lines whose count field is present but not a 32-bit integer."""
+    return R.split_tally_lines(load_table(spark, root, "tally_lines"))[1]
+
+
 def tally_by_name(spark: SparkSession, root: str) -> DataFrame:
     return R.tally_by_name(tally_lines_parse(spark, root))
 

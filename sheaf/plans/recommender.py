@@ -39,6 +39,11 @@ def own_ratings_parse(spark: SparkSession, root: str) -> DataFrame:
     return _own(spark, root)[0]
 
 
+def own_ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed personal rating lines with line_no, line and reason."""
+    return _own(spark, root)[1]
+
+
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.rating_summary(load_table(spark, root, "ratings"), load_table(spark, root, "movies"))
 
@@ -80,22 +85,22 @@ def recommender_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommender_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(spark, root).checkpoint(eager=True)
+    split = _split(spark, root)
     return R.holdout_rmse(_model(split), split)
 
 
 def rescore_own_ratings(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(spark, root).checkpoint(eager=True)
+    split = _split(spark, root)
     return R.rescore_rated(_model(split), _own(spark, root)[0], load_table(spark, root, "movies"))
 
 
 def recommend_own_users(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(spark, root).checkpoint(eager=True)
+    split = _split(spark, root)
     return R.recommend(_model(split), _own(spark, root)[0], load_table(spark, root, "movies"), 100)
 
 
 def recommend_top10_all_users(spark: SparkSession, root: str) -> DataFrame:
-    split = _split(spark, root).checkpoint(eager=True)
+    split = _split(spark, root)
     return R.recommend_all_users(_model(split), 10)
 
 
@@ -106,7 +111,7 @@ def run_recommender_job(
     own, bad = RT.split_rating_lines(own_lines, keep=["line_no"])
     bad.write.mode("overwrite").parquet(f"{out}/own_lines_quarantine")
     summary = R.rating_summary(ratings, movies)
-    split = R.split_ratings(R.merge_ratings(ratings, own)).checkpoint(eager=True)
+    split = R.split_ratings(R.merge_ratings(ratings, own))
     model = R.fit_recommender(split.where(F.col("part") == "train"))
     model.write().overwrite().save(f"{out}/model")
     R.rescore_rated(model, own, movies).write.mode("overwrite").parquet(f"{out}/rescored_own")
