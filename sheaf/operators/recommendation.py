@@ -215,7 +215,9 @@ def recommend(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 100
         scored, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
     )
     titled = attach_titles(top, movies)
-    return titled.select("user_id", "rank", "movie_id", "title", "prediction")
+    return titled.select(
+        "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
+    )
 
 
 def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:

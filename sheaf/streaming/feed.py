@@ -148,17 +148,12 @@ def archived_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("running_n", running.cast("bigint"))
 
 
-def _prior_total(spark: SparkSession, root: str, batch_id: int) -> int:
+def _durable_counts(spark: SparkSession, root: str) -> dict[int, int]:
+    """Per-batch counts already on storage (one small row per archived batch)."""
     path = f"{root.rstrip('/')}/{COUNTS_DIR}"
     if not list_subdirs(spark, path):
-        return 0
-    row = (
-        spark.read.parquet(path)
-        .where(F.col("batch_id") < batch_id)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("t"))
-        .collect()[0]
-    )
-    return int(row.t)
+        return {}
+    return {int(r.batch_id): int(r.n) for r in spark.read.parquet(path).select("batch_id", "n").collect()}
 
 
 def collect_until_quota(
@@ -173,21 +168,23 @@ def collect_until_quota(
 
     Each batch's count is written under ``<root>/_counts/batch_id=N`` after its
     data, so both are replaced together on replay and the running total
-    survives restarts.  The batch that takes the total above the quota is
-    archived, then the query is stopped; a total of exactly ``quota`` does
-    not stop it.  Batches after that are skipped, and a restart finds the
-    quota already passed and does not start.  Batches skipped that way are
-    committed to the checkpoint, so the quota belongs with the checkpoint.
-    Returns the per-batch counts (batch_id, n, running_n).
+    survives restarts: the stored counts are read once when the query starts
+    and kept up to date in memory while it runs.  The batch that takes the
+    total above the quota is archived, then the query is stopped; a total of
+    exactly ``quota`` does not stop it.  Batches after that are skipped, and a
+    restart finds the quota already passed and does not start.  Batches
+    skipped that way are committed to the checkpoint, so the quota belongs
+    with the checkpoint.  Returns the per-batch counts (batch_id, n, running_n).
     """
     spark = stream.sparkSession
     counts_root = f"{root.rstrip('/')}/{COUNTS_DIR}"
-    if _prior_total(spark, root, 1 << 62) > quota:
+    known = _durable_counts(spark, root)
+    if sum(known.values()) > quota:
         return archived_counts(spark, root)
     passed = threading.Event()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = _prior_total(spark, root, batch_id)
+        prior = sum(n for b, n in known.items() if b < batch_id)
         if prior > quota:
             passed.set()
             return
@@ -199,6 +196,7 @@ def collect_until_quota(
                 spark.createDataFrame([(n,)], "n bigint").write.mode("overwrite").parquet(
                     _batch_path(counts_root, batch_id)
                 )
+                known[batch_id] = n
         finally:
             batch.unpersist()
         if prior + n > quota:
