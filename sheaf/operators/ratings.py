@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.ints import SIGNED_INT_TOKEN
 from sheaf.functions.text import classic_split
-
-FLOAT_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from sheaf.sources.delimited import FLOAT_TOKEN
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 

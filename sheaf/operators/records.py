@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.functions.ints import SIGNED_INT_TOKEN
 from sheaf.functions.text import classic_split
+from sheaf.sources.delimited import parse_positional
 
 
 def split_tally_lines(
@@ -19,19 +19,9 @@ def split_tally_lines(
     a present count that is not a 32-bit integer sends the line to quarantine
     (with ``key`` and the line).
     """
-    tok = classic_split(F.col(line), sep)
-    parsed = lines.select(
-        key,
-        line,
-        F.get(tok, 0).alias("code"),
-        F.get(tok, 1).alias("name"),
-        F.trim(F.get(tok, 2)).alias("_count"),
+    return parse_positional(
+        lines, [("code", "string"), ("name", "string"), ("count", "int")], sep=sep, line=line, keep=[key]
     )
-    good = F.col("_count").rlike(SIGNED_INT_TOKEN) & F.col("_count").try_cast("int").isNotNull()
-    ok = F.col("_count").isNull() | good
-    valid = parsed.where(ok).select(key, "code", "name", F.col("_count").try_cast("int").alias("count"))
-    quarantine = parsed.where(~ok).select(key, line)
-    return valid, quarantine
 
 
 def tally_by_name(records: DataFrame, name: str = "name", count: str = "count") -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheaf.functions.keys import keyed_part
 from sheaf.session import checkpoint_dir
@@ -80,6 +81,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
 
+def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Bind columns by name to a record type: reorder, cast and drop extras.
+
+    A DDL string such as ``"invoice_no string, items array<string>"`` works as
+    well as a ``StructType``.  Missing columns raise.
+    """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return df.to(schema)
+
+
 def count_by_key(df: DataFrame, key: str, out: str = "n") -> DataFrame:
     """Rows per key; NULL is its own group."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,16 +38,33 @@ def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_retail_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def type_retail_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed invoice lines and the rows whose present fields fail their types."""
-    raw = read_text_csv(spark, path, sep=";")
     return type_text_columns(raw, RETAIL_TYPES, {"invoice_date": day_first_timestamp})
 
 
+def read_retail_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    return type_retail_lines(read_text_csv(spark, path, sep=";"))
+
+
+def _write_both(spark: SparkSession, raw: DataFrame, split, out: str, name: str) -> DataFrame:
+    """Write the quarantine and the table from one parse of ``raw``.
+
+    The raw rows are persisted (memory, spilling to disk) for the two writes,
+    so the input is read and split once; lost blocks are recomputed.
+    """
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = split(raw)
+        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        good.write.mode("overwrite").parquet(f"{out}/{name}")
+    finally:
+        raw.unpersist()
+    return spark.read.parquet(f"{out}/{name}")
+
+
 def run_retail_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
-    typed, bad = read_retail_lines(spark, path)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _write(spark, typed, f"{out}/retail_lines")
+    return _write_both(spark, read_text_csv(spark, path, sep=";"), type_retail_lines, out, "retail_lines")
 
 
 def read_measurements(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -66,15 +84,11 @@ def run_posts_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 
 def run_rating_lines_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
-    valid, bad = RT.split_rating_lines(read_lines(spark, path))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _write(spark, valid, f"{out}/ratings")
+    return _write_both(spark, read_lines(spark, path), RT.split_rating_lines, out, "ratings")
 
 
 def run_catalog_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
-    valid, bad = RT.split_catalog_lines(read_lines(spark, path))
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _write(spark, valid, f"{out}/movies")
+    return _write_both(spark, read_lines(spark, path), RT.split_catalog_lines, out, "movies")
 
 
 JOBS = {

@@ -50,17 +50,17 @@ def read_text_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 def day_first_timestamp(c: Column) -> Column:
     """Parse ``dd.MM.yyyy HH:mm`` text to ``timestamp_ntz``; NULL when malformed or impossible.
 
-    The fields are taken apart by pattern and rebuilt as a wall-clock time,
-    so no session time zone is involved.
+    One pattern check, then the fields are cut at their fixed places and
+    rebuilt as a wall-clock time, so no session time zone is involved.
     """
-    pattern = r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+    pattern = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).try_cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
 
     return F.when(
         c.rlike(pattern),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0)),
     )
 
 

@@ -106,3 +106,19 @@ def test_line_queries_match_sql(spark, data_root, folder):
     assert_same(P.tally_by_name(spark, root), root, R.TALLY_BY_NAME_SQL, ["tally_lines"])
     assert_same(P.product_tokens(spark, root), root, R.PRODUCT_TOKENS_SQL, ["product_lines"])
     assert_same(P.product_word_count(spark, root), root, R.PRODUCT_WORD_COUNT_SQL, ["product_lines"])
+
+
+def test_positional_reader_and_conform(spark, scratch):
+    from sheaf.operators.relational import conform
+    from sheaf.sources.delimited import read_delimited
+
+    path = f"{scratch}/super.txt"
+    with open(path, "w", encoding="utf-8") as fh:
+        # Invented keyed records: id;name;kills, one bad number, one short line.
+        fh.write("1;bat man;23\n2;spider man; 40 \n2;spider man;x\n3;superman\n")
+    valid, bad = read_delimited(spark, path, "id string, name string, kills int", sep=";")
+    got = sorted((r.id, r.name, r.kills) for r in valid.collect())
+    assert got == [("1", "bat man", 23), ("2", "spider man", 40), ("3", "superman", None)]
+    assert [r.line for r in bad.collect()] == ["2;spider man;x"]
+    shaped = conform(valid, "kills bigint, name string")
+    assert shaped.columns == ["kills", "name"] and dict(shaped.dtypes)["kills"] == "bigint"
