@@ -220,19 +220,46 @@ def recommend(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 100
     )
 
 
+def _dot(u, v):
+    """Dot product of two float arrays as a double, summed in element order."""
+    return F.aggregate(F.zip_with(u, v, lambda a, b: a.cast("double") * b.cast("double")),
+                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+
+
 def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     """Top ``n`` trained movies for every trained user, ranked by score then movie id.
 
-    Uses ALS's blocked scoring (user blocks times item blocks with a running
-    top-n per block), so the full user-by-movie product is never
-    materialised as rows.
+    ALS's blocked scoring (user blocks times item blocks with a running top-k
+    per block) returns each user's best ``n + 1`` movies without building the
+    full user-by-movie product as rows.  Its top-k breaks equal scores in
+    block order, so a user whose n-th and (n+1)-th scores are equal may have
+    a tie across the cut; only those users are re-ranked exactly, by scoring
+    them against every movie and ordering by score, then movie id.
     """
-    recs = model.recommendForAllUsers(n).select(
-        "user_id", F.explode("recommendations").alias("r")
-    ).select("user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("prediction"))
-    return top_k_per_group(
-        recs, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
-    ).select("user_id", "rank", "movie_id", "prediction")
+    recs = model.recommendForAllUsers(n + 1).select(
+        "user_id", F.col("recommendations").alias("r")
+    )
+    tie = (F.size("r") > n) & (F.col("r")[n - 1]["rating"] == F.col("r")[n]["rating"])
+    flagged = recs.withColumn("_tie", tie)
+    clear = (
+        flagged.where(~F.col("_tie"))
+        .select("user_id", F.explode(F.slice("r", 1, n)).alias("e"))
+        .select("user_id", F.col("e.movie_id").alias("movie_id"), F.col("e.rating").alias("prediction"))
+    )
+    tied = flagged.where(F.col("_tie")).select(F.col("user_id").alias("id"))
+    users = model.userFactors.join(tied, "id").select(
+        F.col("id").alias("user_id"), F.col("features").alias("uf")
+    )
+    items = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").alias("vf"))
+    if row_count_at_most(users, MAX_BROADCAST_USERS):
+        pairs = items.crossJoin(F.broadcast(users))
+    else:
+        pairs = users.crossJoin(items)
+    exact = pairs.select("user_id", "movie_id", _dot(F.col("uf"), F.col("vf")).cast("float").alias("prediction"))
+    ranked = top_k_per_group(
+        clear.unionByName(exact), ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
+    )
+    return ranked.select("user_id", "rank", "movie_id", "prediction")
 
 
 # Reference SQL (DuckDB).

@@ -151,3 +151,32 @@ def test_rating_queries_match_sql(spark, data_root, folder):
     assert_same(P.candidate_pairs(spark, root), root, R.candidate_pairs_sql(own), t)
     assert_same(P.attach_titles(spark, root), root, R.ATTACH_TITLES_SQL, t)
     assert_same(P.rmse_fixed_prediction(spark, root), root, R.rmse_movie_mean_sql(own), t)
+
+
+def test_top_n_for_all_users_breaks_ties_by_movie_id(spark):
+    # Every rating equal: many users end with identical scores for many movies.
+    rows = [(u, m, 3.0, u * 100 + m) for u in range(6) for m in range(25)]
+    train = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, ts bigint")
+    model = R.fit_recommender(train, rank=2, max_iter=5)
+    got = R.recommend_all_users(model, 10).collect()
+    uf = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
+    vf = {r.id: np.array(r.features, dtype=np.float64) for r in model.itemFactors.collect()}
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_id, []).append(r)
+    assert sorted(by_user) == list(range(6))
+    for u, recs in by_user.items():
+        recs.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in recs] == list(range(1, 11))
+        scores = {m: np.float32(uf[u] @ vf[m]) for m in vf}
+        cut = sorted(scores.values(), reverse=True)[9]
+        # Every movie scoring strictly above the 10th score is in the list.
+        assert {m for m, s in scores.items() if s > cut * (1 + 1e-6)} <= {r.movie_id for r in recs}
+        keys = [(-r.prediction, r.movie_id) for r in recs]
+        assert keys == sorted(keys)
+        # Movies tied with the 10th score but left out have larger ids than those kept.
+        tol = 1e-6 * max(abs(cut), 1e-12)
+        listed = {r.movie_id for r in recs}
+        tied_in = [m for m in listed if abs(scores[m] - cut) <= tol]
+        tied_out = [m for m, s in scores.items() if abs(s - cut) <= tol and m not in listed]
+        assert not tied_out or min(tied_out) > max(tied_in)
