@@ -178,3 +178,73 @@ INVOICE_BASKETS_SQL = """
 SELECT invoice_no, list_sort(list(DISTINCT stock_code)) AS items
 FROM retail_lines GROUP BY invoice_no
 """
+
+
+def _itemset_ctes(first_baskets: int | None = None, min_support: float = MIN_SUPPORT) -> str:
+    """DuckDB CTEs ``b`` (baskets), ``n`` (their count) and ``sets`` (frequent itemsets).
+
+    Itemsets grow one item at a time from the frequent singles, keeping
+    those contained in at least ceil(min_support * N) baskets; items inside a
+    set stay in ascending order.
+    """
+    head = f"ORDER BY invoice_no LIMIT {first_baskets}" if first_baskets else ""
+    return f"""
+WITH RECURSIVE b AS (
+  SELECT invoice_no, list_sort(list(DISTINCT stock_code)) AS items FROM retail_lines
+  GROUP BY invoice_no {head}
+),
+n AS (SELECT count(*) AS n, ceil(CAST({min_support} AS DOUBLE) * count(*)) AS need FROM b),
+singles AS (
+  SELECT code, count(*) AS freq FROM (SELECT unnest(items) AS code FROM b) GROUP BY code
+  HAVING count(*) >= (SELECT need FROM n)
+),
+sets(items, freq) AS (
+  SELECT [code], freq FROM singles
+  UNION ALL
+  SELECT cand, f FROM (
+    SELECT c.cand, (SELECT count(*) FROM b WHERE list_has_all(b.items, c.cand)) AS f
+    FROM (SELECT list_append(s.items, x.code) AS cand
+          FROM sets s JOIN singles x ON x.code > s.items[len(s.items)]) c
+  ) WHERE f >= (SELECT need FROM n)
+)"""
+
+
+def _rules_cte(min_confidence: float = MIN_CONFIDENCE) -> str:
+    return f""",
+cand AS (SELECT items, freq, unnest(items) AS c FROM sets WHERE len(items) >= 2),
+rules AS (
+  SELECT list_filter(cand.items, lambda x: x <> cand.c) AS antecedent, [cand.c] AS consequent,
+         cand.freq / a.freq AS confidence,
+         (cand.freq / a.freq) / (s.freq / (SELECT n FROM n)) AS lift,
+         cand.freq / (SELECT n FROM n) AS support
+  FROM cand
+  JOIN sets a ON a.items = list_filter(cand.items, lambda x: x <> cand.c)
+  JOIN sets s ON s.items = [cand.c]
+  WHERE cand.freq / a.freq >= {min_confidence}
+)"""
+
+
+FREQUENT_ITEMSETS_SQL = _itemset_ctes() + "\nSELECT items, CAST(freq AS BIGINT) AS freq FROM sets"
+
+FREQUENT_ITEMSETS_FIRST_BASKETS_SQL = (
+    _itemset_ctes(first_baskets=1000) + "\nSELECT items, CAST(freq AS BIGINT) AS freq FROM sets"
+)
+
+ASSOCIATION_RULES_SQL = (
+    _itemset_ctes() + _rules_cte()
+    + "\nSELECT antecedent, consequent, confidence, lift, support FROM rules"
+)
+
+BASKET_COMPLETION_SQL = _itemset_ctes() + _rules_cte() + """
+SELECT b.invoice_no, b.items,
+       list_sort(coalesce((SELECT list(DISTINCT r.consequent[1]) FROM rules r
+                           WHERE list_has_all(b.items, r.antecedent)
+                             AND NOT list_contains(b.items, r.consequent[1])), []::VARCHAR[])) AS prediction
+FROM b
+"""
+
+BASKET_MINING_JOB_SQL = _itemset_ctes() + _rules_cte() + """
+SELECT CAST(row_number() OVER (ORDER BY confidence, antecedent, consequent) AS INTEGER) AS rank,
+       antecedent, consequent, confidence, lift, support
+FROM rules
+"""

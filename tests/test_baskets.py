@@ -136,3 +136,52 @@ def test_first_baskets_by_code_point(spark):
 def test_baskets_match_sql(spark, data_root, folder):
     root = os.path.join(data_root, folder)
     assert_same(P.invoice_baskets(spark, root), root, B.INVOICE_BASKETS_SQL, ["retail_lines"])
+
+
+def _planted_retail(spark, scratch):
+    """Invented invoice lines where some code pairs and a triple pass 2% of invoices."""
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(300):
+        inv = f"{'C' if i % 37 == 0 else ''}{536000 + i}"
+        codes = set()
+        if rng.random() < 0.3:
+            codes |= {"85123A", "71053", "84406B"}
+        if rng.random() < 0.2:
+            codes |= {"22633", "22632"}
+        if rng.random() < 0.5:
+            codes.add("POST")
+        codes |= {f"{rng.randint(10000, 10200)}" for _ in range(rng.randint(1, 6))}
+        for c in sorted(codes):
+            rows.append((inv, c, "d", 1, "01.12.2025 08:26", 1.0, None, "UK"))
+            if rng.random() < 0.05:
+                rows.append((inv, c, "d", 1, "01.12.2025 08:26", 1.0, None, "UK"))
+    schema = ("invoice_no string, stock_code string, description string, quantity int, "
+              "invoice_date string, unit_price double, customer_id bigint, country string")
+    path = f"{scratch}/planted"
+    spark.createDataFrame(rows, schema).write.parquet(f"{path}/retail_lines.parquet")
+    return path
+
+
+def test_basket_queries_match_sql_on_planted_pairs(spark, scratch):
+    root = _planted_retail(spark, scratch)
+    t = ["retail_lines"]
+    fi = P.frequent_itemsets(spark, root)
+    assert fi.where("size(items) = 3").count() >= 1
+    assert_same(fi, root, B.FREQUENT_ITEMSETS_SQL, t)
+    assert_same(P.frequent_itemsets_first_baskets(spark, root), root, B.FREQUENT_ITEMSETS_FIRST_BASKETS_SQL, t)
+    rules = P.association_rules(spark, root)
+    assert rules.count() > 0
+    assert_same(rules, root, B.ASSOCIATION_RULES_SQL, t)
+    assert_same(P.basket_completion(spark, root), root, B.BASKET_COMPLETION_SQL, t)
+    assert_same(P.basket_mining_job(spark, root), root, B.BASKET_MINING_JOB_SQL, t)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_basket_mining_matches_sql_on_tables(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    t = ["retail_lines"]
+    assert_same(P.frequent_itemsets(spark, root), root, B.FREQUENT_ITEMSETS_SQL, t)
+    assert_same(P.basket_completion(spark, root), root, B.BASKET_COMPLETION_SQL, t)
