@@ -17,14 +17,16 @@ def normalize(value, digits: int = 9):
         if math.isnan(value):
             return "NaN"
         return round(value, digits)
+    if hasattr(value, "asDict"):
+        value = value.asDict(recursive=False)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v, digits)) for k, v in value.items()))
+        return tuple(sorted(((normalize(k), normalize(v, digits)) for k, v in value.items()), key=repr))
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None).isoformat()
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v, digits) for v in value)
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat()
     return value
 
 
