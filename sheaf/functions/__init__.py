@@ -9,12 +9,13 @@ from sheaf.functions.ints import (
     to_ints,
 )
 from sheaf.functions.keys import keyed_part, md5_bucket
-from sheaf.functions.text import CHAR_BIGRAMS_SQL, char_bigrams, classic_split, field
+from sheaf.functions.text import CHAR_BIGRAMS_SQL, char_bigrams, char_bigrams_sql, classic_split, field
 
 __all__ = [
     "CHAR_BIGRAMS_SQL",
     "all_int_tokens",
     "char_bigrams",
+    "char_bigrams_sql",
     "classic_split",
     "field",
     "format_ints",

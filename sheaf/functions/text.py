@@ -58,13 +58,21 @@ def char_bigrams(c: Column | str) -> Column:
     )
 
 
-# The same bigram rule as a SQL expression over a column named ``text``; used
-# inside a saved SQLTransformer so that a persisted model needs no Python code.
-# NULL text gives an empty list here: the optimiser may evaluate the hashing
-# step before the filter that drops NULL texts, and hashing needs a list.
-CHAR_BIGRAMS_SQL = (
-    "CASE WHEN text IS NULL OR text = '' THEN CAST(array() AS array<string>) "
-    "WHEN size(split(text, '', -1)) < 2 THEN split(text, '', -1) "
-    "ELSE zip_with(slice(split(text, '', -1), 1, size(split(text, '', -1)) - 1), "
-    "slice(split(text, '', -1), 2, size(split(text, '', -1)) - 1), (a, b) -> concat(a, b)) END"
-)
+def char_bigrams_sql(column: str = "text") -> str:
+    """The bigram rule as a Spark SQL expression over ``column``.
+
+    Used inside a saved ``SQLTransformer`` so a persisted model needs no
+    Python code.  NULL text gives an empty list here: the optimiser may run
+    the hashing step before the filter that drops NULL texts, and hashing
+    needs a list.  The character split is bound once through a one-element
+    ``transform``.
+    """
+    c = f"`{column}`"
+    return (
+        f"transform(array(split({c}, '', -1)), ch -> CASE WHEN {c} IS NULL OR {c} = '' "
+        "THEN CAST(array() AS array<string>) WHEN size(ch) < 2 THEN ch "
+        "ELSE transform(slice(ch, 2, size(ch) - 1), (b, i) -> concat(ch[i], b)) END)[0]"
+    )
+
+
+CHAR_BIGRAMS_SQL = char_bigrams_sql("text")

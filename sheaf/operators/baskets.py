@@ -173,7 +173,7 @@ def rules_by_confidence(rules: DataFrame) -> DataFrame:
     return ranked.select("rank", "antecedent", "consequent", "confidence", "lift", "support")
 
 
-# Reference SQL (DuckDB) over the raw retail lines.
+# Cross-check SQL (DuckDB) over the raw retail lines.
 INVOICE_BASKETS_SQL = """
 SELECT invoice_no, list_sort(list(DISTINCT stock_code)) AS items
 FROM retail_lines GROUP BY invoice_no

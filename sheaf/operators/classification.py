@@ -31,7 +31,7 @@ FEATURES = [
 ]
 
 # Split and model settings of the classifier job: seed 11, 60% train; one
-# reference fit with reg 0.1 / elastic net 0.3 / 1000 iterations; the sweep
+# single fit with reg 0.1 / elastic net 0.3 / 1000 iterations; the sweep
 # moves reg and elastic net together over 0.01 .. 0.05 with 500 iterations.
 SPLIT_SEED = 11
 TRAIN_SHARE = 0.6
@@ -224,7 +224,7 @@ def correct_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the measurements table.
+# Cross-check SQL (DuckDB) over the measurements table.
 MEASUREMENT_FEATURES_SQL = """
 SELECT record_id, [CAST(pregnancies AS DOUBLE), CAST(glucose AS DOUBLE), CAST(blood_pressure AS DOUBLE),
         CAST(skin_thickness AS DOUBLE), CAST(insulin AS DOUBLE), bmi, pedigree, CAST(age AS DOUBLE)] AS features

@@ -110,7 +110,7 @@ def global_stats(parsed: DataFrame, divisor: int = 5) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the classic split and the validity rule written with
+# Cross-check SQL (DuckDB): the classic split and the validity rule written with
 # DuckDB list functions, then the statistics.
 INT_VALID_LINES_SQL = r"""
 WITH toks AS (

@@ -137,7 +137,7 @@ def activity_report(posts: DataFrame, k: int = 10, more_than: int = 10) -> DataF
     )
 
 
-# Reference SQL (DuckDB) over the posts table.
+# Cross-check SQL (DuckDB) over the posts table.
 POST_BODIES_SQL = "SELECT id, body FROM posts"
 POSTS_BY_AUTHOR_SQL = "SELECT id, body, actor.displayName AS author_name FROM posts"
 TOP_POST_LANGUAGES_SQL = """

@@ -101,7 +101,7 @@ def catalog_lines(movies: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the parse of the personal rating lines.
+# Cross-check SQL (DuckDB): the parse of the personal rating lines.
 OWN_RATINGS_PARSE_SQL = r"""
 WITH t AS (
   SELECT line_no,

@@ -262,7 +262,7 @@ def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     return ranked.select("user_id", "rank", "movie_id", "prediction")
 
 
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 RATING_SUMMARY_SQL = """
 SELECT (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings)) AS n_ratings,
        (SELECT count(DISTINCT user_id) FROM ratings) AS n_users,
@@ -280,7 +280,7 @@ _KEYED_PART = """CASE WHEN CAST(('0x' || substr(md5('42:' || user_id || ':' || m
 
 
 def merged_ratings_sql(own_parse_sql: str) -> str:
-    """Reference SQL of the merged ratings, given the SQL of the parsed personal lines."""
+    """Cross-check SQL of the merged ratings, given the SQL of the parsed personal lines."""
     return f"""
 SELECT CAST(user_id AS INTEGER) AS user_id, CAST(movie_id AS INTEGER) AS movie_id, rating, ts FROM ratings
 UNION ALL

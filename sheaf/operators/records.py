@@ -49,7 +49,7 @@ def word_count(lines: DataFrame, line: str = "line", sep: str = " ") -> DataFram
     )
 
 
-# Reference SQL (DuckDB), classic split on one space.
+# Cross-check SQL (DuckDB), classic split on one space.
 _CLASSIC_SPACE_TOKENS = """
 CASE WHEN line = '' THEN ['']
      WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]

@@ -38,38 +38,51 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
-    """Number every row 1..n under ``order`` without gathering the table in one task.
+def running_sum(
+    df: DataFrame, order: Sequence[Column], value: Column, out: str = "running"
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to and including each row under ``order``.
 
     The table is range-partitioned on the order keys and checkpointed (so the
-    partition layout is fixed), rows are numbered inside each partition, and
-    each partition's offset comes from the running total of the per-partition
-    row counts, a table of one row per partition.  ``order`` must be total
-    for the numbering to be deterministic.
+    partition layout is fixed), sums run inside each partition, and each
+    partition's offset comes from the running total of the per-partition
+    sums, a table of one row per partition.  No task ever holds more than its
+    own range.  ``order`` must be total for the result to be deterministic.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sort_keys = [c for c in order]
     ranged = (
-        df.repartitionByRange(n_parts, *sort_keys)
+        df.withColumn("_v", value)
+        .repartitionByRange(n_parts, *order)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
+    totals = ranged.groupBy("_pid").agg(F.sum("_v").alias("_t"))
+    offsets = totals.select(
+        "_pid", (F.sum("_t").over(Window.orderBy("_pid")) - F.col("_t")).alias("_offset")
+    )
+    local = F.sum("_v").over(
+        Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*sort_keys))
     # offsets has one row per partition, so its broadcast is bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.col("_offset") + local).cast("int"))
-        .drop("_pid", "_offset")
+        .withColumn(out, F.col("_offset") + local)
+        .drop("_pid", "_offset", "_v")
     )
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number every row 1..n under ``order`` without gathering the table in one task.
+
+    A running count: see ``running_sum``.  ``order`` must be total for the
+    numbering to be deterministic.
+    """
+    ranked = running_sum(df, order, F.lit(1).cast("bigint"), rank_col)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
     return df.limit(limit + 1).count() <= limit

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sheaf.operators.relational import running_sum
 from sheaf.session import list_subdirs, path_exists
 
 FEED_SCHEMA = StructType(
@@ -140,12 +141,10 @@ def archived_counts(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{COUNTS_DIR}"
     if not list_subdirs(spark, path):
         return spark.createDataFrame([], "batch_id bigint, n bigint, running_n bigint")
-    from pyspark.sql import Window
-
     counts = spark.read.parquet(path).select(F.col("batch_id").cast("bigint"), F.col("n").cast("bigint"))
-    # One row per archived batch: the running total is a window over a small table.
-    running = F.sum("n").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    return counts.withColumn("running_n", running.cast("bigint"))
+    return running_sum(counts, [F.col("batch_id").asc()], F.col("n"), "running_n").select(
+        "batch_id", "n", F.col("running_n").cast("bigint")
+    )
 
 
 def _durable_counts(spark: SparkSession, root: str) -> dict[int, int]:

@@ -32,7 +32,7 @@ def test_classic_split_multichar_separator(spark):
     assert got == [["a", "b", ":"], ["1", "2", "3", "4", "t: x"], []]
 
 
-def test_int_parse_and_stats_reference_lines(spark):
+def test_int_parse_and_stats_sample_lines(spark):
     lines = _lines(spark, ["1 2 3 3 5", "6 7 8 10 10", "11 12 14 14 15"])
     valid, bad = I.split_int_lines(lines)
     assert bad.count() == 0
