@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.operators.relational import (
-    broadcast_if_small,
     keyed_split,
     row_count_at_most,
+    side_by_side,
     top_k_per_group,
 )
 
@@ -44,8 +44,7 @@ def rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     n_users = ratings.select("user_id").distinct().agg(F.count(F.lit(1)).alias("n_users"))
     n_movies = movies.agg(F.count(F.lit(1)).alias("n_movies"))
-    # Three single-row aggregates side by side.
-    return n_ratings.crossJoin(n_users).crossJoin(n_movies)
+    return side_by_side(n_ratings, n_users, n_movies)
 
 
 def merge_ratings(ratings: DataFrame, own: DataFrame) -> DataFrame:

@@ -105,6 +105,24 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     return df.to(schema)
 
 
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """Join single-row tables column-wise into one row.
+
+    Each input is one aggregate row with its own column names; they are
+    stacked with the other columns NULL and folded by one global aggregate,
+    so no cross join is planned.
+    """
+    names = [c for r in rows for c in r.columns]
+    types = {f.name: f.dataType for r in rows for f in r.schema.fields}
+    stacked = None
+    for r in rows:
+        padded = r.select(
+            *[F.col(c) if c in r.columns else F.lit(None).cast(types[c]).alias(c) for c in names]
+        )
+        stacked = padded if stacked is None else stacked.unionByName(padded)
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
+
+
 def count_by_key(df: DataFrame, key: str, out: str = "n") -> DataFrame:
     """Rows per key; NULL is its own group."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(out))

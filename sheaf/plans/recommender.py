@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators import ratings as RT
 from sheaf.operators import recommendation as R
+from sheaf.operators.relational import side_by_side
 from sheaf.session import load_table, scratch_path
 
 
@@ -117,7 +118,7 @@ def run_recommender_job(
     R.rescore_rated(model, own, movies).write.mode("overwrite").parquet(f"{out}/rescored_own")
     R.recommend(model, own, movies, 100).write.mode("overwrite").parquet(f"{out}/recommendations")
     evaluation = R.holdout_rmse(model, split).select("n_test", "rmse")
-    summary.crossJoin(evaluation).write.mode("overwrite").parquet(f"{out}/summary")
+    side_by_side(summary, evaluation).write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
