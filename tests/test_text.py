@@ -111,3 +111,16 @@ def test_assign_skips_null_text_in_filters(spark):
     model = K.fit_text_clusters(df, k=2, max_iter=5)
     out = K.assign_clusters(model, df, ["text"]).where(F.col("cluster").isin(0, 1)).collect()
     assert sorted(r.text for r in out) == ["", "abc", "zzzzzz"]
+
+
+def test_vector_entries_sparse_and_dense(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from sheaf.functions.vectors import vector_entries
+
+    df = spark.createDataFrame(
+        [(Vectors.sparse(5, [1, 3], [2.0, 7.0]),), (Vectors.dense([0.0, 1.5, 0.0]),), (Vectors.sparse(4, [], []),)],
+        ["v"],
+    )
+    got = [dict(r.m) for r in df.select(vector_entries(F.col("v")).alias("m")).collect()]
+    assert got == [{1: 2.0, 3: 7.0}, {1: 1.5}, {}]
