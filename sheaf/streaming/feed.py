@@ -68,14 +68,23 @@ COUNTS_DIR = "_counts"
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, schema: StructType = FEED_SCHEMA, files_per_batch: int = 1
+    spark: SparkSession,
+    path: str,
+    schema: StructType = FEED_SCHEMA,
+    files_per_batch: int = 1,
+    fmt: str = "json",
 ) -> DataFrame:
-    """Unbounded stream of JSON Lines files under ``path``, oldest files first."""
+    """Unbounded stream of files under ``path`` (JSON Lines by default), oldest first.
+
+    The declared schema avoids an inference pass; ``files_per_batch`` caps
+    each micro-batch, so a backlog is worked off in bounded steps.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
-        .json(path)
+        .format(fmt)
+        .load(path)
     )
 
 
