@@ -35,6 +35,7 @@ def _brute_itemsets(baskets: dict[str, set], min_support: float):
     return out, n
 
 
+# Invoices made up for the tests: repeated codes, case and space variants, a cancellation.
 INVOICES = {
     "536365": ["A", "B", "C", "A"],
     "536366": ["A", "B", "C"],

@@ -14,6 +14,7 @@ from sheaf.plans import classifier as P
 
 
 def _measurements(spark, n=400, seed=3, majority_one=False):
+    """Measurements made up for the tests, with outcomes drawn from a known logistic model."""
     rng = np.random.default_rng(seed)
     rows = []
     for i in range(n):

@@ -45,6 +45,7 @@ def test_int_parse_and_stats_sample_lines(spark):
 
 
 def test_int_validity_rules(spark):
+    # Invented lines, some deliberately malformed.
     lines = _lines(
         spark,
         ["1 2  ", "", " 1", "1  2", "12a", "3.5", "2147483648", "-2147483648 2147483647", "-10 0 7", "   "],
@@ -71,6 +72,7 @@ def test_int_global_stats_empty(spark):
 
 
 def test_tally_parsing(spark):
+    # Invented records, some deliberately malformed.
     rows = [
         "a;Night Owl;3", "b;night owl; +4 ", "c;Night Owl ;n/a", "", ";;;", "d;Ünïcode", "e;x;5;extra",
         "f;;-2",

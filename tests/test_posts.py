@@ -13,6 +13,7 @@ from sheaf.plans import posts as P
 
 
 def _posts(spark, rows):
+    """Posts made up for the tests from (body, actor, generator) triples."""
     t = dt.datetime(2025, 1, 1)
     full = [
         (f"p{i}", t, "post", body, actor, gen)

@@ -19,6 +19,7 @@ def _lines(spark, rows):
 
 
 def test_rating_line_rules(spark):
+    # Invented rating lines, some deliberately malformed.
     rows = [
         "0::10::4::1709299548::Paper: Falcon Returns (1980)",
         "0:: 11 ::0::1709299548::Seen (2001)",
@@ -43,6 +44,7 @@ def test_rating_line_rules(spark):
 
 
 def test_catalog_line_keeps_colons(spark):
+    # Invented catalog lines.
     rows = ["1::Star: Wars, The (1977)::Action|Sci-Fi", "2::Odd:::Drama", "x::Bad::Drama", "3::Plain (1999)::Comedy"]
     valid, bad = RT.split_catalog_lines(spark.createDataFrame([(r,) for r in rows], "line string"))
     got = {r.movie_id: r.title for r in valid.collect()}
@@ -58,6 +60,7 @@ def test_rating_lines_round_trip(spark):
 
 
 def test_summary_merge_and_titles(spark):
+    # Invented ratings and catalog rows.
     ratings = spark.createDataFrame(
         [(1, 10, 4.0, 5), (1, 10, 4.0, 5), (1, 10, 5.0, 9), (2, 99, 3.0, 1)],
         "user_id bigint, movie_id bigint, rating float, ts bigint",
