@@ -96,18 +96,24 @@ def type_text_columns(
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, sep: str = ",", quarantine_col: str = "_corrupt_record"
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    quarantine_col: str = "_corrupt_record",
+    sampling_ratio: float = 1.0,
 ) -> tuple[DataFrame, DataFrame]:
     """Header CSV with inferred column types; returns ``(table, quarantine)``.
 
-    Inference makes one extra pass over the input.  A line whose field count
-    differs from the header's is caught in PERMISSIVE mode and returned in
-    the quarantine as its raw text.
+    Inference makes one extra pass over the input (or over a sample of it
+    with ``sampling_ratio`` < 1, which is cheaper but may miss a rare wider
+    value).  A line whose field count differs from the header's is caught in
+    PERMISSIVE mode and returned in the quarantine as its raw text.
     """
     inferred = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
         .option("nullValue", "")
         .csv(path)
         .schema
