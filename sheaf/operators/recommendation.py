@@ -9,7 +9,7 @@ has no factor for it.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.operators.relational import (
@@ -30,6 +30,9 @@ TRAIN_SHARE = 0.75
 
 # Largest number of target users whose candidate pairs are built with a broadcast.
 MAX_BROADCAST_USERS = 100_000
+# Largest number of trained movies missing from the catalog that the blocked
+# top-k for many users looks past.
+MAX_OFF_CATALOG = 10_000
 
 
 def rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -202,21 +205,82 @@ def rescore_rated(model: ALSModel, own: DataFrame, movies: DataFrame) -> DataFra
     )
 
 
-def recommend(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 100) -> DataFrame:
+def _ranked_with_titles(scored: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    top = top_k_per_group(
+        scored, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
+    )
+    return attach_titles(top, movies).select(
+        "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
+    )
+
+
+def _score_all(model: ALSModel, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """Every pair of ``users`` and catalog ids with its prediction (0 when cold)."""
+    return predict(model, candidate_pairs(users, movies), cold="zero").select(
+        "user_id", "movie_id", "prediction"
+    )
+
+
+def recommend(
+    model: ALSModel,
+    users: DataFrame,
+    movies: DataFrame,
+    n: int = 100,
+    max_pair_users: int = MAX_BROADCAST_USERS,
+) -> DataFrame:
     """Top ``n`` catalog movies per target user by score, cold pairs scoring 0.
 
     Rated movies stay in.  Ties go to the smaller movie id, so a user with
     no training row gets the ``n`` lowest ids, all 0.
+
+    Up to ``max_pair_users`` users, every user-catalog pair is scored (the
+    user side broadcast).  Beyond that, ALS's blocked top-k is used for the
+    users with factors: it is asked for enough movies to cover the n best
+    catalog movies plus one, after setting aside trained movies missing from
+    the catalog.  A user's list is exact when its n-th score is positive and
+    above the next one.  The few users for whom ties or zero scores make the
+    cut unclear are scored against every catalog id.  Users without factors
+    get the n lowest catalog ids.
     """
-    pairs = candidate_pairs(users, movies)
-    scored = predict(model, pairs, cold="zero").select("user_id", "movie_id", "prediction")
-    top = top_k_per_group(
-        scored, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
+    target = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
+    if row_count_at_most(target, max_pair_users):
+        return _ranked_with_titles(_score_all(model, target, movies), movies, n)
+
+    catalog = movies.select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
+    outside = model.itemFactors.select(F.col("id").alias("movie_id")).join(catalog, "movie_id", "left_anti").count()
+    if outside > MAX_OFF_CATALOG:
+        # Too many trained movies outside the catalog for a short blocked list:
+        # score every pair instead (a shuffled product, still exact).
+        return _ranked_with_titles(_score_all(model, target, movies), movies, n)
+    warm = target.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    cold = target.join(warm, "user_id", "left_anti")
+    depth = n + outside + 1
+    recs = (
+        model.recommendForUserSubset(warm, depth)
+        .select("user_id", F.posexplode("recommendations").alias("pos", "e"))
+        .select("user_id", "pos", F.col("e.movie_id").alias("movie_id"), F.col("e.rating").alias("prediction"))
+        .join(catalog, "movie_id", "left_semi")
     )
-    titled = attach_titles(top, movies)
-    return titled.select(
-        "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
+    w = Window.partitionBy("user_id").orderBy("pos")
+    listed = recs.withColumn("_i", F.row_number().over(w))
+    cut = listed.groupBy("user_id").agg(
+        F.max(F.when(F.col("_i") == n, F.col("prediction"))).alias("_nth"),
+        F.max(F.when(F.col("_i") == n + 1, F.col("prediction"))).alias("_next"),
+    )
+    clear_users = cut.where(
+        (F.col("_nth") > 0) & (F.col("_next").isNull() | (F.col("_next") < F.col("_nth")))
+    ).select("user_id")
+    # A missing (n+1)-th entry with an n-th one means the catalog is exhausted after n.
+    clear = listed.where(F.col("_i") <= n).join(clear_users, "user_id", "left_semi").select(
+        "user_id", F.col("movie_id").cast("bigint").alias("movie_id"), F.col("prediction").cast("float")
+    )
+    unclear = warm.join(clear_users, "user_id", "left_anti")
+    exact = _score_all(model, unclear, movies)
+    lowest = catalog.orderBy("movie_id").limit(n).select(F.col("movie_id").cast("bigint"))
+    cold_rows = cold.crossJoin(F.broadcast(lowest)).select(
+        "user_id", "movie_id", F.lit(0.0).cast("float").alias("prediction")
     )
+    return _ranked_with_titles(clear.unionByName(exact).unionByName(cold_rows), movies, n)
 
 
 def _dot(u, v):

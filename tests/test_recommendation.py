@@ -183,3 +183,19 @@ def test_top_n_for_all_users_breaks_ties_by_movie_id(spark):
         tied_in = [m for m in listed if abs(scores[m] - cut) <= tol]
         tied_out = [m for m, s in scores.items() if abs(s - cut) <= tol and m not in listed]
         assert not tied_out or min(tied_out) > max(tied_in)
+
+
+def test_recommend_blocked_path_equals_all_pairs(spark, planted):
+    model = R.fit_recommender(planted.where("part = 'train'"))
+    # Catalog: trained ids 0..24 only (25..29 trained but not listed), plus untrained ids 40..44.
+    movies = spark.createDataFrame(
+        [(j, f"T{j}", "g") for j in list(range(25)) + list(range(40, 45))],
+        "movie_id bigint, title string, genres string",
+    )
+    users = spark.createDataFrame([(u,) for u in range(0, 40, 3)] + [(500,), (501,)], "user_id int")
+    a = R.recommend(model, users, movies, n=8)
+    b = R.recommend(model, users, movies, n=8, max_pair_users=0)
+    rows_a = sorted((r.user_id, r["rank"], r.movie_id) for r in a.collect())
+    rows_b = sorted((r.user_id, r["rank"], r.movie_id) for r in b.collect())
+    assert rows_a == rows_b
+    assert [m for u, _, m in rows_b if u == 500] == [0, 1, 2, 3, 4, 5, 6, 7]
