@@ -96,3 +96,34 @@ def test_bigram_features_sum_to_counts(spark, small):
     for r in rows:
         assert sum(r.features.values()) == r.n_bigrams
         assert all(0 <= k < 1000 for k in r.features)
+
+
+def test_bigram_features_match_python_hashing(spark, small):
+    from test_text import murmur3_32, py_bigrams
+
+    for r in PF.text_bigram_features(spark, small).collect():
+        want: dict[int, float] = {}
+        for b in py_bigrams(r.text):
+            bucket = murmur3_32(b.encode("utf-8"), 42) % 1000
+            want[bucket] = want.get(bucket, 0.0) + 1.0
+        assert dict(r.features) == want
+
+
+def test_top_predictions_follow_scoring(spark, small):
+    scored = PC.outcome_scoring(spark, small).collect()
+    order = sorted(scored, key=lambda r: (-r.prediction, -r.probability, r.record_id))[:100]
+    top = sorted(PC.outcome_top_predictions(spark, small).collect(), key=lambda r: r["rank"])
+    assert [r.record_id for r in top] == [r.record_id for r in order]
+    assert [r["rank"] for r in top] == list(range(1, len(order) + 1))
+
+
+def test_rescored_ratings_are_factor_products(spark, small):
+    factors = PR.recommender_fit(spark, small).collect()
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in factors if r.kind == "user"}
+    items = {r.id: np.array(r.features, dtype=np.float64) for r in factors if r.kind == "movie"}
+    own = PR.own_ratings_parse(spark, small).collect()
+    rescored = PR.rescore_own_ratings(spark, small).collect()
+    warm = [r for r in own if r.user_id in users and r.movie_id in items]
+    assert len(rescored) == len(warm)
+    for r in rescored:
+        assert r.prediction == pytest.approx(float(users[r.user_id] @ items[r.movie_id]), rel=1e-4, abs=1e-5)
