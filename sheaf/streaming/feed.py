@@ -315,14 +315,17 @@ def run_collection_job(
     checkpoint: str,
     quota: int = 10000,
     transform: Callable[[DataFrame], DataFrame] | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Stream the feed, serialise records to JSON lines, archive per batch until the quota.
 
+    ``trigger`` defaults to all available files, then stop; pass
+    ``{"processingTime": "1 second"}`` to follow a live feed until the quota.
     Returns the archive read back as ``(batch_id, value)``.
     """
     stream = read_feed_stream(spark, source)
     lines = (transform or to_json_lines)(stream)
-    collect_until_quota(lines, archive, checkpoint, quota, fmt="text")
+    collect_until_quota(lines, archive, checkpoint, quota, fmt="text", trigger=trigger)
     if not path_exists(spark, archive):
         return spark.createDataFrame([], "batch_id bigint, value string")
     return read_archive(spark, archive, StructType([StructField("value", StringType())]), fmt="text")
