@@ -129,9 +129,18 @@ def fit_recommender(
     reg: float = ALS_REG,
     nonnegative: bool = True,
     seed: int = ALS_SEED,
+    num_blocks: int | None = None,
 ) -> ALSModel:
-    """Explicit-feedback ALS on ``(user_id, movie_id, rating)``; cold pairs score NaN."""
+    """Explicit-feedback ALS on ``(user_id, movie_id, rating)``; cold pairs score NaN.
+
+    Users and movies are each split into ``num_blocks`` blocks (by default the
+    cluster's default parallelism), so every sweep runs that many tasks per
+    side instead of ALS's fixed default of ten.
+    """
+    blocks = num_blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
