@@ -33,38 +33,46 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def measurement_features(spark: SparkSession, root: str) -> DataFrame:
+    """Record id and the eight measurements as an ordered feature array, for rows with no NULL feature."""
     return C.feature_arrays(C.split_valid(_measurements(spark, root))[0])
 
 
 def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids of rows with a NULL feature."""
     return C.split_valid(_measurements(spark, root))[1]
 
 
 def outcome_label_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's outcome and its class index (descending frequency)."""
     m = _measurements(spark, root)
     return C.apply_label_index(C.fit_label_index(m), m).select("record_id", "outcome", "label")
 
 
 def outcome_label_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome text, class index and class size."""
     m = _measurements(spark, root)
     return C.label_mapping(C.fit_label_index(m), m)
 
 
 def measurements_keyed_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's part, train or test, from an MD5 bucket of its id."""
     return C.keyed_parts(_measurements(spark, root)).select("record_id", "part")
 
 
 def measurements_random_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's part from a seeded 60/40 random split."""
     return C.random_parts(_measurements(spark, root).select("record_id")).select("record_id", "part")
 
 
 def auc_fixed_score(spark: SparkSession, root: str) -> DataFrame:
+    """Exact AUC of glucose against the outcome class, with class sizes."""
     m = _measurements(spark, root)
     labelled = C.apply_label_index(C.fit_label_index(m), m.where(F.col("glucose").isNotNull()))
     return C.auc_table(labelled, "glucose")
 
 
 def outcome_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """Weights and intercept of the elastic-net fit (reg 0.1, elastic net 0.3)."""
     train, _ = _prepared(spark, root)
     return C.coefficients(C.fit_classifier(train), spark)
 
@@ -75,14 +83,17 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out records with label, probability of class 1 and predicted class."""
     return _scored(spark, root)
 
 
 def outcome_top_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred held-out records ranked by predicted class, then probability."""
     return C.top_predictions(_scored(spark, root))
 
 
 def outcome_correct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Correctly classified held-out records, out of all held-out records."""
     return C.correct_counts(_scored(spark, root))
 
 
@@ -103,10 +114,12 @@ def run_classifier_job(spark: SparkSession, measurements: DataFrame, out: str) -
 
 
 def outcome_param_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """The whole sweep job on the measurements table, written to a scratch folder."""
     return run_classifier_job(spark, _measurements(spark, root), scratch_path(spark, "classifier"))
 
 
 def outcome_best_params(spark: SparkSession, root: str) -> DataFrame:
+    """The sweep setting with the highest AUC."""
     return C.best_params(outcome_param_sweep(spark, root))
 
 

@@ -32,26 +32,32 @@ def int_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def int_row_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid line: the values joined again, sum, sum of multiples of 5, max, min and first-seen distinct values."""
     return I.row_stats(_int_lines(spark, root)[0])
 
 
 def int_global_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One row over all values of valid lines: count, sum, sum of multiples of 5, min, max, distinct count."""
     return I.global_stats(_int_lines(spark, root)[0])
 
 
 def int_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct integers over all valid lines."""
     return I.distinct_values(_int_lines(spark, root)[0])
 
 
 def int_multiples_of_five(spark: SparkSession, root: str) -> DataFrame:
+    """Every occurrence of a multiple of 5, with its line and 1-based position."""
     return I.multiples_of(_int_lines(spark, root)[0], 5)
 
 
 def int_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Every value occurrence of the valid lines, with its line and 1-based position."""
     return I.flatten(_int_lines(spark, root)[0])
 
 
 def tally_lines_parse(spark: SparkSession, root: str) -> DataFrame:
+    """code;name;count records typed by position; lines with a bad count are left out."""
     return R.split_tally_lines(load_table(spark, root, "tally_lines"))[0]
 
 
@@ -61,14 +67,17 @@ def tally_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tally_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Records and total count per exact name."""
     return R.tally_by_name(tally_lines_parse(spark, root))
 
 
 def product_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every space-separated token of the product lines."""
     return R.word_count(load_table(spark, root, "product_lines"))
 
 
 def product_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Each product line's space-separated tokens in order."""
     return R.line_tokens(load_table(spark, root, "product_lines"))
 
 

@@ -19,26 +19,32 @@ def _posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Id and body of every post."""
     return O.post_bodies(_posts(spark, root))
 
 
 def posts_by_author(spark: SparkSession, root: str) -> DataFrame:
+    """Each post's body beside the author's display name."""
     return O.posts_by_author(_posts(spark, root))
 
 
 def top_post_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent author language lists, by posts."""
     return O.top_languages(_posts(spark, root))
 
 
 def top_post_devices(spark: SparkSession, root: str) -> DataFrame:
+    """The ten client applications with the most posts."""
     return O.top_devices(_posts(spark, root))
 
 
 def active_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Authors with more than ten posts."""
     return O.active_authors(_posts(spark, root))
 
 
 def posts_per_display_name(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with a body per author display name."""
     return O.posts_per_display_name(_posts(spark, root))
 
 

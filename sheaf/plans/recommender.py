@@ -46,37 +46,45 @@ def own_ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct rating rows, distinct users and catalog rows."""
     return R.rating_summary(load_table(spark, root, "ratings"), load_table(spark, root, "movies"))
 
 
 def merge_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """General ratings followed by the valid personal ones."""
     return R.merge_ratings(load_table(spark, root, "ratings"), _own(spark, root)[0])
 
 
 def ratings_keyed_split(spark: SparkSession, root: str) -> DataFrame:
+    """Merged ratings with a keyed 75/25 part."""
     return _split(spark, root)
 
 
 def ratings_random_split(spark: SparkSession, root: str) -> DataFrame:
+    """Merged ratings with a seeded random 75/25 part."""
     from sheaf.operators.relational import random_split_labeled
 
     return random_split_labeled(merge_ratings(spark, root), [0.75, 0.25], seed=42)
 
 
 def cold_test_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Test ratings whose user or movie has no train row."""
     return R.cold_test_pairs(_split(spark, root))
 
 
 def candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Each personal user paired with every catalog movie."""
     return R.candidate_pairs(_own(spark, root)[0], load_table(spark, root, "movies"))
 
 
 def attach_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating with its catalog title."""
     ratings = load_table(spark, root, "ratings").select("user_id", "movie_id", "ts")
     return R.attach_titles(ratings, load_table(spark, root, "movies"))
 
 
 def rmse_fixed_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out RMSE of predicting each movie's mean train rating."""
     return R.rmse_movie_mean(_split(spark, root))
 
 
@@ -86,21 +94,25 @@ def recommender_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommender_holdout_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out RMSE of the factorisation, cold pairs predicted as 0."""
     split = _split(spark, root)
     return R.holdout_rmse(_model(split), split)
 
 
 def rescore_own_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted scores of the personal users' rated movies, with titles."""
     split = _split(spark, root)
     return R.rescore_rated(_model(split), _own(spark, root)[0], load_table(spark, root, "movies"))
 
 
 def recommend_own_users(spark: SparkSession, root: str) -> DataFrame:
+    """Top 100 catalog movies for each personal user."""
     split = _split(spark, root)
     return R.recommend(_model(split), _own(spark, root)[0], load_table(spark, root, "movies"), 100)
 
 
 def recommend_top10_all_users(spark: SparkSession, root: str) -> DataFrame:
+    """Top 10 trained movies for every trained user."""
     split = _split(spark, root)
     return R.recommend_all_users(_model(split), 10)
 
