@@ -44,6 +44,7 @@ def type_retail_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_retail_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Typed invoice lines and quarantined rows from a ';' CSV export with header."""
     return type_retail_lines(read_text_csv(spark, path, sep=";"))
 
 
@@ -64,6 +65,7 @@ def _write_both(spark: SparkSession, raw: DataFrame, split, out: str, name: str)
 
 
 def run_retail_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write ``retail_lines`` and ``quarantine`` under ``out`` from one read of the export."""
     return _write_both(spark, read_text_csv(spark, path, sep=";"), type_retail_lines, out, "retail_lines")
 
 
@@ -74,20 +76,24 @@ def read_measurements(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
 
 def run_measurements_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write ``measurements`` (inferred types) and ``quarantine`` (wrong field counts) under ``out``."""
     table, bad = read_measurements(spark, path)
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return _write(spark, table, f"{out}/measurements")
 
 
 def run_posts_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write ``posts`` under ``out`` from JSON Lines read with the declared nested schema."""
     return _write(spark, read_json_lines(spark, path, O.POSTS_SCHEMA), f"{out}/posts")
 
 
 def run_rating_lines_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write typed ``ratings`` and malformed lines (``quarantine``) from '::' text lines."""
     return _write_both(spark, read_lines(spark, path), RT.split_rating_lines, out, "ratings")
 
 
 def run_catalog_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Write ``movies`` (id, title) and lines without a valid id (``quarantine``) from '::' text."""
     return _write_both(spark, read_lines(spark, path), RT.split_catalog_lines, out, "movies")
 
 
