@@ -246,19 +246,24 @@ def sample_batches(
     order: list[str] | None = None,
     columns: list[str] | None = None,
     trigger: dict | None = None,
+    arrival_order: bool = False,
 ) -> StreamingQuery:
-    """Start a query keeping the first ``n`` rows of each micro-batch under ``order``.
+    """Start a query keeping the first ``n`` rows of each micro-batch.
 
-    Rows get ``batch_id`` and ``rank`` (1..n) and are written as Parquet under
-    ``<out>/batch_id=N``; a replayed batch replaces its own sample.
+    Rows are ranked by ``order`` (default: received_at, status_id), or in
+    arrival order within the batch when ``arrival_order`` is set.  They get
+    ``rank`` (1..n) and are written as Parquet under ``<out>/batch_id=N``; a
+    replayed batch replaces its own sample.
     """
     order = order or ["received_at", "status_id"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         from pyspark.sql import Window
 
-        head = batch.orderBy(*order).limit(n)
-        ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+        keys = [F.col("_arrival")] if arrival_order else [F.col(c) for c in order]
+        source = batch.withColumn("_arrival", F.monotonically_increasing_id()) if arrival_order else batch
+        head = source.orderBy(*keys).limit(n)
+        ranked = head.withColumn("rank", F.row_number().over(Window.orderBy(*keys)))
         keep = columns or batch.columns
         ranked.select("rank", *keep).write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
