@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from sheaf.functions.keys import keyed_part
 from sheaf.session import checkpoint_dir
 
-# Largest row count of a side that operators broadcast without a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest row count of a side that operators broadcast without a shuffle; at a
+# few dozen bytes per row (ids, short item lists) that stays near 10 MB.
+DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
