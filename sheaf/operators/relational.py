@@ -48,14 +48,18 @@ def running_sum(
     partition layout is fixed), sums run inside each partition, and each
     partition's offset comes from the running total of the per-partition
     sums, a table of one row per partition.  No task ever holds more than its
-    own range.  ``order`` must be total for the result to be deterministic.
+    own range.  A row id is appended to the range keys, so even a run of rows
+    with equal keys (say, many exact copies) is split across partitions.
+    ``order`` must be total for the result to be deterministic.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [*order, F.col("_row").asc()]
     ranged = (
         df.withColumn("_v", value)
-        .repartitionByRange(n_parts, *order)
+        .withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(n_parts, *keys)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -64,13 +68,13 @@ def running_sum(
         "_pid", (F.sum("_t").over(Window.orderBy("_pid")) - F.col("_t")).alias("_offset")
     )
     local = F.sum("_v").over(
-        Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # offsets has one row per partition, so its broadcast is bounded by the partition count.
     return (
         ranged.join(F.broadcast(offsets), "_pid")
         .withColumn(out, F.col("_offset") + local)
-        .drop("_pid", "_offset", "_v")
+        .drop("_pid", "_offset", "_v", "_row")
     )
 
 

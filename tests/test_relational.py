@@ -63,3 +63,14 @@ def test_conform_orders_and_casts(spark):
     df = spark.createDataFrame([(1, "x", 2.5)], "a int, b string, c double")
     out = conform(df, "c double, a bigint")
     assert out.columns == ["c", "a"] and dict(out.dtypes)["a"] == "bigint"
+
+
+def test_running_sum_splits_a_run_of_copies(spark):
+    # A third of the rows are exact copies sharing one sort key.
+    rows = [(1, 1)] * 300 + [(k, 1) for k in range(2, 602)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    out = running_sum(df, [F.col("k").asc()], F.col("v").cast("bigint"), "r")
+    per_part = out.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+    assert max(r["count"] for r in per_part) < 300
+    got = sorted(r.r for r in out.collect())
+    assert got == list(range(1, 901))
