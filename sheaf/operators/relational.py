@@ -55,26 +55,26 @@ def running_sum(
     spark = df.sparkSession
     checkpoint_dir(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keys = [*order, F.col("_row").asc()]
+    keys = [*order, F.col("__rs_row").asc()]
     ranged = (
-        df.withColumn("_v", value)
-        .withColumn("_row", F.monotonically_increasing_id())
+        df.withColumn("__rs_v", value)
+        .withColumn("__rs_row", F.monotonically_increasing_id())
         .repartitionByRange(n_parts, *keys)
-        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("__rs_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    totals = ranged.groupBy("_pid").agg(F.sum("_v").alias("_t"))
+    totals = ranged.groupBy("__rs_pid").agg(F.sum("__rs_v").alias("__rs_t"))
     offsets = totals.select(
-        "_pid", (F.sum("_t").over(Window.orderBy("_pid")) - F.col("_t")).alias("_offset")
+        "__rs_pid", (F.sum("__rs_t").over(Window.orderBy("__rs_pid")) - F.col("__rs_t")).alias("__rs_offset")
     )
-    local = F.sum("_v").over(
-        Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.sum("__rs_v").over(
+        Window.partitionBy("__rs_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # offsets has one row per partition, so its broadcast is bounded by the partition count.
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, F.col("_offset") + local)
-        .drop("_pid", "_offset", "_v", "_row")
+        ranged.join(F.broadcast(offsets), "__rs_pid")
+        .withColumn(out, F.col("__rs_offset") + local)
+        .drop("__rs_pid", "__rs_offset", "__rs_v", "__rs_row")
     )
 
 

@@ -74,3 +74,10 @@ def test_running_sum_splits_a_run_of_copies(spark):
     assert max(r["count"] for r in per_part) < 300
     got = sorted(r.r for r in out.collect())
     assert got == list(range(1, 901))
+
+
+def test_running_sum_output_may_reuse_any_name(spark):
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k int")
+    for name in ["_row", "_v", "_pid", "rank"]:
+        got = sorted((r.k, r[name]) for r in global_rank(df, [F.col("k").asc()], name).collect())
+        assert got == [(1, 1), (2, 2), (3, 3)]
