@@ -23,7 +23,10 @@ from sheaf.operators import posts as O
 from sheaf.operators import ratings as RT
 from sheaf.sources.files import (
     day_first_timestamp,
+    infer_csv_schema,
+    read_csv_keeping_bad_lines,
     read_inferred_csv,
+    split_bad_lines,
     read_json_lines,
     read_lines,
     read_text_csv,
@@ -75,11 +78,15 @@ def read_measurements(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     return table.withColumn("record_id", F.col("record_id").cast("bigint")), bad
 
 
+def _split_measurements(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    table, bad = split_bad_lines(raw)
+    return table.withColumn("record_id", F.col("record_id").cast("bigint")), bad
+
+
 def run_measurements_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write ``measurements`` (inferred types) and ``quarantine`` (wrong field counts) under ``out``."""
-    table, bad = read_measurements(spark, path)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return _write(spark, table, f"{out}/measurements")
+    raw = read_csv_keeping_bad_lines(spark, path, infer_csv_schema(spark, path, ","), ",")
+    return _write_both(spark, raw, _split_measurements, out, "measurements")
 
 
 def run_posts_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -95,21 +96,13 @@ def type_text_columns(
     return typed, quarantine
 
 
-def read_inferred_csv(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    quarantine_col: str = "_corrupt_record",
-    sampling_ratio: float = 1.0,
-) -> tuple[DataFrame, DataFrame]:
-    """Header CSV with inferred column types; returns ``(table, quarantine)``.
+def infer_csv_schema(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0) -> StructType:
+    """Column types of a header CSV inferred from the data.
 
-    Inference makes one extra pass over the input (or over a sample of it
-    with ``sampling_ratio`` < 1, which is cheaper but may miss a rare wider
-    value).  A line whose field count differs from the header's is caught in
-    PERMISSIVE mode and returned in the quarantine as its raw text.
+    One extra pass over the input (or over a sample of it with
+    ``sampling_ratio`` < 1, cheaper but it may miss a rare wider value).
     """
-    inferred = (
+    return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", True)
@@ -118,19 +111,49 @@ def read_inferred_csv(
         .csv(path)
         .schema
     )
-    with_corrupt = StructType(inferred.fields + [StructType([]).add(quarantine_col, "string").fields[0]])
-    raw = (
+
+
+def read_csv_keeping_bad_lines(
+    spark: SparkSession, path: str, schema: StructType, sep: str = ",", bad_col: str = "_corrupt_record"
+) -> DataFrame:
+    """Header CSV parsed with ``schema``; a line that does not fit (such as a wrong
+    field count) keeps its raw text in ``bad_col``, which is NULL for good lines."""
+    with_bad = StructType(list(schema.fields) + [StructType([]).add(bad_col, "string").fields[0]])
+    return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("nullValue", "")
         .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", quarantine_col)
-        .schema(with_corrupt)
+        .option("columnNameOfCorruptRecord", bad_col)
+        .schema(with_bad)
         .csv(path)
     )
-    # Spark refuses queries that reference only the corrupt-record column of a raw
-    # CSV scan, so the scan is materialised once and both outputs read from it.
-    raw = raw.checkpoint(eager=True)
-    table = raw.where(F.col(quarantine_col).isNull()).drop(quarantine_col)
-    quarantine = raw.where(F.col(quarantine_col).isNotNull()).select(quarantine_col)
+
+
+def split_bad_lines(raw: DataFrame, bad_col: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
+    """``(table, quarantine)`` from a parse made by ``read_csv_keeping_bad_lines``.
+
+    Spark refuses a query on the raw file that needs only the bad-line
+    column, so ``raw`` must be persisted (or written) before both parts are used.
+    """
+    table = raw.where(F.col(bad_col).isNull()).drop(bad_col)
+    quarantine = raw.where(F.col(bad_col).isNotNull()).select(F.col(bad_col).alias("line"))
     return table, quarantine
+
+
+def read_inferred_csv(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    quarantine_col: str = "_corrupt_record",
+    sampling_ratio: float = 1.0,
+) -> tuple[DataFrame, DataFrame]:
+    """Header CSV with inferred column types; returns ``(table, quarantine)``.
+
+    The parse is persisted (memory, spilling to disk) so both parts can be
+    used; the quarantine holds the raw text of lines whose field count
+    differs from the header's.
+    """
+    schema = infer_csv_schema(spark, path, sep, sampling_ratio)
+    raw = read_csv_keeping_bad_lines(spark, path, schema, sep, quarantine_col)
+    return split_bad_lines(raw.persist(StorageLevel.MEMORY_AND_DISK), quarantine_col)
