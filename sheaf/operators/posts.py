@@ -93,6 +93,18 @@ def posts_per_display_name(posts: DataFrame) -> DataFrame:
     )
 
 
+def posts_per_display_name_sql(posts: DataFrame, view: str = "posts") -> DataFrame:
+    """The same count as ``posts_per_display_name``, written in Spark SQL over a view.
+
+    For users who keep their analytics as SQL: the posts are registered as a
+    temporary view and queried with ``spark.sql``; Catalyst plans it the same way.
+    """
+    posts.createOrReplaceTempView(view)
+    return posts.sparkSession.sql(
+        f"SELECT actor.displayName AS author_name, count(body) AS n_bodies FROM `{view}` GROUP BY actor.displayName"
+    )
+
+
 def activity_report(posts: DataFrame, k: int = 10, more_than: int = 10) -> DataFrame:
     """Top languages, top devices and most active authors from one scan of ``posts``.
 

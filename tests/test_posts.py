@@ -75,3 +75,10 @@ def test_post_queries_match_sql(spark, data_root, folder):
     assert_same(P.active_authors(spark, root), root, O.ACTIVE_AUTHORS_SQL, t)
     assert_same(P.posts_per_display_name(spark, root), root, O.POSTS_PER_DISPLAY_NAME_SQL, t)
     assert_same(P.post_activity_report(spark, root), root, O.POST_ACTIVITY_REPORT_SQL, t)
+
+
+def test_sql_form_matches_dataframe_form(spark, small):
+    posts = spark.read.parquet(os.path.join(small, "posts.parquet"))
+    a = O.posts_per_display_name(posts)
+    b = O.posts_per_display_name_sql(posts, "posts_view_for_test")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -124,3 +124,16 @@ def test_vector_entries_sparse_and_dense(spark):
     )
     got = [dict(r.m) for r in df.select(vector_entries(F.col("v")).alias("m")).collect()]
     assert got == [{1: 2.0, 3: 7.0}, {1: 1.5}, {}]
+
+
+def test_normalized_clusters_use_unit_vectors(spark, scratch):
+    # Invented texts: short and long texts in the same two alphabets.
+    texts = [("ab" * n,) for n in (1, 2, 50)] + [("где" * n,) for n in (1, 3, 40)]
+    df = spark.createDataFrame(texts, "text string")
+    model = K.fit_text_clusters(df, k=2, max_iter=10, normalize=True)
+    K.save_model(model, f"{scratch}/m")
+    got = {r.text: r.cluster for r in K.distinct_text_clusters(K.load_model(f"{scratch}/m"), df).collect()}
+    assert len({got["ab" * n] for n in (1, 2, 50)}) == 1
+    assert len({got["где" * n] for n in (1, 3, 40)}) == 1
+    centers = model.stages[-1].clusterCenters()
+    assert all(abs(float(np.linalg.norm(c)) - 1.0) < 0.5 for c in centers)
