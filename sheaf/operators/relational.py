@@ -88,6 +88,15 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
+def dense_ids(df: DataFrame, key: str, out: str = "dense_id") -> DataFrame:
+    """A table giving each distinct value of ``key`` a dense id 1..n, in key order.
+
+    Useful where an algorithm needs 32-bit ids (such as ALS) but the data's
+    keys are wider; join the table on ``key`` to map rows there and back.
+    """
+    return global_rank(df.select(key).distinct(), [F.col(key).asc()], out)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
     return df.limit(limit + 1).count() <= limit

@@ -199,3 +199,26 @@ def test_recommend_blocked_path_equals_all_pairs(spark, planted):
     rows_b = sorted((r.user_id, r["rank"], r.movie_id) for r in b.collect())
     assert rows_a == rows_b
     assert [m for u, _, m in rows_b if u == 500] == [0, 1, 2, 3, 4, 5, 6, 7]
+
+
+def test_wide_ids_through_a_dense_id_table(spark):
+    from sheaf.operators.relational import dense_ids
+
+    # Invented ratings whose ids do not fit in 32 bits.
+    base = 1 << 40
+    rows = [(base + u, base * 2 + m, float(1 + (u + m) % 5)) for u in range(12) for m in range(9)]
+    wide = spark.createDataFrame(rows, "user_key bigint, movie_key bigint, rating float")
+    users = dense_ids(wide, "user_key", "user_id")
+    items = dense_ids(wide, "movie_key", "movie_id")
+    assert sorted(r.user_id for r in users.collect()) == list(range(1, 13))
+    mapped = wide.join(users, "user_key").join(items, "movie_key").select("user_id", "movie_id", "rating")
+    model = R.fit_recommender(mapped, rank=3, max_iter=5)
+    back = (
+        R.recommend_all_users(model, 3)
+        .join(users, "user_id")
+        .join(items, "movie_id")
+        .select("user_key", "rank", "movie_key")
+    )
+    got = back.collect()
+    assert len(got) == 12 * 3
+    assert all(r.user_key >= base and r.movie_key >= 2 * base for r in got)
