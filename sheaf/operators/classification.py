@@ -267,3 +267,9 @@ SELECT CASE WHEN n_pos > 0 AND n_neg > 0
        n_pos, n_neg
 FROM c
 """
+
+MEASUREMENT_QUARANTINE_SQL = """
+SELECT record_id FROM measurements
+WHERE pregnancies IS NULL OR glucose IS NULL OR blood_pressure IS NULL OR skin_thickness IS NULL
+   OR insulin IS NULL OR bmi IS NULL OR pedigree IS NULL OR age IS NULL
+"""

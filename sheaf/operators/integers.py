@@ -165,3 +165,21 @@ SELECT line_id, CAST(generate_subscripts(vals, 1) AS INTEGER) AS position, unnes
 INT_MULTIPLES_OF_FIVE_SQL = f"""
 SELECT * FROM ({INT_FLATTEN_SQL}) WHERE value % 5 = 0
 """
+
+INT_LINES_QUARANTINE_SQL = r"""
+WITH toks AS (
+  SELECT line_id, line,
+         CASE WHEN line = '' THEN ['']
+              WHEN regexp_replace(line, ' +$', '') = '' THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS t
+  FROM int_lines
+), r AS (
+  SELECT line_id, line,
+         CASE WHEN len(t) = 0 THEN 'no_tokens'
+              WHEN NOT list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '-?[0-9]+'))) THEN 'bad_token'
+              WHEN NOT list_bool_and(list_transform(t, lambda x: TRY_CAST(x AS INTEGER) IS NOT NULL)) THEN 'out_of_range'
+         END AS reason
+  FROM toks
+)
+SELECT line_id, line, reason FROM r WHERE reason IS NOT NULL
+"""

@@ -119,3 +119,24 @@ WHERE n >= 4
   AND regexp_full_match(r, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(r AS FLOAT) IS NOT NULL
   AND regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL
 """
+
+OWN_RATINGS_QUARANTINE_SQL = r"""
+WITH t AS (
+  SELECT line_no, line,
+         CASE WHEN line = '' THEN [''] ELSE string_split(regexp_replace(line, '(::)+$', ''), '::') END AS tok
+  FROM own_rating_lines
+), f AS (
+  SELECT line_no, line, len(tok) AS n, trim(tok[1]) AS u, trim(tok[2]) AS m, trim(tok[3]) AS r, trim(tok[4]) AS s FROM t
+), c AS (
+  SELECT line_no, line,
+    CASE WHEN n < 4 THEN 'too_few_fields'
+         WHEN NOT (regexp_full_match(u, '[+-]?[0-9]+') AND TRY_CAST(u AS INTEGER) IS NOT NULL
+                   AND regexp_full_match(m, '[+-]?[0-9]+') AND TRY_CAST(m AS INTEGER) IS NOT NULL) THEN 'bad_id'
+         WHEN NOT (regexp_full_match(r, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND TRY_CAST(r AS FLOAT) IS NOT NULL) THEN 'bad_rating'
+         WHEN NOT (regexp_full_match(s, '[+-]?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL) THEN 'bad_timestamp'
+    END AS reason
+  FROM f
+)
+SELECT line_no, line, reason FROM c WHERE reason IS NOT NULL
+"""

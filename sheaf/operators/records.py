@@ -83,3 +83,10 @@ TALLY_BY_NAME_SQL = f"""
 SELECT name, CAST(count(*) AS BIGINT) AS n, CAST(sum(CAST(count AS BIGINT)) AS BIGINT) AS total
 FROM ({TALLY_LINES_PARSE_SQL}) GROUP BY name
 """
+
+TALLY_LINES_QUARANTINE_SQL = f"""
+WITH t AS (SELECT line_id, line, {_CLASSIC_SEMI_TOKENS} AS tok FROM tally_lines),
+f AS (SELECT line_id, line, trim(tok[3], ' ') AS c FROM t)
+SELECT line_id, line FROM f
+WHERE c IS NOT NULL AND NOT (regexp_full_match(c, '[+-]?[0-9]+') AND TRY_CAST(c AS INTEGER) IS NOT NULL)
+"""

@@ -148,3 +148,4 @@ def test_classifier_queries_match_sql(spark, data_root, folder):
     assert_same(P.outcome_label_mapping(spark, root), root, C.OUTCOME_LABEL_MAPPING_SQL, t)
     assert_same(P.measurements_keyed_split(spark, root), root, C.MEASUREMENTS_KEYED_SPLIT_SQL, t)
     assert_same(P.auc_fixed_score(spark, root), root, C.AUC_FIXED_SCORE_SQL, t)
+    assert_same(P.measurement_quarantine(spark, root), root, C.MEASUREMENT_QUARANTINE_SQL, t)

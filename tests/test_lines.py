@@ -108,6 +108,9 @@ def test_line_queries_match_sql(spark, data_root, folder):
     assert_same(P.tally_by_name(spark, root), root, R.TALLY_BY_NAME_SQL, ["tally_lines"])
     assert_same(P.product_tokens(spark, root), root, R.PRODUCT_TOKENS_SQL, ["product_lines"])
     assert_same(P.product_word_count(spark, root), root, R.PRODUCT_WORD_COUNT_SQL, ["product_lines"])
+    assert_same(P.int_lines_parse(spark, root), root, I.INT_LINES_PARSE_SQL, ["int_lines"])
+    assert_same(P.int_lines_quarantine(spark, root), root, I.INT_LINES_QUARANTINE_SQL, ["int_lines"])
+    assert_same(P.tally_lines_quarantine(spark, root), root, R.TALLY_LINES_QUARANTINE_SQL, ["tally_lines"])
 
 
 def test_positional_reader_and_conform(spark, scratch):

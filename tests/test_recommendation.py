@@ -147,6 +147,7 @@ def test_rating_queries_match_sql(spark, data_root, folder):
     t = ["ratings", "movies", "own_rating_lines"]
     own = RT.OWN_RATINGS_PARSE_SQL
     assert_same(P.own_ratings_parse(spark, root), root, own, t)
+    assert_same(P.own_ratings_quarantine(spark, root), root, RT.OWN_RATINGS_QUARANTINE_SQL, t)
     assert_same(P.rating_summary(spark, root), root, R.RATING_SUMMARY_SQL, t)
     assert_same(P.merge_ratings(spark, root), root, R.merged_ratings_sql(own), t)
     assert_same(P.ratings_keyed_split(spark, root), root, R.keyed_split_sql(own), t)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sheaf.functions.text import char_bigrams
@@ -137,3 +138,15 @@ def test_normalized_clusters_use_unit_vectors(spark, scratch):
     assert len({got["где" * n] for n in (1, 3, 40)}) == 1
     centers = model.stages[-1].clusterCenters()
     assert all(abs(float(np.linalg.norm(c)) - 1.0) < 0.5 for c in centers)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_char_bigrams_match_sql(spark, data_root, folder):
+    import os
+
+    from oracle import assert_same
+
+    from sheaf.plans import feed as PF
+
+    root = os.path.join(data_root, folder)
+    assert_same(PF.text_char_bigrams(spark, root), root, K.TEXT_CHAR_BIGRAMS_SQL, ["status_feed"])
