@@ -18,6 +18,7 @@ from sheaf.operators.relational import (
     side_by_side,
     top_k_per_group,
 )
+from sheaf.session import checkpoint_dir
 
 # Settings of the rating factorisation: rank 10, 10 sweeps, L2 weight 0.01,
 # non-negative factors, seed 42; the keyed 75/25 split uses seed 42.
@@ -271,7 +272,10 @@ def recommend(
         .join(catalog, "movie_id", "left_semi")
     )
     w = Window.partitionBy("user_id").orderBy("pos")
-    listed = recs.withColumn("_i", F.row_number().over(w))
+    # Short per-user lists feeding two branches: checkpointed so the blocked
+    # scoring runs once.
+    checkpoint_dir(model.userFactors.sparkSession)
+    listed = recs.withColumn("_i", F.row_number().over(w)).checkpoint(eager=True)
     cut = listed.groupBy("user_id").agg(
         F.max(F.when(F.col("_i") == n, F.col("prediction"))).alias("_nth"),
         F.max(F.when(F.col("_i") == n + 1, F.col("prediction"))).alias("_next"),
@@ -308,9 +312,12 @@ def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     a tie across the cut; only those users are re-ranked exactly, by scoring
     them against every movie and ordering by score, then movie id.
     """
+    # The lists (n + 1 entries per user) feed two branches below; checkpointing
+    # them runs the blocked scoring once.
+    checkpoint_dir(model.userFactors.sparkSession)
     recs = model.recommendForAllUsers(n + 1).select(
         "user_id", F.col("recommendations").alias("r")
-    )
+    ).checkpoint(eager=True)
     tie = (F.size("r") > n) & (F.col("r")[n - 1]["rating"] == F.col("r")[n]["rating"])
     flagged = recs.withColumn("_tie", tie)
     clear = (
