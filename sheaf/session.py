@@ -42,24 +42,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the checkpoint store for one run's outputs."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def hadoop_fs(spark: SparkSession, path: str):
-    """The Hadoop FileSystem serving ``path`` and the JVM Path object for it."""
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def list_subdirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())

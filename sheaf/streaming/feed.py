@@ -19,6 +19,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +34,6 @@ from pyspark.sql.types import (
 )
 
 from sheaf.operators.relational import running_sum
-from sheaf.session import list_subdirs, path_exists
 
 FEED_SCHEMA = StructType(
     [
@@ -145,12 +145,21 @@ def archive_batches(
     )
 
 
+def _read_counts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored per-batch counts, or None while nothing has been archived."""
+    try:
+        counts = spark.read.parquet(f"{root.rstrip('/')}/{COUNTS_DIR}")
+        counts.schema
+    except AnalysisException:
+        return None
+    return counts.select(F.col("batch_id").cast("bigint"), F.col("n").cast("bigint"))
+
+
 def archived_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch counts kept by ``collect_until_quota``: batch_id, n, running_n."""
-    path = f"{root.rstrip('/')}/{COUNTS_DIR}"
-    if not list_subdirs(spark, path):
+    counts = _read_counts(spark, root)
+    if counts is None:
         return spark.createDataFrame([], "batch_id bigint, n bigint, running_n bigint")
-    counts = spark.read.parquet(path).select(F.col("batch_id").cast("bigint"), F.col("n").cast("bigint"))
     return running_sum(counts, [F.col("batch_id").asc()], F.col("n"), "running_n").select(
         "batch_id", "n", F.col("running_n").cast("bigint")
     )
@@ -158,10 +167,10 @@ def archived_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _durable_counts(spark: SparkSession, root: str) -> dict[int, int]:
     """Per-batch counts already on storage (one small row per archived batch)."""
-    path = f"{root.rstrip('/')}/{COUNTS_DIR}"
-    if not list_subdirs(spark, path):
+    counts = _read_counts(spark, root)
+    if counts is None:
         return {}
-    return {int(r.batch_id): int(r.n) for r in spark.read.parquet(path).select("batch_id", "n").collect()}
+    return {int(r.batch_id): int(r.n) for r in counts.collect()}
 
 
 def collect_until_quota(
@@ -226,15 +235,18 @@ def read_archive(
     """All archived batches as one table, ``batch_id`` taken from the folder names."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     columns = ["batch_id"] + [f.name for f in schema.fields]
-    if not any(d.startswith("batch_id=") for d in list_subdirs(spark, root)):
-        return spark.createDataFrame([], full).select(*columns)
     reader = spark.read.schema(full).option("basePath", root)
-    if fmt == "json":
-        df = reader.json(f"{root.rstrip('/')}/batch_id=*")
-    elif fmt == "text":
-        df = reader.text(f"{root.rstrip('/')}/batch_id=*")
-    else:
-        df = reader.format(fmt).load(f"{root.rstrip('/')}/batch_id=*")
+    pattern = f"{root.rstrip('/')}/batch_id=*"
+    try:
+        if fmt == "json":
+            df = reader.json(pattern)
+        elif fmt == "text":
+            df = reader.text(pattern)
+        else:
+            df = reader.format(fmt).load(pattern)
+    except AnalysisException:
+        # Nothing archived yet: no batch folder matches.
+        return spark.createDataFrame([], full).select(*columns)
     return df.select(*columns)
 
 
@@ -331,6 +343,4 @@ def run_collection_job(
     stream = read_feed_stream(spark, source)
     lines = (transform or to_json_lines)(stream)
     collect_until_quota(lines, archive, checkpoint, quota, fmt="text", trigger=trigger)
-    if not path_exists(spark, archive):
-        return spark.createDataFrame([], "batch_id bigint, value string")
     return read_archive(spark, archive, StructType([StructField("value", StringType())]), fmt="text")
