@@ -1,9 +1,7 @@
 """Column-level functions shared by the operators."""
 
 from sheaf.functions.ints import (
-    all_int_tokens,
     format_ints,
-    is_int_token,
     row_sum,
     row_sum_multiples,
     to_ints,
@@ -13,13 +11,11 @@ from sheaf.functions.text import CHAR_BIGRAMS_SQL, char_bigrams, char_bigrams_sq
 
 __all__ = [
     "CHAR_BIGRAMS_SQL",
-    "all_int_tokens",
     "char_bigrams",
     "char_bigrams_sql",
     "classic_split",
     "field",
     "format_ints",
-    "is_int_token",
     "keyed_part",
     "md5_bucket",
     "row_sum",

@@ -9,19 +9,6 @@ INT_TOKEN = r"^-?[0-9]+$"
 SIGNED_INT_TOKEN = r"^[+-]?[0-9]+$"
 
 
-def is_int_token(tok: Column, allow_plus: bool = False) -> Column:
-    """True when ``tok`` is an optional sign and digits with a 32-bit value."""
-    pattern = SIGNED_INT_TOKEN if allow_plus else INT_TOKEN
-    return tok.rlike(pattern) & tok.try_cast("int").isNotNull()
-
-
-def all_int_tokens(tokens: Column) -> Column:
-    """True when the array is non-empty and every token is a valid 32-bit integer."""
-    return (F.size(tokens) > 0) & F.forall(
-        tokens, lambda t: t.rlike(INT_TOKEN) & t.try_cast("int").isNotNull()
-    )
-
-
 def to_ints(tokens: Column) -> Column:
     """Token array to ``array<int>``; assumes the tokens were validated."""
     return F.transform(tokens, lambda t: t.try_cast("int"))

@@ -81,3 +81,14 @@ def test_running_sum_output_may_reuse_any_name(spark):
     for name in ["_row", "_v", "_pid", "rank"]:
         got = sorted((r.k, r[name]) for r in global_rank(df, [F.col("k").asc()], name).collect())
         assert got == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_count_by_key_keeps_null_group(spark):
+    from sheaf.operators.relational import count_by_key
+
+    # Invented keyed records in the shape "id;name;kills".
+    df = spark.createDataFrame(
+        [("spider man",), ("spider man",), ("bat man",), (None,), ("spider man",)], "name string"
+    )
+    got = {r.name: r.n for r in count_by_key(df, "name").collect()}
+    assert got == {"spider man": 3, "bat man": 1, None: 1}
