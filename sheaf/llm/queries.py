@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, packing, piece_codec, token_counts
+from sheaf.llm import exact_dedup, packing, piece_codec, token_counts, window_dedup
 from sheaf.llm.texts import load_documents
 
 SEQUENCE_TOKENS = 1024
@@ -50,3 +50,9 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document piece in training sequences of 1,024 tokens."""
     pieces = packing.token_pieces(load_documents(spark, root), vocabulary("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LIMITS)
+
+
+def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after removal of the 35-word windows that occur more than once."""
+    cut = window_dedup.remove_repeated_windows(load_documents(spark, root), 35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheaf.session import checkpoint_dir, load_table, scratch_path
 
-BLOCK_CHARS = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 _WORKER: dict[Any, Any] = {}
 
@@ -52,19 +52,21 @@ def read_file(path: str | Path) -> bytes:
     return Path(path).read_bytes()
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Consecutive slices of ``batch`` with their texts, each of about a million bytes or one row."""
-    sizes = pc.binary_length(batch.column(column)).to_pylist()
+def blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of ``batch``, each with about a million bytes of text or one row."""
     start = total = 0
-    for i, size in enumerate(sizes):
-        if total and total + size > BLOCK_CHARS:
-            part = batch.slice(start, i - start)
-            yield part, part.column(column).to_pylist()
+    for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        if total and total + size > BLOCK_BYTES:
+            yield batch.slice(start, i - start)
             start, total = i, 0
         total += size
-    if start < len(sizes):
-        part = batch.slice(start)
-        yield part, part.column(column).to_pylist()
+    if start < batch.num_rows:
+        yield batch.slice(start)
+
+
+def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The slices of ``blocks`` with their texts as strings."""
+    return ((part, part.column(column).to_pylist()) for part in blocks(batch, column))
 
 
 class ChunkTable:
