@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, packing, piece_codec, token_counts, window_dedup
+from sheaf.llm import exact_dedup, minhash_dedup, packing, piece_codec, token_counts, window_dedup
 from sheaf.llm.texts import load_documents
 
 SEQUENCE_TOKENS = 1024
@@ -56,3 +56,8 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document after removal of the 35-word windows that occur more than once."""
     cut = window_dedup.remove_repeated_windows(load_documents(spark, root), 35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its group of near-duplicates: five-word shingles, 75% shared."""
+    return minhash_dedup.near_duplicates(load_documents(spark, root), 5, 75)
