@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, minhash_dedup, packing, piece_codec, token_counts, window_dedup
+from sheaf.llm import exact_dedup, minhash_dedup, packing, piece_codec, token_counts, toxicity, window_dedup
 from sheaf.llm.texts import load_documents
+from sheaf.session import load_table
 
 SEQUENCE_TOKENS = 1024
 SEQUENCE_LIMITS = packing.Limits(SEQUENCE_TOKENS, SEQUENCE_TOKENS, SEQUENCE_TOKENS**2)
 END_ID = 2
+TOXIC = 0.3
 
 
 def vocabulary(name: str) -> str:
@@ -61,3 +63,12 @@ def repeated_passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near-duplicates: five-word shingles, 75% shared."""
     return minhash_dedup.near_duplicates(load_documents(spark, root), 5, 75)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; a quarter of the ids is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = load_documents(spark, root)
+    machine = toxicity.train(docs, load_table(spark, root, "labels").where(~held_out))
+    scored = toxicity.score(docs, machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))

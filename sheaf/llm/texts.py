@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import Any
 
@@ -83,8 +83,8 @@ class ChunkTable:
         self._codes = dict(self._fixed)
         self._limit = limit + len(self._fixed)
 
-    def codes(self, chunks: list[list[str]]) -> Callable[[str], Any]:
-        """A lookup that knows every chunk of the given lists."""
+    def codes(self, chunks: Iterable[Iterable[str]]) -> Callable[[str], Any]:
+        """A lookup that knows every chunk in the given lists."""
         if len(self._codes) > self._limit:
             self._codes = dict(self._fixed)
         distinct: set[str] = set()
