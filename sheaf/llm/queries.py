@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, minhash_dedup, packing, piece_codec, token_counts, toxicity, window_dedup
+from sheaf.llm import exact_dedup, minhash_dedup, packing, page_text, piece_codec, token_counts, toxicity, window_dedup
 from sheaf.llm.texts import load_documents
 from sheaf.session import load_table
 
@@ -72,3 +72,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     machine = toxicity.train(docs, load_table(spark, root, "labels").where(~held_out))
     scored = toxicity.score(docs, machine)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    found = page_text.extract_text(load_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
