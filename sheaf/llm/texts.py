@@ -55,7 +55,7 @@ def read_file(path: str | Path) -> bytes:
 def blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Consecutive slices of ``batch``, each with about a million bytes of text or one row."""
     start = total = 0
-    for i, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+    for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
         if total and total + size > BLOCK_BYTES:
             yield batch.slice(start, i - start)
             start, total = i, 0

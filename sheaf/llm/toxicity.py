@@ -196,13 +196,30 @@ def score(docs: DataFrame, machine: Machine | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = shared.value
-        table = ChunkTable(machine.word_scores)
-        for batch in batches:
-            for part, texts in text_blocks(batch):
-                bags = [set(text.lower().split()) for text in texts]
-                word_score = table.codes(bags)
-                worst = np.array([max(map(word_score, bag), default=machine.offset) for bag in bags])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(machine.probability(worst))], ["doc_id", "score"])
+        for part, scores in _scored(batches, shared.value):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return id_and_text(docs).mapInArrow(measure, "doc_id bigint, score double")
+
+
+def below(docs: DataFrame, machine: Machine | None, threshold: float) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores less than ``threshold``."""
+    if machine is None:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
+
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(batches, shared.value):
+            yield part.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def _scored(batches: Iterable[pa.RecordBatch], machine: Machine) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    table = ChunkTable(machine.word_scores)
+    for batch in batches:
+        for part, texts in text_blocks(batch):
+            bags = [set((text or "").lower().split()) for text in texts]
+            word_score = table.codes(bags)
+            worst = np.array([max(map(word_score, bag), default=machine.offset) for bag in bags])
+            yield part, machine.probability(worst)
