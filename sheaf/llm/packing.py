@@ -10,8 +10,7 @@ length to find their places.  Packing is as tight at any size and on any cluster
 
 from __future__ import annotations
 
-import os
-import re
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,22 +18,35 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
-from sheaf.llm.texts import ChunkTable, id_and_text, read_file, stored, text_blocks, worker_object
+from sheaf.llm.texts import id_and_text, read_file, stored, text_blocks, worker_object
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLACES = "length bigint, first bigint, last bigint, per_sequence bigint, sequence_id bigint, offset bigint"
 _BUCKETS = 1024
 
-# White space and words as byte-level BPE splits them; each part is encoded on its own.
-_PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s+")
-# Texts with these are encoded whole: special tokens, and separators that only Python counts as white space.
-_WHOLE = re.compile("[\x1c-\x1f]|<\\|")
+# How byte-level BPE splits a text before it merges bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _encode(tokenizer: Tokenizer, parts: list[str]) -> list[bytes]:
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+def byte_level_encoding(tokenizer: bytes) -> Encoding:
+    """A fast encoder with the vocabulary and special tokens of a byte-level BPE tokenizer file.
+
+    Such files write each byte as a printable character: printable Latin-1 bytes
+    as themselves, all others in order as the characters from U+0100 on.
+    """
+    settings = json.loads(tokenizer)
+    vocabulary = settings["model"]["vocab"]
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    pairs = [m if isinstance(m, list) else m.split(" ") for m in settings["model"]["merges"]]
+    order = [vocabulary[a + b] for a, b in pairs]
+    if order != sorted(order):
+        raise ValueError("the merges of this tokenizer are not in the order of their ids")
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
@@ -45,23 +57,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     shorter.  A null or empty text is one piece that holds only ``end_id``.
     The tokenizer must be byte-level BPE with the usual split into words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer_file).decode())
+    shared = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer_file))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def build() -> tuple[Tokenizer, ChunkTable]:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            tokenizer = Tokenizer.from_str(shared.value)
-            return tokenizer, ChunkTable(lambda parts: _encode(tokenizer, parts))
-
-        tokenizer, table = worker_object(("packing", hash(shared.value)), build)
+        encoding = worker_object(("packing", hash(shared.value)), lambda: byte_level_encoding(shared.value))
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for block, texts in text_blocks(batch):
-                split = [[] if _WHOLE.search(text) else _PARTS.findall(text) for text in texts]
-                code = table.codes(split)
                 rows = []
-                for doc_id, text, parts in zip(block.column("doc_id").to_pylist(), texts, split, strict=True):
-                    ids = (b"".join(map(code, parts)) if parts or not text else _encode(tokenizer, [text])[0]) + end
+                for doc_id, text in zip(block.column("doc_id").to_pylist(), texts, strict=True):
+                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
