@@ -151,29 +151,26 @@ def _neighbours(parsed: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_template_lines`` of every row of ``pages`` (``page_id, url, html``).
+    """``page_id, url, text`` of every row of ``pages`` (``page_id, url, html``).
 
     A page with an ``article`` or ``main`` element keeps the text inside it.  Any
-    other page keeps the lines that its neighbour lacks.  ``n_template_lines``
-    counts the lines outside the main element that both have.  White space in a
-    block becomes one space, and blocks are joined by one.  A null or empty page,
-    or one without text, gives an empty text.  A page alone on its host
-    keeps all lines that markup leaves; pages without a URL count as one host.
+    other page keeps the lines that its neighbour lacks.  White space in a block
+    becomes one space, and blocks are joined by one.  A null or empty page, or one
+    without text, gives an empty text.  A page alone on its host keeps all lines
+    that markup leaves; pages without a URL count as one host.
     """
     parsed = stored(_parsed(pages), "page-lines")
-    lines = parsed.where(F.size("lines") > 0).select("row", "lines")
-    partner = lines.select(F.col("row").alias("partner"), F.col("lines").alias("other"))
-    pairs = lines.join(_neighbours(parsed), "row").join(partner, "partner")
+    unmarked = parsed.where(~F.col("marked"))
+    partner = parsed.select(F.col("row").alias("partner"), F.col("lines").alias("other"))
+    pairs = unmarked.join(_neighbours(parsed), "row", "left").join(partner, "partner", "left")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts = [], []
+            kept = []
             for own, other in zip(batch.column("lines").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                shared = shared_lines(own, other)
+                shared = shared_lines(own, other or [])
                 kept.append(" ".join(line for i, line in enumerate(own) if i not in shared))
-                counts.append(len(shared))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(kept, pa.string()), pa.array(counts, pa.int32())], ["row", "rest", "shared"])
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(kept, pa.string())], ["page_id", "url", "text"])
 
-    compared = pairs.select("row", "lines", "other").mapInArrow(compare, "row bigint, rest string, shared int")
-    text = F.when(F.col("marked"), F.col("main")).otherwise(F.coalesce("rest", F.array_join("lines", " ")))
-    return parsed.join(compared, "row", "left").select("page_id", "url", text.alias("text"), F.coalesce("shared", F.lit(0)).alias("n_template_lines"))
+    compared = pairs.select("page_id", "url", "lines", "other").mapInArrow(compare, "page_id bigint, url string, text string")
+    return parsed.where("marked").select("page_id", "url", F.col("main").alias("text")).unionByName(compared)
