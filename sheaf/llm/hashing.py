@@ -18,7 +18,7 @@ _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
 @lru_cache(maxsize=2)
-def _byte_values(lower: bool) -> np.ndarray:
+def _value_table(lower: bool) -> np.ndarray:
     """A fixed random 64-bit value per byte; ``lower`` gives A-Z the values of a-z."""
     values = np.random.default_rng(1).integers(1, 1 << 64, 256, np.uint64)
     if lower:
@@ -26,6 +26,10 @@ def _byte_values(lower: bool) -> np.ndarray:
     return values
 
 
+def byte_values(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    return _value_table(lower)[data]
+
+
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -97,5 +101,5 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     before = np.concatenate([[False], inside[:-1]]) & ~edge[:-1] if len(data) else inside
     after = np.concatenate([inside[1:], [False]]) & ~edge[1:] if len(data) else inside
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    hashes = run_hashes(_byte_values(lower)[data], starts, ends)
+    hashes = run_hashes(byte_values(data, lower), starts, ends)
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, minhash_dedup, packing, page_text, piece_codec, token_counts, toxicity, window_dedup
+from sheaf.llm import exact_dedup, minhash_dedup, packing, page_text, piece_codec, suffix_dedup, token_counts, toxicity, window_dedup
 from sheaf.llm.texts import load_documents
 from sheaf.session import load_table
 
@@ -78,3 +78,9 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     found = page_text.extract_text(load_table(spark, root, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def later_copies_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Every document after removal of the 100-byte strings that also begin earlier in the corpus."""
+    cut = suffix_dedup.remove_later_copies(load_documents(spark, root), 100)
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheaf.session import checkpoint_dir, load_table, scratch_path
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _WORKER: dict[Any, Any] = {}
 
@@ -53,7 +53,7 @@ def read_file(path: str | Path) -> bytes:
 
 
 def blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive slices of ``batch``, each with about a million bytes of text or one row."""
+    """Consecutive slices of ``batch``, each with up to BLOCK_BYTES of text or one row."""
     start = total = 0
     for i, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
         if total and total + size > BLOCK_BYTES:

@@ -153,7 +153,8 @@ def _fit_words(words: list[str], sign: np.ndarray, landmarks: list[str]) -> Mach
     values, vectors = np.linalg.eigh(basis @ basis.T)
     keep = values > 1e-8 * values[-1]
     project = (basis.T @ vectors[:, keep]) / np.sqrt(values[keep])
-    w = _svm(np.column_stack([counts(words) @ project, np.ones(len(words))]), sign)
+    points = np.concatenate([counts(words[i : i + 512]) @ project for i in range(0, len(words), 512)])
+    w = _svm(np.column_stack([points, np.ones(len(words))]), sign)
     return Machine(known, project @ w[:-1], float(w[-1]), 1.0, 0.0)
 
 

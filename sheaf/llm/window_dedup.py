@@ -1,10 +1,7 @@
 """Removal of repeated passages: Rabin-Karp hashes of every window of words, counted in Spark.
 
-Every window of a fixed number of words is hashed.  The smallest hash among the
-shorter runs inside a window, its mark, is the same for equal windows, and
-consecutive windows mostly share it.  So marks are counted first: a window whose
-mark occurs at one place in the corpus cannot repeat and needs no shuffle.  The
-others are counted by mark and window hash, 128 bits together.  Repeated windows
+Windows whose mark (see ``marks``) occurs at one place in the corpus cannot repeat
+and need no shuffle.  The others are counted by mark and hash, 128 bits together.  Repeated windows
 merge into maximal runs of words, which are removed.
 """
 
@@ -17,57 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.hashing import fixed_run_hashes, sliding_min, words
+from sheaf.llm.hashing import fixed_run_hashes, words
+from sheaf.llm.marks import window_runs, with_repeated_marks
 from sheaf.llm.texts import blocks, id_and_text, stored
 
 RESULT = "doc_id bigint, kept string, n_words bigint, n_removed bigint, removed array<struct<start:int,length:int>>"
-_TOP = np.uint64((1 << 64) - 1)
 
 
-def _marks(values: np.ndarray, bounds: np.ndarray, window: int, short: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Short-run hashes, and the mark of each window start with whether the window lies in one text."""
-    runs = fixed_run_hashes(values, short)
-    width = window - short + 1
-    if len(values) < window:
-        return runs, np.zeros(0, np.uint64), np.zeros(0, bool)
-    marks = sliding_min(runs, width)
-    whole = np.zeros(len(values) + 1, np.int64)
-    fits = np.diff(bounds) >= window
-    np.add.at(whole, bounds[:-1][fits], 1)
-    np.add.at(whole, bounds[1:][fits] - window + 1, -1)
-    return runs, marks, np.cumsum(whole)[: len(marks)] > 0
-
-
-def _mark_places(runs: np.ndarray, marks: np.ndarray, whole: np.ndarray, width: int) -> np.ndarray:
-    """Positions of the short runs that are the mark of a window around them."""
-    edge = np.full(width - 1, _TOP)
-    highest = ~sliding_min(np.concatenate([edge, np.where(whole, ~marks, _TOP), edge]), width)
-    return np.flatnonzero((highest == runs) & (highest > 0))
-
-
-def mark_counts(docs: DataFrame, window: int, short: int) -> DataFrame:
-    """``doc_id, mark, places``: at how many places of a document each mark occurs."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch):
-                found = words(part.column("text"))
-                runs, marks, whole = _marks(found.hashes, found.bounds, window, short)
-                if not whole.any():
-                    continue
-                at = _mark_places(runs, marks, whole, window - short + 1)
-                doc = np.searchsorted(found.bounds, at, "right") - 1
-                pairs = np.rec.fromarrays([doc, runs[at].view(np.int64)], names="doc,mark")
-                order = np.lexsort((pairs.mark, pairs.doc))
-                pairs = pairs[order]
-                first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-                places = np.diff(np.append(first, len(pairs)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(pairs.doc[first])), pa.array(pairs.mark[first]), pa.array(places, pa.int64())],
-                    ["doc_id", "mark", "places"],
-                )
-
-    return docs.mapInArrow(count, "doc_id bigint, mark bigint, places bigint")
+def _word_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    found = words(texts)
+    return found.hashes, found.bounds
 
 
 def candidate_windows(docs: DataFrame, window: int, short: int) -> DataFrame:
@@ -76,36 +32,42 @@ def candidate_windows(docs: DataFrame, window: int, short: int) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch):
-                found = words(part.column("text"))
-                _, marks, whole = _marks(found.hashes, found.bounds, window, short)
-                repeated = part.column("marks")
-                hot = np.zeros(len(marks), bool)
-                for i, (a, b) in enumerate(zip(found.bounds, found.bounds[1:], strict=False)):
-                    if b - a >= window:
-                        own = repeated[i].values.to_numpy(zero_copy_only=False).view(np.uint64)
-                        hot[a : b - window + 1] = np.isin(marks[a : b - window + 1], own)
-                at = np.flatnonzero(hot & whole)
-                if not len(at):
-                    continue
-                hashes = fixed_run_hashes(found.hashes, window)[at].view(np.int64)
-                doc = np.searchsorted(found.bounds, at, "right") - 1
-                new = np.concatenate([[True], (np.diff(at) > 1) | (np.diff(doc) > 0) | (marks[at][1:] != marks[at][:-1])])
-                first = np.flatnonzero(new)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(marks[at[first]].view(np.int64)),
-                        part.column("doc_id").take(pa.array(doc[first])),
-                        pa.array((at - found.bounds[doc])[first], pa.int32()),
-                        pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(hashes)),
-                    ],
-                    ["mark", "doc_id", "start", "windows"],
-                )
+                values, bounds = _word_values(part.column("text"))
+                mark, doc, start, count = window_runs(part, values, bounds, window, short)
+                ends = np.cumsum([0, *count])
+                each = np.repeat(start - ends[:-1], count) + np.arange(ends[-1])
+                hashes = fixed_run_hashes(values, window)[each].view(np.int64)
+                columns = [
+                    pa.array(mark),
+                    part.column("doc_id").take(pa.array(doc)),
+                    pa.array(start - bounds[doc], pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["mark", "doc_id", "start", "windows"])
 
     return docs.mapInArrow(find, "mark bigint, doc_id bigint, start int, windows array<bigint>")
 
 
+def _repeated(runs: DataFrame) -> DataFrame:
+    """``doc_id, repeats``: the windows that occur more than once, as ``start`` and ``count`` of consecutive ones.
+
+    Equal runs of windows are counted as one first.  Only the windows of runs
+    that occur once are then looked up one by one.
+    """
+    runs = runs.withColumn("digest", F.xxhash64("windows"))
+    count, place = F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("place")
+    distinct = stored(runs.groupBy("mark", "digest").agg(count, place, F.any_value("windows").alias("windows")), "distinct-windows")
+    each = distinct.select("mark", "n", "place", F.posexplode("windows").alias("i", "hash"))
+    twice = stored(each.groupBy("mark", "hash").agg(F.sum("n").alias("n")).where("n > 1").drop("n"), "repeated-windows")
+    single = each.where("n = 1").join(twice, ["mark", "hash"], "left_semi")
+    single = single.select("place.doc_id", (F.col("place.start") + F.col("i")).alias("start"), F.lit(1).alias("count"))
+    copied = stored(distinct.where("n > 1").select("mark", "digest"), "copied-windows")
+    whole = runs.join(copied, ["mark", "digest"], "left_semi").select("doc_id", "start", F.size("windows").alias("count"))
+    return single.unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+
+
 def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """Remove the words under the windows that begin at ``starts`` and list the runs removed."""
+    """Remove the words under the windows in ``repeats`` and list the runs removed."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,13 +75,13 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                 found = words(part.column("text"))
                 data = found.data.tobytes()
                 rows = []
-                for i, (doc_id, starts) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("starts"), strict=True)):
+                for i, (doc_id, repeats) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("repeats"), strict=True)):
                     a, b = found.bounds[i], found.bounds[i + 1]
                     cover = np.zeros(b - a + 1, np.int64)
-                    if starts.is_valid:
-                        at = starts.values.to_numpy(zero_copy_only=False)
+                    if repeats.is_valid:
+                        at, count = (repeats.values.field(f).to_numpy() for f in ("start", "count"))
                         np.add.at(cover, at, 1)
-                        np.add.at(cover, at + window, -1)
+                        np.add.at(cover, at + count + window - 1, -1)
                     gone = np.cumsum(cover)[:-1] > 0
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
                     spans = [{"start": s, "length": e - s} for s, e in edges.reshape(-1, 2).tolist()]
@@ -143,13 +105,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     short texts keep all their words.  Rows that repeat an id are taken as
     documents of their own when windows are counted, and must hold equal texts.
     """
-    short = max(1, window // 3)
+    short = max(1, window // 5)
     texts = id_and_text(docs).where("doc_id is not null")
-    marks = stored(mark_counts(texts, window, short), "marks")
-    repeated = stored(marks.groupBy("mark").agg(F.sum("places").alias("n")).where("n > 1").select("mark"), "repeated-marks")
-    own = marks.join(repeated, "mark", "left_semi").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    runs = stored(candidate_windows(texts.join(own, "doc_id"), window, short), "windows")
-    each = runs.select("mark", "doc_id", "start", F.posexplode("windows").alias("i", "hash"))
-    twice = stored(each.groupBy("mark", "hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-windows")
-    starts = each.join(twice, ["mark", "hash"], "left_semi").groupBy("doc_id").agg(F.collect_set(F.col("start") + F.col("i")).alias("starts"))
-    return _cut(texts.join(starts, "doc_id", "left"), window)
+    runs = stored(candidate_windows(with_repeated_marks(texts, _word_values, window, short), window, short), "windows")
+    return _cut(texts.join(_repeated(runs), "doc_id", "left"), window)
