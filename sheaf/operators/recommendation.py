@@ -23,6 +23,7 @@ from sheaf.session import checkpoint_dir
 # Settings of the rating factorisation: rank 10, 10 sweeps, L2 weight 0.01,
 # non-negative factors, seed 42; the keyed 75/25 split uses seed 42.
 ALS_RANK = 10
+ALS_BLOCKS = 10
 ALS_MAX_ITER = 10
 ALS_REG = 0.01
 ALS_SEED = 42
@@ -130,18 +131,17 @@ def fit_recommender(
     reg: float = ALS_REG,
     nonnegative: bool = True,
     seed: int = ALS_SEED,
-    num_blocks: int | None = None,
+    num_blocks: int = ALS_BLOCKS,
 ) -> ALSModel:
     """Explicit-feedback ALS on ``(user_id, movie_id, rating)``; cold pairs score NaN.
 
-    Users and movies are each split into ``num_blocks`` blocks (by default the
-    cluster's default parallelism), so every sweep runs that many tasks per
-    side instead of ALS's fixed default of ten.
+    Users and movies are each split into ``num_blocks`` blocks, and every sweep
+    runs that many tasks per side.  The starting factors depend on the blocks, so
+    the default is fixed: the same ratings give the same model on any cluster.
     """
-    blocks = num_blocks or max(1, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
