@@ -5,8 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TOKEN = r"^-?[0-9]+$"
-SIGNED_INT_TOKEN = r"^[+-]?[0-9]+$"
+# \z is the very end of the text; $ would also match before a final line break.
+INT_TOKEN = r"^-?[0-9]+\z"
+SIGNED_INT_TOKEN = r"^[+-]?[0-9]+\z"
+FLOAT_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+_NUMBER_PATTERNS = {
+    "int": SIGNED_INT_TOKEN,
+    "bigint": SIGNED_INT_TOKEN,
+    "smallint": SIGNED_INT_TOKEN,
+    "float": FLOAT_TOKEN,
+    "double": FLOAT_TOKEN,
+}
+
+
+def strict_value(text: Column, dtype: str) -> Column:
+    """``text`` as ``dtype``; NULL unless it is written as such a value and fits.
+
+    Numbers may have a sign and spaces around them, but no type suffix (``5d``).
+    """
+    value = F.trim(text).try_cast(dtype)
+    pattern = _NUMBER_PATTERNS.get(dtype)
+    return value if pattern is None else F.when(F.trim(text).rlike(pattern), value)
 
 
 def to_ints(tokens: Column) -> Column:

@@ -10,18 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.functions.ints import SIGNED_INT_TOKEN
+from sheaf.functions.ints import strict_value
 from sheaf.functions.text import classic_split
-from sheaf.sources.delimited import FLOAT_TOKEN
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def _number(tok: Column, pattern: str, dtype: str) -> tuple[Column, Column]:
-    """(value, ok) for a trimmed token that must match ``pattern`` and fit ``dtype``."""
-    t = F.trim(tok)
-    value = t.try_cast(dtype)
-    return value, t.rlike(pattern) & value.isNotNull()
+def _number(tok: Column, dtype: str) -> tuple[Column, Column]:
+    """(value, ok) for a token that must be present and valid."""
+    value = strict_value(tok, dtype)
+    return value, value.isNotNull()
 
 
 def split_rating_lines(
@@ -37,10 +35,10 @@ def split_rating_lines(
     """
     keep = keep or []
     tok = classic_split(F.col(line), sep)
-    user, user_ok = _number(F.get(tok, 0), SIGNED_INT_TOKEN, "int")
-    movie, movie_ok = _number(F.get(tok, 1), SIGNED_INT_TOKEN, "int")
-    rating, rating_ok = _number(F.get(tok, 2), FLOAT_TOKEN, "float")
-    ts, ts_ok = _number(F.get(tok, 3), SIGNED_INT_TOKEN, "bigint")
+    user, user_ok = _number(F.get(tok, 0), "int")
+    movie, movie_ok = _number(F.get(tok, 1), "int")
+    rating, rating_ok = _number(F.get(tok, 2), "float")
+    ts, ts_ok = _number(F.get(tok, 3), "bigint")
     reason = (
         F.when(F.size(tok) < 4, F.lit("too_few_fields"))
         .when(~(user_ok & movie_ok), F.lit("bad_id"))
@@ -75,7 +73,7 @@ def split_catalog_lines(lines: DataFrame, line: str = "line") -> tuple[DataFrame
     head = F.substring_index(F.col(line), "::", 1)
     rest_after_id = F.expr(f"substring({line}, char_length(substring_index({line}, '::', 1)) + 3)")
     title = F.when(has_genres, full).when(F.col(line).contains("::"), rest_after_id)
-    movie, ok = _number(head, SIGNED_INT_TOKEN, "int")
+    movie, ok = _number(head, "int")
     parsed = lines.select(F.col(line), movie.alias("movie_id"), title.alias("title"), ok.alias("_ok"))
     return (
         parsed.where(F.col("_ok")).select("movie_id", "title"),

@@ -8,20 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheaf.functions.ints import SIGNED_INT_TOKEN
+from sheaf.functions.ints import strict_value
 from sheaf.functions.text import classic_split
 from sheaf.sources.files import read_lines
 
-FLOAT_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-_NUMBER_PATTERNS = {
-    "int": SIGNED_INT_TOKEN,
-    "bigint": SIGNED_INT_TOKEN,
-    "smallint": SIGNED_INT_TOKEN,
-    "float": FLOAT_TOKEN,
-    "double": FLOAT_TOKEN,
-}
-
 
 def typed_field(tok: Column, dtype: str) -> tuple[Column, Column]:
     """``(value, ok)`` for one optional text field.
@@ -32,11 +22,8 @@ def typed_field(tok: Column, dtype: str) -> tuple[Column, Column]:
     """
     if dtype == "string":
         return tok, F.lit(True)
-    t = F.trim(tok)
-    value = t.try_cast(dtype)
-    pattern = _NUMBER_PATTERNS.get(dtype)
-    good = value.isNotNull() if pattern is None else (t.rlike(pattern) & value.isNotNull())
-    return value, tok.isNull() | good
+    value = strict_value(tok, dtype)
+    return value, tok.isNull() | value.isNotNull()
 
 
 def parse_positional(

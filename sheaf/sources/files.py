@@ -12,7 +12,9 @@ from collections.abc import Callable, Mapping
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from sheaf.functions.ints import strict_value
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,7 +56,7 @@ def day_first_timestamp(c: Column) -> Column:
     One pattern check, then the fields are cut at their fixed places and
     rebuilt as a wall-clock time, so no session time zone is involved.
     """
-    pattern = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}$"
+    pattern = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
     def part(pos: int, length: int) -> Column:
         return F.substring(c, pos, length).try_cast("int")
@@ -73,8 +75,8 @@ def type_text_columns(
     """Cast text columns to ``types`` or through ``parsers``; returns ``(typed, quarantine)``.
 
     A row is quarantined when a present (non-NULL) field fails its type; the
-    quarantine keeps the original text of the row.  Numbers use ``try_cast``
-    and parsers return NULL on bad input, so a bad value never fails the job.
+    quarantine keeps the original text of the row.  Bad numbers
+    become NULL, as do texts that a parser rejects, so a bad value never fails the job.
     """
     parsers = parsers or {}
     typed_cols = {}
@@ -83,7 +85,7 @@ def type_text_columns(
         if name in parsers:
             typed_cols[name] = parsers[name](src)
         elif name in types:
-            typed_cols[name] = src.try_cast(types[name])
+            typed_cols[name] = strict_value(src, types[name])
         else:
             typed_cols[name] = src
     failed = F.lit(False)
@@ -97,20 +99,26 @@ def type_text_columns(
 
 
 def infer_csv_schema(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0) -> StructType:
-    """Column types of a header CSV inferred from the data.
+    """Column types of a header CSV inferred from its well-formed lines.
 
-    One extra pass over the input (or over a sample of it with
-    ``sampling_ratio`` < 1, cheaper but it may miss a rare wider value).
+    A column is ``int``, ``bigint`` or ``double`` if all its values are, and text
+    otherwise.  Lines with another number of fields than the header have no say.
+    One extra pass over the input (or over a sample of it with ``sampling_ratio``
+    < 1, cheaper but it may miss a rare wider value).
     """
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", True)
-        .option("samplingRatio", sampling_ratio)
-        .option("nullValue", "")
-        .csv(path)
-        .schema
-    )
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    text = StructType([StructField(name, StringType()) for name in names])
+    rows = read_csv_keeping_bad_lines(spark, path, text, sep, "_bad_line")
+    rows = rows.sample(sampling_ratio, seed=1) if sampling_ratio < 1 else rows
+    kinds = ("int", "bigint", "double")
+
+    def fits(name: str, kind: str) -> Column:
+        good = strict_value(F.col(f"`{name}`"), kind).isNotNull() | F.col(f"`{name}`").isNull()
+        return F.bool_and(F.when(F.col("_bad_line").isNull(), good))
+
+    found = rows.agg(*[F.array(*[fits(name, kind) for kind in kinds]) for name in names]).first()
+    types = [next((kind for kind, ok in zip(kinds, flags, strict=True) if ok), "string") for flags in found]
+    return StructType([StructField(name, StructType.fromDDL(f"c {kind}")[0].dataType) for name, kind in zip(names, types, strict=True)])
 
 
 def read_csv_keeping_bad_lines(

@@ -18,35 +18,38 @@ def _write(folder: str, name: str, text: str) -> str:
 
 
 def test_retail_csv_typed_with_quarantine(spark, scratch):
-    # Invented invoice lines, two of them malformed.
+    # Invoice lines made up for this test; three have a field that is not of its type.
     text = (
         "invoice_no;stock_code;description;quantity;invoice_date;unit_price;customer_id;country\n"
-        "536365;85123A;WHITE  HANGING HEART ;6;01.12.2025 08:26;2.55;17850;United Kingdom\n"
-        "C536379;D;Discount;-1;01.12.2025 09:41;27.5;;United Kingdom\n"
-        "536366;22633;;6;01.12.2025 08:28;1.85;17850;France\n"
-        "536367;22634;X;six;01.12.2025 08:28;1.85;17850;France\n"
-        "536368;22635;Y;2;31.02.2025 08:28;1.85;17850;France\n"
+        "A-1;KT9;blue  kettle ;7;03.02.2031 10:15;12.4;901;Norway\n"
+        "CA-2;Z;goodwill;-3;03.02.2031 11:05;4.0;;Norway\n"
+        "A-3;LP4;;2;04.02.2031 09:00;8.1;902;Chile\n"
+        "A-4;LP5;lamp;two;04.02.2031 09:00;8.1;902;Chile\n"
+        "A-6;LP7;lamp;2;04.02.2031 09:00;5d;902;Chile\n"
+        "A-5;LP6;lamp;2;31.02.2031 09:00;8.1;902;Chile\n"
     )
     src = _write(f"{scratch}/retail", "part-0.csv", text)
     typed, bad = PI.read_retail_lines(spark, src)
     rows = {r.invoice_no: r for r in typed.collect()}
-    assert sorted(rows) == ["536365", "536366", "C536379"]
-    r = rows["536365"]
-    assert r.description == "WHITE  HANGING HEART " and r.quantity == 6 and r.customer_id == 17850
-    assert r.invoice_date == dt.datetime(2025, 12, 1, 8, 26)
-    assert rows["C536379"].customer_id is None and rows["C536379"].quantity == -1
-    assert rows["536366"].description is None
-    assert sorted(x.invoice_no for x in bad.collect()) == ["536367", "536368"]
+    assert sorted(rows) == ["A-1", "A-3", "CA-2"]
+    r = rows["A-1"]
+    assert r.description == "blue  kettle " and r.quantity == 7 and r.customer_id == 901
+    assert r.invoice_date == dt.datetime(2031, 2, 3, 10, 15)
+    assert rows["CA-2"].customer_id is None and rows["CA-2"].quantity == -3
+    assert rows["A-3"].description is None
+    assert sorted(x.invoice_no for x in bad.collect()) == ["A-4", "A-5", "A-6"]
     assert dict(typed.dtypes)["invoice_date"] == "timestamp_ntz"
 
 
 def test_measurements_csv_inferred_with_quarantine(spark, scratch):
-    # Invented measurements; the last line has one field too many.
+    # Measurements made up for this test, with a long line, a short one and a trailer.
     text = (
         "record_id,pregnancies,glucose,blood_pressure,skin_thickness,insulin,bmi,pedigree,age,outcome\n"
-        "1,6,148,72,35,0,33.6,0.627,50,1\n"
-        "2,1,,66,29,0,26.6,0.351,31,0\n"
-        "3,1,89,66,23,94,28.1,0.167,21,0,9\n"
+        "1,9,201,44,12,7,40.5,1.25,77,1\n"
+        "2,0,,51,13,8,19.75,2.5,18,0\n"
+        "3,4,99,55,14,6,20.5,1.5,30,0,extra\n"
+        "4,few\n"
+        "end of file, 2 rows\n"
     )
     src = _write(f"{scratch}/m", "part-0.csv", text)
     table, bad = PI.read_measurements(spark, src)
@@ -54,7 +57,10 @@ def test_measurements_csv_inferred_with_quarantine(spark, scratch):
     assert types["record_id"] == "bigint" and types["glucose"] == "int" and types["bmi"] == "double"
     rows = {r.record_id: r for r in table.collect()}
     assert sorted(rows) == [1, 2] and rows[2].glucose is None
-    assert bad.count() == 1
+    assert bad.count() == 3
+    written = PI.run_measurements_ingest(spark, src, f"{scratch}/m-out")
+    assert written.dtypes == table.dtypes and written.count() == 2
+    assert spark.read.parquet(f"{scratch}/m-out/quarantine").count() == 3
 
 
 def test_posts_json_nested_schema(spark, scratch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from oracle import assert_same
 
 from sheaf.functions.text import classic_split
@@ -117,13 +118,23 @@ def test_positional_reader_and_conform(spark, scratch):
     from sheaf.operators.relational import conform
     from sheaf.sources.delimited import read_delimited
 
-    path = f"{scratch}/super.txt"
+    path = f"{scratch}/keyed.txt"
     with open(path, "w", encoding="utf-8") as fh:
-        # Invented keyed records: id;name;kills, one bad number, one short line.
-        fh.write("1;bat man;23\n2;spider man; 40 \n2;spider man;x\n3;superman\n")
-    valid, bad = read_delimited(spark, path, "id string, name string, kills int", sep=";")
-    got = sorted((r.id, r.name, r.kills) for r in valid.collect())
-    assert got == [("1", "bat man", 23), ("2", "spider man", 40), ("3", "superman", None)]
-    assert [r.line for r in bad.collect()] == ["2;spider man;x"]
-    shaped = conform(valid, "kills bigint, name string")
-    assert shaped.columns == ["kills", "name"] and dict(shaped.dtypes)["kills"] == "bigint"
+        # Records made up for this test: one bad number, one short line.
+        fh.write("k7;red barn;61\nk8;mill pond; 5 \nk8;mill pond;x\nk9;old oak\n")
+    valid, bad = read_delimited(spark, path, "id string, name string, visits int", sep=";")
+    got = sorted((r.id, r.name, r.visits) for r in valid.collect())
+    assert got == [("k7", "red barn", 61), ("k8", "mill pond", 5), ("k9", "old oak", None)]
+    assert [r.line for r in bad.collect()] == ["k8;mill pond;x"]
+    shaped = conform(valid, "visits bigint, name string")
+    assert shaped.columns == ["visits", "name"] and dict(shaped.dtypes)["visits"] == "bigint"
+
+
+def test_numbers_are_checked_to_their_last_character(spark):
+    from sheaf.functions.ints import strict_value
+
+    texts = ["2", " +2 ", "2\r", "2\n", "5d", "", "9999999999"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = rows.select(strict_value(F.col("t"), "int"), strict_value(F.col("t"), "double")).collect()
+    assert [r[0] for r in got] == [2, 2, None, None, None, None, None]
+    assert [r[1] for r in got] == [2.0, 2.0, None, None, None, None, 9999999999.0]
