@@ -29,13 +29,10 @@ def build_baskets(
     """One row per basket id with its distinct items, sorted by code point.
 
     Items are compared exactly; NULL items are skipped and repeated lines
-    change nothing.  Distinct (basket, item) pairs are formed first, shuffled
-    on both columns, so even one basket holding a large share of all lines
-    is spread over many tasks by item; the per-basket list then receives
-    each item once, instead of one partial set per input partition.
+    change nothing.  Sets are formed map-side, so a basket sends one set per
+    input partition through a single shuffle.
     """
-    pairs = lines.select(basket, item).distinct()
-    return pairs.groupBy(basket).agg(F.array_sort(F.collect_list(item)).alias(out))
+    return lines.groupBy(basket).agg(F.array_sort(F.collect_set(item)).alias(out))
 
 
 def first_baskets(baskets: DataFrame, n: int = 1000, basket: str = "invoice_no") -> DataFrame:
