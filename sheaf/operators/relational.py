@@ -84,8 +84,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     A running count: see ``running_sum``.  ``order`` must be total for the
     numbering to be deterministic.
     """
-    ranked = running_sum(df, order, F.lit(1).cast("bigint"), rank_col)
-    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+    return running_sum(df, order, F.lit(1).cast("bigint"), rank_col)
 
 
 def dense_ids(df: DataFrame, key: str, out: str = "dense_id") -> DataFrame:
@@ -94,7 +93,8 @@ def dense_ids(df: DataFrame, key: str, out: str = "dense_id") -> DataFrame:
     Useful where an algorithm needs 32-bit ids (such as ALS) but the data's
     keys are wider; join the table on ``key`` to map rows there and back.
     """
-    return global_rank(df.select(key).distinct(), [F.col(key).asc()], out)
+    ids = global_rank(df.select(key).distinct(), [F.col(key).asc()], out)
+    return ids.withColumn(out, F.col(out).cast("int"))
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:

@@ -86,9 +86,9 @@ def test_running_sum_output_may_reuse_any_name(spark):
 def test_count_by_key_keeps_null_group(spark):
     from sheaf.operators.relational import count_by_key
 
-    # Invented keyed records in the shape "id;name;kills".
+    # Names made up for this test.
     df = spark.createDataFrame(
-        [("spider man",), ("spider man",), ("bat man",), (None,), ("spider man",)], "name string"
+        [("oak",), ("elm",), ("elm",), (None,), (None,), ("elm",), ("elm",)], "name string"
     )
     got = {r.name: r.n for r in count_by_key(df, "name").collect()}
-    assert got == {"spider man": 3, "bat man": 1, None: 1}
+    assert got == {"elm": 4, "oak": 1, None: 2}
