@@ -10,13 +10,12 @@ digests are hits, and the full bytes of hits are compared before they count.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm.texts import id_and_text
+from sheaf.llm.texts import id_and_text, settings
 from sheaf.session import scratch_path
 
 MANIFEST = "digest binary, doc_id bigint, locator string"
@@ -38,18 +37,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
-    for name, value in _STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def fold_into_state(spark: SparkSession, manifest: str, state: str) -> DataFrame:
     """Fold the new files of the ``manifest`` folder into ``state`` and return the whole state.
 
@@ -59,7 +46,7 @@ def fold_into_state(spark: SparkSession, manifest: str, state: str) -> DataFrame
     """
     keep = F.max(F.struct("doc_id", "locator")).alias("keep")
     stream = spark.readStream.schema(MANIFEST).parquet(manifest)
-    with _disk_backed_state(spark):
+    with settings(spark, _STATE_SETTINGS):
         folded = stream.groupBy("digest").agg(keep, F.count(F.lit(1)).alias("n"))
         sink = folded.writeStream.format("noop").outputMode("update").option("checkpointLocation", state)
         sink.trigger(availableNow=True).start().awaitTermination()

@@ -166,4 +166,4 @@ def remove_later_copies(docs: DataFrame, length: int = 100) -> DataFrame:
     copied = copied.where(own > F.col("place")).select("doc_id", "start", (F.col("size") - (length - 1)).alias("count"))
     found = _ordered(distinct.select("mark", "place.*", "content"), length, short).unionByName(copied)
     copies = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("copies"))
-    return _cut(texts.join(copies, "doc_id", "left"), length)
+    return _cut(texts.join(stored(copies, "copies"), "doc_id", "left"), length)

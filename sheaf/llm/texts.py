@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -31,12 +32,29 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block only."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint store and read it back, which cuts its lineage."""
+    """Write ``df`` once to the shared checkpoint store and read it back, which cuts its lineage.
+
+    The shuffle files behind it are of no more use then and go at once.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -108,4 +108,4 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35) -> DataFrame:
     short = max(1, window // 5)
     texts = id_and_text(docs).where("doc_id is not null")
     runs = stored(candidate_windows(with_repeated_marks(texts, _word_values, window, short), window, short), "windows")
-    return _cut(texts.join(_repeated(runs), "doc_id", "left"), window)
+    return _cut(texts.join(stored(_repeated(runs), "repeats"), "doc_id", "left"), window)
