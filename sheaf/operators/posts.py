@@ -86,6 +86,33 @@ def active_authors(posts: DataFrame, more_than: int = 10) -> DataFrame:
     )
 
 
+def earliest_latest(posts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` earliest and the ``k`` latest posts; ties go to the id that sorts first.
+
+    Repeated rows of one id count once.  Times and ids alone are ranked, and
+    the rest of at most 2k posts follows by a broadcast join.
+    """
+    times = posts.select("posted_time", "id").distinct()
+    sections = [
+        top_k(times, [order, F.col("id").asc()], k).select(F.lit(name).alias("section"), "rank", "id")
+        for name, order in (("earliest", F.col("posted_time").asc()), ("latest", F.col("posted_time").desc()))
+    ]
+    found = posts.join(F.broadcast(sections[0].unionByName(sections[1])), "id")
+    author = F.col("actor.displayName").alias("author_name")
+    return found.select("section", "rank", "id", "posted_time", author, "body").dropDuplicates(["section", "rank"])
+
+
+EARLIEST_LATEST_POSTS_SQL = """
+WITH once AS (SELECT id, any_value(posted_time) AS posted_time, first(actor.displayName) AS author_name, first(body) AS body
+              FROM posts GROUP BY id)
+SELECT 'earliest' AS section, CAST(row_number() OVER (ORDER BY posted_time, id) AS INTEGER) AS rank, *
+FROM once QUALIFY rank <= 10
+UNION ALL
+SELECT 'latest', CAST(row_number() OVER (ORDER BY posted_time DESC, id) AS INTEGER) AS rank, *
+FROM once QUALIFY rank <= 10
+"""
+
+
 def posts_per_display_name(posts: DataFrame) -> DataFrame:
     """Posts with a non-NULL body per exact display name (names shared by ids merge)."""
     return posts.groupBy(F.col("actor.displayName").alias("author_name")).agg(

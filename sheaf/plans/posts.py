@@ -43,6 +43,11 @@ def active_authors(spark: SparkSession, root: str) -> DataFrame:
     return O.active_authors(_posts(spark, root))
 
 
+def earliest_latest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten earliest and ten latest posts, which show the period that the posts cover."""
+    return O.earliest_latest(_posts(spark, root))
+
+
 def posts_per_display_name(spark: SparkSession, root: str) -> DataFrame:
     """Posts with a body per author display name."""
     return O.posts_per_display_name(_posts(spark, root))

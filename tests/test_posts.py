@@ -82,3 +82,17 @@ def test_sql_form_matches_dataframe_form(spark, small):
     a = O.posts_per_display_name(posts)
     b = O.posts_per_display_name_sql(posts, "posts_view_for_test")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_earliest_latest_posts_match_sql(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
+    assert_same(P.earliest_latest_posts(spark, root), root, O.EARLIEST_LATEST_POSTS_SQL, ["posts"])
+
+
+def test_earliest_latest_of_few_posts(spark):
+    posts = _posts(spark, [("x", None, None), (None, None, None)])
+    got = sorted((r.section, r["rank"], r.id) for r in O.earliest_latest(posts.union(posts), 5).collect())
+    assert got == [("earliest", 1, "p0"), ("earliest", 2, "p1"), ("latest", 1, "p0"), ("latest", 2, "p1")]
