@@ -157,14 +157,17 @@ def random_split_labeled(
     df: DataFrame, weights: Sequence[float], seed: int, names: Sequence[str] = ("train", "test"),
     part_col: str = "part",
 ) -> DataFrame:
-    """``randomSplit`` with each part labelled, as one table.
+    """Label every row with a random part, in one pass over the input.
 
-    Parts are disjoint and cover the input; membership depends on the input
+    Shares follow ``weights`` approximately.  Membership depends on the input
     layout, so equal layouts and seeds reproduce it.
     """
-    parts = df.randomSplit(list(weights), seed)
-    labelled = [p.withColumn(part_col, F.lit(name)) for p, name in zip(parts, names)]
-    out = labelled[0]
-    for p in labelled[1:]:
-        out = out.unionByName(p)
-    return out
+    total, reached = sum(weights), 0.0
+    bounds = []
+    for weight, name in zip(weights, names):
+        reached += weight / total
+        bounds.append((reached, name))
+    part = F.lit(names[-1])
+    for bound, name in reversed(bounds[:-1]):
+        part = F.when(F.col("__draw") < bound, F.lit(name)).otherwise(part)
+    return df.withColumn("__draw", F.rand(seed)).withColumn(part_col, part).drop("__draw")

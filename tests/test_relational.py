@@ -92,3 +92,12 @@ def test_count_by_key_keeps_null_group(spark):
     )
     got = {r.name: r.n for r in count_by_key(df, "name").collect()}
     assert got == {"elm": 4, "oak": 1, None: 2}
+
+
+def test_random_split_labels_every_row_once(spark):
+    from sheaf.operators.relational import random_split_labeled
+
+    parts = random_split_labeled(spark.range(20_000), [2, 1, 1], 7, ("a", "b", "c"))
+    counts = {r.part: r["count"] for r in parts.groupBy("part").count().collect()}
+    assert sum(counts.values()) == 20_000 == parts.select("id").distinct().count()
+    assert abs(counts["a"] - 10_000) < 400 and abs(counts["b"] - 5_000) < 400
