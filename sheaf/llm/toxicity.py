@@ -116,7 +116,7 @@ def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS, rounds:
     bags = [set(text.lower().split()) for text in texts]
     vocabulary = sorted(set().union(*bags))
     index = {word: i for i, word in enumerate(vocabulary)}
-    members = [np.array([index[word] for word in bag] or [-1]) for bag in bags]
+    members = [np.array(sorted(index[word] for word in bag) or [-1]) for bag in bags]
     chosen = _landmarks(bags, y, landmarks // 2)
     # The value after the last word stands for a text without words.
     worst = np.zeros(len(vocabulary) + 1)
