@@ -11,15 +11,16 @@ from __future__ import annotations
 import numpy as np
 
 
-def _order(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in the order of ``keys`` (most significant first), and the dense rank of each position."""
-    order = np.lexsort(keys[::-1])
-    new = np.zeros(len(order), np.int64)
-    for key in keys:
-        new[1:] |= np.diff(key[order]) != 0
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.cumsum(new)
-    return order, rank
+def joined(*keys: np.ndarray) -> np.ndarray:
+    """One integer per position, in the order of the tuples that ``keys`` (non-negative) make there."""
+    value, bits = keys[0], int(keys[0].max(initial=0)).bit_length()
+    for key in keys[1:]:
+        more = int(key.max(initial=0)).bit_length()
+        if bits + more > 63:
+            value = np.unique(value, return_inverse=True)[1]
+            bits = len(value).bit_length()
+        value, bits = (value << more) | key, bits + more
+    return value
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -30,23 +31,27 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     padded = np.concatenate([text.astype(np.int64) + 1, np.zeros(4, np.int64)])
     # One suffix past the end keeps the two halves of the string of names apart.
     sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)])
-    order, names = _order(padded[sample], padded[sample + 1], padded[sample + 2])
-    if names.max() + 1 < len(sample):
+    triples = joined(padded[sample], padded[sample + 1], padded[sample + 2])
+    order = np.argsort(triples)
+    new = np.diff(triples[order]) != 0
+    if not new.all():
+        names = np.zeros(len(sample), np.int64)
+        names[order[1:]] = np.cumsum(new)
         order = suffix_array(names)
     rank = np.zeros(n + 4, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
     sample = sample[order]
     sample = sample[sample < n]
     rest = np.arange(0, n, 3)
-    rest = rest[np.lexsort((rank[rest + 1], padded[rest]))]
+    rest = rest[np.argsort(joined(padded[rest], rank[rest + 1]))]
 
     # How many sampled suffixes of either kind come before each remaining one.
     before = np.zeros(len(rest), np.int64)
     for kind in (1, 2):
         ones = sample[sample % 3 == kind]
         both = np.concatenate([ones, rest])
-        keys = (padded[both], rank[both + 1]) if kind == 1 else (padded[both], padded[both + 1], rank[both + 2])
-        _, merged = _order(*keys)
+        symbols = [padded[both + i] for i in range(kind)]
+        merged = joined(*symbols, rank[both + kind])
         before += np.searchsorted(merged[: len(ones)], merged[len(ones) :])
     result = np.empty(n, np.int64)
     at = before + np.arange(len(rest))
