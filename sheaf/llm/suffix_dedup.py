@@ -4,6 +4,10 @@ Only strings whose mark (see ``marks``) occurs at several places can repeat.  Th
 are cut out with the text around them, and equal cuttings are settled at once.  The
 others meet by mark: each batch of cuttings gets a suffix array, and neighbours in it
 with equal prefixes are copies, of which all but the earliest are removed.
+
+A mark inside a very common passage can bring together more cuttings than one task
+should hold.  Such a group is dealt anew by longer and longer strings around the mark.
+At the full length a group is one string, so this ends with small groups only.
 """
 
 from __future__ import annotations
@@ -18,10 +22,11 @@ from pyspark.sql import functions as F
 from sheaf.llm.hashing import byte_values, fixed_run_hashes, text_bytes
 from sheaf.llm.marks import window_runs, with_repeated_marks
 from sheaf.llm.suffix_array import suffix_array
-from sheaf.llm.texts import blocks, id_and_text, stored
+from sheaf.llm.texts import BLOCK_BYTES, blocks, id_and_text, stored
 
 RESULT = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, removed array<struct<start:int,length:int>>"
-BATCH_BYTES = 1 << 22
+# A suffix array covers about so many bytes; a larger group is split first.
+BATCH_BYTES = 1 << 20
 
 
 def _read_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +128,83 @@ def _ordered(distinct: DataFrame, length: int, short: int) -> DataFrame:
     return dealt.mapInArrow(compare, "doc_id bigint, start int, count int")
 
 
+def _distinct(cut: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The earliest of equal contents under each mark, and ``doc_id, start, count`` of the strings in all others."""
+    place = F.min(F.struct("doc_id", "start")).alias("place")
+    first = [F.any_value(c).alias(c) for c in cut.columns if c not in ("mark", "digest", "doc_id", "start")]
+    distinct = stored(cut.groupBy("mark", "digest").agg(place, *first), "distinct-cuttings")
+    copied = cut.select("mark", "digest", "doc_id", "start").join(
+        distinct.select("mark", "digest", "place", F.octet_length("content").alias("size")), ["mark", "digest"]
+    )
+    copied = copied.where(F.struct("doc_id", "start") > F.col("place"))
+    return distinct.select("*", "place.*").drop("place", "digest"), copied.select("doc_id", "start", (F.col("size") - (length - 1)).alias("count"))
+
+
+def _split_at_marks(crowded: DataFrame, length: int, short: int) -> DataFrame:
+    """Split contents until all strings of one have their first mark at the same place, ``core``."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            return pa.RecordBatch.from_arrays(columns, ["mark", "doc_id", "start", "core", "content"])
+
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+        rows, size = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                content, begin = row["content"], 0
+                runs = fixed_run_hashes(byte_values(np.frombuffer(content, np.uint8)), short)
+                for core in np.flatnonzero(runs.view(np.int64) == row["mark"]).tolist():
+                    end = min(core, len(content) - length) + length
+                    if end >= begin + length:
+                        rows.append((row["mark"], row["doc_id"], row["start"] + begin, core - begin, content[begin:end]))
+                        size += end - begin
+                    begin = core + 1
+                    if size > BLOCK_BYTES:
+                        yield found()
+                        rows, size = [], 0
+        if rows:
+            yield found()
+
+    columns = crowded.select("mark", "doc_id", "start", "content")
+    return columns.mapInArrow(split, "mark bigint, doc_id bigint, start int, core int, content binary")
+
+
+def _widened(pieces: DataFrame, length: int, width: int, more: int) -> DataFrame:
+    """Regroup ``pieces`` by their core of ``width`` bytes and ``more`` bytes next to it.
+
+    Strings with so many bytes before the core take those; the others take the
+    bytes after it.  Equal strings choose alike, so they stay together.
+    """
+    pieces = pieces.withColumn("ahead", F.greatest(F.lit(0), F.least(F.col("core") - more, F.octet_length("content") - length) + 1))
+    halves = f"""array(
+        named_struct('start', start, 'core', core - {more}, 'content', substring(content, 1, ahead + {length - 1})),
+        named_struct('start', start + ahead, 'core', core - ahead, 'content', substring(content, ahead + 1)))"""
+    split = pieces.select("doc_id", F.inline(F.filter(F.expr(halves), lambda half: F.octet_length(half["content"]) >= length)))
+    return split.withColumns({"mark": F.expr(f"xxhash64(substring(content, core + 1, {width + more}))"), "digest": F.xxhash64("content")})
+
+
+def _small_groups(distinct: DataFrame, length: int, short: int) -> tuple[DataFrame, DataFrame]:
+    """``distinct`` with every group above BATCH_BYTES split, and the later copies found on the way."""
+    columns, width = ["mark", "doc_id", "start", "content"], short
+    copied = small = None
+    while True:
+        sizes = distinct.groupBy("mark").agg(F.sum(F.octet_length("content")).alias("size"))
+        crowded = stored(sizes.where(F.col("size") > BATCH_BYTES).select("mark"), "crowded-marks")
+        done = crowded.isEmpty()
+        rest = (distinct if done else distinct.join(crowded, "mark", "left_anti")).select(columns)
+        small = rest if small is None else small.unionByName(rest)
+        if done:
+            return small, copied
+        pieces = distinct.join(crowded, "mark", "left_semi")
+        if width == short:
+            pieces = _split_at_marks(pieces, length, short)
+        more = (length - width + 1) // 2
+        distinct, later = _distinct(stored(_widened(pieces, length, width, more), "wider-cuttings"), length)
+        copied = later if copied is None else copied.unionByName(later)
+        width += more
+
+
 def _cut(docs: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,11 +241,10 @@ def remove_later_copies(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = id_and_text(docs).where("doc_id is not null")
     cut = cuttings(with_repeated_marks(texts, _read_bytes, length, short), length, short)
     cut = stored(cut.withColumn("digest", F.xxhash64("content")), "cuttings")
-    place = F.min(F.struct("doc_id", "start")).alias("place")
-    distinct = stored(cut.groupBy("mark", "digest").agg(place, F.any_value("content").alias("content")), "distinct-cuttings")
-    own = F.struct("doc_id", "start")
-    copied = cut.drop("content").join(distinct.select("mark", "digest", "place", F.octet_length("content").alias("size")), ["mark", "digest"])
-    copied = copied.where(own > F.col("place")).select("doc_id", "start", (F.col("size") - (length - 1)).alias("count"))
-    found = _ordered(distinct.select("mark", "place.*", "content"), length, short).unionByName(copied)
+    distinct, copied = _distinct(cut, length)
+    small, more_copied = _small_groups(distinct, length, short)
+    found = _ordered(small, length, short).unionByName(copied)
+    if more_copied is not None:
+        found = found.unionByName(more_copied)
     copies = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("copies"))
     return _cut(texts.join(stored(copies, "copies"), "doc_id", "left"), length)

@@ -160,8 +160,21 @@ def test_suffix_array_and_later_copies_equal_brute_force(docs, empty):
     for _ in range(500):
         text = [rng.randint(0, rng.choice([1, 2, 5])) for _ in range(rng.randint(0, 40))]
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    _check_later_copies(docs, _texts())
+    assert suffix_dedup.remove_later_copies(empty).count() == 0
+
+
+def test_later_copies_of_a_passage_with_many_contexts(spark, monkeypatch):
+    """Groups above the batch size are split, here nearly all of them."""
+    passage, rule = _prose(50, 30), "-" * 230
+    texts = {i: f"{_prose(100 + i, i % 25)} {passage} {_prose(200 + i % 7, 20)} {rule[: 90 + 9 * i]}" for i in range(40)}
+    monkeypatch.setattr(suffix_dedup, "BATCH_BYTES", 400)
+    _check_later_copies(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), texts)
+
+
+def _check_later_copies(docs, texts):
     got, seen = _rows(suffix_dedup.remove_later_copies(docs, 100)), set()
-    for i, text in sorted(_texts().items()):
+    for i, text in sorted(texts.items()):
         data = (text or "").encode()
         gone = bytearray(len(data))
         for k in range(len(data) - 99):
@@ -169,7 +182,6 @@ def test_suffix_array_and_later_copies_equal_brute_force(docs, empty):
                 gone[k : k + 100] = b"\x01" * 100
             seen.add(data[k : k + 100])
         assert bytes(got[i].kept) == bytes(b for b, g in zip(data, gone, strict=True) if not g), i
-    assert suffix_dedup.remove_later_copies(empty).count() == 0
 
 
 def test_packing_fills_sequences_under_every_limit(docs, empty):
