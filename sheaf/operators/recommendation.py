@@ -8,17 +8,17 @@ has no factor for it.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.operators.relational import (
     keyed_split,
-    row_count_at_most,
     side_by_side,
     top_k_per_group,
 )
-from sheaf.session import checkpoint_dir
 
 # Settings of the rating factorisation: rank 10, 10 sweeps, L2 weight 0.01,
 # non-negative factors, seed 42; the keyed 75/25 split uses seed 42.
@@ -30,11 +30,8 @@ ALS_SEED = 42
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.75
 
-# Largest number of target users whose candidate pairs are built with a broadcast.
-MAX_BROADCAST_USERS = 100_000
-# Largest number of trained movies missing from the catalog that the blocked
-# top-k for many users looks past.
-MAX_OFF_CATALOG = 10_000
+# Users and movies are scored against each other in blocks of about so many.
+BLOCK_ROWS = 1 << 13
 
 
 def rating_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -196,14 +193,11 @@ def holdout_rmse(model: ALSModel, split: DataFrame) -> DataFrame:
 def candidate_pairs(users: DataFrame, movies: DataFrame) -> DataFrame:
     """Every distinct target user paired with every distinct catalog movie id.
 
-    The user side is broadcast only after a count shows it small; beyond
-    that the product is planned as a shuffle cartesian product instead.
+    The product is the result; Spark broadcasts a side whose measured size allows it.
     """
     u = users.select("user_id").distinct()
     m = movies.select(F.col("movie_id").cast("bigint").alias("movie_id")).distinct()
-    if row_count_at_most(u, MAX_BROADCAST_USERS):
-        return m.crossJoin(F.broadcast(u)).select("user_id", "movie_id")
-    return u.crossJoin(m).select("user_id", "movie_id")
+    return m.crossJoin(u).select("user_id", "movie_id")
 
 
 def rescore_rated(model: ALSModel, own: DataFrame, movies: DataFrame) -> DataFrame:
@@ -215,130 +209,76 @@ def rescore_rated(model: ALSModel, own: DataFrame, movies: DataFrame) -> DataFra
     )
 
 
-def _ranked_with_titles(scored: DataFrame, movies: DataFrame, n: int) -> DataFrame:
-    top = top_k_per_group(
-        scored, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
-    )
-    return attach_titles(top, movies).select(
-        "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
-    )
-
-
-def _score_all(model: ALSModel, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every pair of ``users`` and catalog ids with its prediction (0 when cold)."""
-    return predict(model, candidate_pairs(users, movies), cold="zero").select(
-        "user_id", "movie_id", "prediction"
+def _best_in_block(n: int, users: pa.Table, movies: pa.Table) -> pa.Table:
+    """The ``n`` best movies of a block for each user of a block; equal scores go to the smaller movie id."""
+
+    def ids_and_factors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        features = table.column("features").to_pylist()
+        rank = max((len(f) for f in features if f), default=1)
+        return table.column("id").to_numpy(), np.array([f or [0.0] * rank for f in features], np.float64)
+
+    user_ids, u = ids_and_factors(users)
+    movie_ids, v = ids_and_factors(movies.sort_by("id"))
+    if u.shape[1] != v.shape[1]:  # one side has no factors at all
+        u, v = np.zeros((len(u), 1)), np.zeros((len(v), 1))
+    found = []
+    for start in range(0, len(u), 256):
+        scores = (u[start : start + 256] @ v.T).astype(np.float32)
+        least = np.partition(scores, -n, axis=1)[:, -n] if n < len(v) else np.full(len(scores), -np.inf)
+        user, movie = np.nonzero(scores >= least[:, None])
+        value = scores[user, movie]
+        order = np.lexsort((movie, -value, user))
+        place = np.arange(len(user)) - np.searchsorted(user, user)
+        kept = order[place < n]
+        found.append((user_ids[start + user[kept]], movie_ids[movie[kept]], value[kept]))
+    columns = [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)]
+    return pa.table(columns, ["user_id", "movie_id", "prediction"])
+
+
+def _top_scored(users: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """``user_id, rank, movie_id, prediction``: the ``n`` best ``movies`` of each of the ``users``.
+
+    Both have ``id, features`` with distinct ids; without features a row scores 0.
+    Every block of users meets every block of movies in a task of its own, which
+    returns at most ``n`` rows a user, so pairs never become rows.
+    """
+    n_users, n_movies = (F.lit(df.count() // BLOCK_ROWS + 1) for df in (users, movies))
+
+    def dealt(df: DataFrame, own: str, own_blocks: Column, other: str, other_blocks: Column) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), other_blocks.cast("bigint") - 1))
+        return df.select("id", "features", F.pmod(F.xxhash64("id"), own_blocks).cast("bigint").alias(own), every.alias(other))
+
+    def compare(user_block: pa.Table, movie_block: pa.Table) -> pa.Table:
+        if not (user_block.num_rows and movie_block.num_rows):
+            return empty
+        return _best_in_block(n, user_block, movie_block)
+
+    empty = pa.table([pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.float32())], ["user_id", "movie_id", "prediction"])
+    left = dealt(users, "i", n_users, "j", n_movies).groupBy("i", "j")
+    right = dealt(movies, "j", n_movies, "i", n_users).groupBy("i", "j")
+    best = left.cogroup(right).applyInArrow(compare, "user_id int, movie_id int, prediction float")
+    return top_k_per_group(best, ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n).select(
+        "user_id", "rank", "movie_id", "prediction"
     )
 
 
-def recommend(
-    model: ALSModel,
-    users: DataFrame,
-    movies: DataFrame,
-    n: int = 100,
-    max_pair_users: int = MAX_BROADCAST_USERS,
-) -> DataFrame:
+def recommend(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 100) -> DataFrame:
     """Top ``n`` catalog movies per target user by score, cold pairs scoring 0.
 
     Rated movies stay in.  Ties go to the smaller movie id, so a user with
     no training row gets the ``n`` lowest ids, all 0.
-
-    Up to ``max_pair_users`` users, every user-catalog pair is scored (the
-    user side broadcast).  Beyond that, ALS's blocked top-k is used for the
-    users with factors: it is asked for enough movies to cover the n best
-    catalog movies plus one, after setting aside trained movies missing from
-    the catalog.  A user's list is exact when its n-th score is positive and
-    above the next one.  The few users for whom ties or zero scores make the
-    cut unclear are scored against every catalog id.  Users without factors
-    get the n lowest catalog ids.
     """
-    target = users.select(F.col("user_id").cast("int").alias("user_id")).distinct()
-    if row_count_at_most(target, max_pair_users):
-        return _ranked_with_titles(_score_all(model, target, movies), movies, n)
-
-    catalog = movies.select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
-    outside = model.itemFactors.select(F.col("id").alias("movie_id")).join(catalog, "movie_id", "left_anti").count()
-    if outside > MAX_OFF_CATALOG:
-        # Too many trained movies outside the catalog for a short blocked list:
-        # score every pair instead (a shuffled product, still exact).
-        return _ranked_with_titles(_score_all(model, target, movies), movies, n)
-    warm = target.join(model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi")
-    cold = target.join(warm, "user_id", "left_anti")
-    depth = n + outside + 1
-    recs = (
-        model.recommendForUserSubset(warm, depth)
-        .select("user_id", F.posexplode("recommendations").alias("pos", "e"))
-        .select("user_id", "pos", F.col("e.movie_id").alias("movie_id"), F.col("e.rating").alias("prediction"))
-        .join(catalog, "movie_id", "left_semi")
-    )
-    w = Window.partitionBy("user_id").orderBy("pos")
-    # Short per-user lists feeding two branches: checkpointed so the blocked
-    # scoring runs once.
-    checkpoint_dir(model.userFactors.sparkSession)
-    listed = recs.withColumn("_i", F.row_number().over(w)).checkpoint(eager=True)
-    cut = listed.groupBy("user_id").agg(
-        F.max(F.when(F.col("_i") == n, F.col("prediction"))).alias("_nth"),
-        F.max(F.when(F.col("_i") == n + 1, F.col("prediction"))).alias("_next"),
-    )
-    clear_users = cut.where(
-        (F.col("_nth") > 0) & (F.col("_next").isNull() | (F.col("_next") < F.col("_nth")))
-    ).select("user_id")
-    # A missing (n+1)-th entry with an n-th one means the catalog is exhausted after n.
-    clear = listed.where(F.col("_i") <= n).join(clear_users, "user_id", "left_semi").select(
-        "user_id", F.col("movie_id").cast("bigint").alias("movie_id"), F.col("prediction").cast("float")
-    )
-    unclear = warm.join(clear_users, "user_id", "left_anti")
-    exact = _score_all(model, unclear, movies)
-    lowest = catalog.orderBy("movie_id").limit(n).select(F.col("movie_id").cast("bigint"))
-    cold_rows = cold.crossJoin(F.broadcast(lowest)).select(
-        "user_id", "movie_id", F.lit(0.0).cast("float").alias("prediction")
+    target = users.select(F.col("user_id").cast("int").alias("id")).where("id is not null").distinct()
+    catalog = movies.select(F.col("movie_id").cast("int").alias("id")).where("id is not null").distinct()
+    top = _top_scored(target.join(model.userFactors, "id", "left"), catalog.join(model.itemFactors, "id", "left"), n)
+    return attach_titles(top, movies).select(
+        "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
     )
-    return _ranked_with_titles(clear.unionByName(exact).unionByName(cold_rows), movies, n)
-
-
-def _dot(u, v):
-    """Dot product of two float arrays as a double, summed in element order."""
-    return F.aggregate(F.zip_with(u, v, lambda a, b: a.cast("double") * b.cast("double")),
-                       F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
 def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
-    """Top ``n`` trained movies for every trained user, ranked by score then movie id.
-
-    ALS's blocked scoring (user blocks times item blocks with a running top-k
-    per block) returns each user's best ``n + 1`` movies without building the
-    full user-by-movie product as rows.  Its top-k breaks equal scores in
-    block order, so a user whose n-th and (n+1)-th scores are equal may have
-    a tie across the cut; only those users are re-ranked exactly, by scoring
-    them against every movie and ordering by score, then movie id.
-    """
-    # The lists (n + 1 entries per user) feed two branches below; checkpointing
-    # them runs the blocked scoring once.
-    checkpoint_dir(model.userFactors.sparkSession)
-    recs = model.recommendForAllUsers(n + 1).select(
-        "user_id", F.col("recommendations").alias("r")
-    ).checkpoint(eager=True)
-    tie = (F.size("r") > n) & (F.col("r")[n - 1]["rating"] == F.col("r")[n]["rating"])
-    flagged = recs.withColumn("_tie", tie)
-    clear = (
-        flagged.where(~F.col("_tie"))
-        .select("user_id", F.explode(F.slice("r", 1, n)).alias("e"))
-        .select("user_id", F.col("e.movie_id").alias("movie_id"), F.col("e.rating").alias("prediction"))
-    )
-    tied = flagged.where(F.col("_tie")).select(F.col("user_id").alias("id"))
-    users = model.userFactors.join(tied, "id").select(
-        F.col("id").alias("user_id"), F.col("features").alias("uf")
-    )
-    items = model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").alias("vf"))
-    if row_count_at_most(users, MAX_BROADCAST_USERS):
-        pairs = items.crossJoin(F.broadcast(users))
-    else:
-        pairs = users.crossJoin(items)
-    exact = pairs.select("user_id", "movie_id", _dot(F.col("uf"), F.col("vf")).cast("float").alias("prediction"))
-    ranked = top_k_per_group(
-        clear.unionByName(exact), ["user_id"], [F.col("prediction").desc(), F.col("movie_id").asc()], n
-    )
-    return ranked.select("user_id", "rank", "movie_id", "prediction")
+    """Top ``n`` trained movies for every trained user, ranked by score then movie id."""
+    return _top_scored(model.userFactors, model.itemFactors, n)
 
 
 # Cross-check SQL (DuckDB).

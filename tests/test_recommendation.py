@@ -186,7 +186,7 @@ def test_top_n_for_all_users_breaks_ties_by_movie_id(spark):
         assert not tied_out or min(tied_out) > max(tied_in)
 
 
-def test_recommend_blocked_path_equals_all_pairs(spark, planted):
+def test_recommend_equals_all_pairs_for_any_block_size(spark, planted, monkeypatch):
     model = R.fit_recommender(planted.where("part = 'train'"))
     # Catalog: trained ids 0..24 only (25..29 trained but not listed), plus untrained ids 40..44.
     movies = spark.createDataFrame(
@@ -194,11 +194,16 @@ def test_recommend_blocked_path_equals_all_pairs(spark, planted):
         "movie_id bigint, title string, genres string",
     )
     users = spark.createDataFrame([(u,) for u in range(0, 40, 3)] + [(500,), (501,)], "user_id int")
-    a = R.recommend(model, users, movies, n=8)
-    b = R.recommend(model, users, movies, n=8, max_pair_users=0)
-    rows_a = sorted((r.user_id, r["rank"], r.movie_id) for r in a.collect())
-    rows_b = sorted((r.user_id, r["rank"], r.movie_id) for r in b.collect())
-    assert rows_a == rows_b
+    pairs = R.predict(model, R.candidate_pairs(users, movies)).collect()
+    by_user = {}
+    for r in sorted(pairs, key=lambda r: (-r.prediction, r.movie_id)):
+        by_user.setdefault(r.user_id, []).append((r.movie_id, r.prediction))
+    for rows in (R.BLOCK_ROWS, 7):
+        monkeypatch.setattr(R, "BLOCK_ROWS", rows)
+        got = sorted((r.user_id, r["rank"], r.movie_id, r.prediction) for r in R.recommend(model, users, movies, n=8).collect())
+        assert [g[:3] for g in got] == [(u, i + 1, m) for u in sorted(by_user) for i, (m, _) in enumerate(by_user[u][:8])]
+        assert np.allclose([g[3] for g in got], [p for u in sorted(by_user) for _, p in by_user[u][:8]], atol=1e-5)
+    rows_b = [g[:3] for g in got]
     assert [m for u, _, m in rows_b if u == 500] == [0, 1, 2, 3, 4, 5, 6, 7]
 
 
