@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.operators.relational import broadcast_if_small, global_rank
+from sheaf.operators.relational import global_rank
 from sheaf.session import checkpoint_dir
 
 # The thresholds the basket job runs with: itemsets in at least 2% of baskets,
@@ -83,13 +83,19 @@ def mine_itemsets(
 
 
 def association_rules(patterns: Patterns) -> DataFrame:
+    """``antecedent, consequent, confidence, lift, support`` of the single-consequent rules."""
+    return _counted_rules(patterns).drop("lift_order")
+
+
+def _counted_rules(patterns: Patterns) -> DataFrame:
     """Single-consequent rules from the frequent itemsets.
 
     For every frequent set S with two or more items and each item c in S:
     antecedent S - {c}, consequent [c], confidence freq(S)/freq(S - {c}),
     lift confidence / (freq(c)/N) and support freq(S)/N.  Rules below the
     minimum confidence are dropped.  Every subset of a frequent set is
-    frequent, so both lookups always find their row.
+    frequent, so both lookups always find their row.  ``lift_order`` orders as the
+    lift does, but comes from one division of whole numbers, so equal lifts tie.
     """
     sets = patterns.itemsets
     n = float(patterns.n_baskets)
@@ -115,10 +121,25 @@ def association_rules(patterns: Patterns) -> DataFrame:
             confidence.alias("confidence"),
             (confidence / (F.col("freq_item") / F.lit(n))).alias("lift"),
             (F.col("freq_union") / F.lit(n)).alias("support"),
+            (F.col("freq_union") / (F.col("freq_ante") * F.col("freq_item"))).alias("lift_order"),
         ).where(F.col("confidence") >= patterns.min_confidence)
     )
 
 
+def _held_antecedents(baskets: DataFrame, rules: DataFrame, basket: str, items: str) -> DataFrame:
+    """Every pair of a basket and a rule antecedent that it holds in full."""
+    ante = rules.select("antecedent").distinct()
+    ante_items = ante.select("antecedent", F.size("antecedent").alias("ante_size"), F.explode("antecedent").alias("item"))
+    return (
+        baskets.select(basket, F.explode(items).alias("item"))
+        .join(ante_items, "item")
+        .groupBy(basket, "antecedent", "ante_size")
+        .agg(F.count(F.lit(1)).alias("hits"))
+        .where(F.col("hits") == F.col("ante_size"))
+        .select(basket, "antecedent")
+    )
+
+
 def complete_baskets(
     baskets: DataFrame, rules: DataFrame, basket: str = "invoice_no", items: str = "items"
 ) -> DataFrame:
@@ -130,23 +151,12 @@ def complete_baskets(
     basket items with exploded antecedent items and a count per pair, so the
     rule set is never collected to the driver.
     """
-    ante = rules.select("antecedent").distinct()
-    ante_items = ante.select(
-        "antecedent", F.size("antecedent").alias("ante_size"), F.explode("antecedent").alias("item")
-    )
-    basket_items = baskets.select(basket, F.explode(items).alias("item"))
-    matched = (
-        basket_items.join(broadcast_if_small(ante_items), "item")
-        .groupBy(basket, "antecedent", "ante_size")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") == F.col("ante_size"))
-        .select(basket, "antecedent")
-    )
+    matched = _held_antecedents(baskets, rules, basket, items)
     consequents = rules.groupBy("antecedent").agg(
         F.collect_set(F.col("consequent")[0]).alias("suggested")
     )
     suggested = (
-        matched.join(broadcast_if_small(consequents), "antecedent")
+        matched.join(consequents, "antecedent")
         .select(basket, F.explode("suggested").alias("item"))
         .groupBy(basket)
         .agg(F.collect_set("item").alias("suggested"))
@@ -165,6 +175,33 @@ def complete_baskets(
     )
 
 
+def rules_by_lift(patterns: Patterns) -> DataFrame:
+    """Rules numbered 1..n by descending lift, ties by antecedent then consequent."""
+    order = [F.col("lift_order").desc(), F.col("antecedent").asc(), F.col("consequent").asc()]
+    ranked = global_rank(_counted_rules(patterns), order)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "antecedent", "consequent", "lift", "support", "confidence")
+
+
+def rule_outcomes(rules: DataFrame, baskets: DataFrame, basket: str = "invoice_no", items: str = "items") -> DataFrame:
+    """How well ``rules`` hold on other ``baskets`` than they were mined from.
+
+    Returns ``antecedent, consequent, confidence, n_late, n_hit, late_confidence``:
+    the baskets that hold the antecedent, those that hold the consequent too, and
+    their share, which is NULL where no basket holds the antecedent.
+    """
+    held = _held_antecedents(baskets, rules, basket, items).join(baskets.select(basket, items), basket)
+    n_held = held.groupBy("antecedent").agg(F.count(F.lit(1)).alias("n_late"))
+    hits = held.select("antecedent", F.explode(items).alias("item")).groupBy("antecedent", "item").agg(F.count(F.lit(1)).alias("n_hit"))
+    found = (
+        rules.select("antecedent", "consequent", "confidence", F.col("consequent")[0].alias("item"))
+        .join(n_held, "antecedent", "left")
+        .join(hits, ["antecedent", "item"], "left")
+        .fillna(0, ["n_late", "n_hit"])
+    )
+    share = F.when(F.col("n_late") > 0, F.col("n_hit") / F.col("n_late"))
+    return found.select("antecedent", "consequent", "confidence", "n_late", "n_hit", share.alias("late_confidence"))
+
+
 def rules_by_confidence(rules: DataFrame) -> DataFrame:
     """Rules numbered 1..n by ascending confidence, ties by antecedent then consequent."""
     ranked = global_rank(

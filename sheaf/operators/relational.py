@@ -11,9 +11,6 @@ from pyspark.sql.types import StructType
 from sheaf.functions.keys import keyed_part
 from sheaf.session import checkpoint_dir
 
-# Largest row count of a side that operators broadcast without a shuffle; at a
-# few dozen bytes per row (ids, short item lists) that stays near 10 MB.
-DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -97,17 +94,6 @@ def dense_ids(df: DataFrame, key: str, out: str = "dense_id") -> DataFrame:
     return ids.withColumn(out, F.col(out).cast("int"))
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it small; otherwise leave the
-    join to a shuffle (with AQE's own runtime size checks and skew handling)."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
-
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """Bind columns by name to a record type: reorder, cast and drop extras.
 

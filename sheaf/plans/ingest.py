@@ -3,7 +3,8 @@
 * retail lines: ``;`` CSV with header, every field read as text then typed;
 * measurements: ``,`` CSV with header and inferred types;
 * posts: JSON Lines with the declared nested schema;
-* ratings and catalog: ``::`` text lines.
+* ratings and catalog: ``::`` text lines;
+* till lines: quoted ``;`` CSV, bound by name to a record type with a time pattern.
 
 Each ``run_*`` function reads a path, writes the table (and its quarantine)
 under ``out`` and returns the written table.
@@ -18,11 +19,14 @@ import argparse
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheaf.operators import posts as O
 from sheaf.operators import ratings as RT
+from sheaf.operators.relational import conform
 from sheaf.sources.files import (
     day_first_timestamp,
+    describe_fields,
     infer_csv_schema,
     read_csv_keeping_bad_lines,
     read_inferred_csv,
@@ -31,8 +35,11 @@ from sheaf.sources.files import (
     read_lines,
     read_text_csv,
     type_text_columns,
+    wall_clock,
 )
 
+TILL_RECORD = "receipt_no bigint, sold_at timestamp_ntz, item_code string, item_name string, quantity int"
+TILL_TIME = "MM/dd/yyyy HH:mm"
 RETAIL_TYPES = {"quantity": "int", "unit_price": "double", "customer_id": "bigint"}
 
 
@@ -51,7 +58,7 @@ def read_retail_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     return type_retail_lines(read_text_csv(spark, path, sep=";"))
 
 
-def _write_both(spark: SparkSession, raw: DataFrame, split, out: str, name: str) -> DataFrame:
+def write_both(spark: SparkSession, raw: DataFrame, split, out: str, name: str) -> DataFrame:
     """Write the quarantine and the table from one parse of ``raw``.
 
     The raw rows are persisted (memory, spilling to disk) for the two writes,
@@ -69,7 +76,7 @@ def _write_both(spark: SparkSession, raw: DataFrame, split, out: str, name: str)
 
 def run_retail_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write ``retail_lines`` and ``quarantine`` under ``out`` from one read of the export."""
-    return _write_both(spark, read_text_csv(spark, path, sep=";"), type_retail_lines, out, "retail_lines")
+    return write_both(spark, read_text_csv(spark, path, sep=";"), type_retail_lines, out, "retail_lines")
 
 
 def read_measurements(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +93,7 @@ def _split_measurements(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_measurements_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write ``measurements`` (inferred types) and ``quarantine`` (wrong field counts) under ``out``."""
     raw = read_csv_keeping_bad_lines(spark, path, infer_csv_schema(spark, path, ","), ",")
-    return _write_both(spark, raw, _split_measurements, out, "measurements")
+    return write_both(spark, raw, _split_measurements, out, "measurements")
 
 
 def run_posts_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -96,15 +103,41 @@ def run_posts_ingest(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 def run_rating_lines_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write typed ``ratings`` and malformed lines (``quarantine``) from '::' text lines."""
-    return _write_both(spark, read_lines(spark, path), RT.split_rating_lines, out, "ratings")
+    return write_both(spark, read_lines(spark, path), RT.split_rating_lines, out, "ratings")
 
 
 def run_catalog_parse(spark: SparkSession, path: str, out: str) -> DataFrame:
     """Write ``movies`` (id, title) and lines without a valid id (``quarantine``) from '::' text."""
-    return _write_both(spark, read_lines(spark, path), RT.split_catalog_lines, out, "movies")
+    return write_both(spark, read_lines(spark, path), RT.split_catalog_lines, out, "movies")
+
+
+def bind_record(raw: DataFrame, record: str, time_pattern: str) -> tuple[DataFrame, DataFrame]:
+    """Text columns of ``raw`` as the ``record`` type (DDL), and the rows that do not fit it.
+
+    Columns are matched by name: others are left out, and a missing one is an error.
+    Empty text is NULL; times must be written in ``time_pattern``.
+    """
+    schema = StructType.fromDDL(record)
+    named = raw.select([F.nullif(F.col(name), F.lit("")).alias(name) for name in schema.names])
+    kinds = {field.name: field.dataType.simpleString() for field in schema}
+    times = {name: wall_clock(time_pattern) for name, kind in kinds.items() if kind == "timestamp_ntz"}
+    typed, bad = type_text_columns(named, {n: k for n, k in kinds.items() if n not in times and k != "string"}, times)
+    return conform(typed, schema), bad
+
+
+def run_till_ingest(spark: SparkSession, path: str, out: str, record: str = TILL_RECORD, time_pattern: str = TILL_TIME) -> DataFrame:
+    """Write ``till_lines`` of the ``record`` type and ``quarantine`` under ``out`` from a quoted ';' CSV export."""
+    raw = read_text_csv(spark, path, sep=";", quoted=True)
+    return write_both(spark, raw, lambda rows: bind_record(rows, record, time_pattern), out, "till_lines")
+
+
+def discover_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The fields of a JSON Lines file without a known schema, with type and number of records that hold each."""
+    return describe_fields(read_json_lines(spark, path))
 
 
 JOBS = {
+    "till": run_till_ingest,
     "retail": run_retail_ingest,
     "measurements": run_measurements_ingest,
     "posts": run_posts_ingest,

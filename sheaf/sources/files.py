@@ -7,7 +7,8 @@ because the caller asks for it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,24 +23,55 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON Lines with a declared (possibly nested) schema; an absent key is NULL.
 
-    Timestamps are parsed as ISO-8601 text with any fraction and offset.
+    Timestamps are parsed as ISO-8601 text with any fraction and offset.  Without a
+    schema, fields and types come from all records, in one more pass, and text stays text.
     """
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.option("mode", "PERMISSIVE")
+    return (reader.schema(schema) if schema else reader).json(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def describe_fields(df: DataFrame) -> DataFrame:
+    """``path, type, n_present`` of every field of ``df``, those inside objects too.
+
+    ``n_present`` counts the rows in which the field is not NULL.
+    """
+
+    def walk(fields: StructType, above: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
+        for field in fields:
+            nested = isinstance(field.dataType, StructType)
+            yield (*above, field.name), "struct" if nested else field.dataType.simpleString()
+            if nested:
+                yield from walk(field.dataType, (*above, field.name))
+
+    found = list(walk(df.schema))
+    if not found:
+        return df.sparkSession.createDataFrame([], "path string, type string, n_present bigint")
+    quoted = [".".join("`" + name.replace("`", "``") + "`" for name in path) for path, _ in found]
+    counts = df.agg(*[F.count(F.col(q)).alias(f"c{i}") for i, q in enumerate(quoted)])
+    rows = [
+        F.struct(F.lit(".".join(path)).alias("path"), F.lit(kind).alias("type"), F.col(f"c{i}").alias("n_present"))
+        for i, (path, kind) in enumerate(found)
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def read_text_csv(spark: SparkSession, path: str, sep: str = ";", quoted: bool = False) -> DataFrame:
     """Header CSV with every field read as text; an empty field is NULL.
 
-    No quoting or escaping is applied, so text keeps its quotes and spaces.
+    By default no quoting or escaping is applied, so text keeps its quotes and spaces.
+    With ``quoted``, a field in double quotes may hold the separator, line breaks and
+    doubled quotes; each file is then read by one task.
     """
+    mark = '"' if quoted else "\u0000"
     return (
         spark.read.option("header", True)
         .option("sep", sep)
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
+        .option("quote", mark)
+        .option("escape", mark)
+        .option("multiLine", quoted)
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
@@ -50,21 +82,27 @@ def read_text_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     )
 
 
-def day_first_timestamp(c: Column) -> Column:
-    """Parse ``dd.MM.yyyy HH:mm`` text to ``timestamp_ntz``; NULL when malformed or impossible.
+def wall_clock(pattern: str) -> Callable[[Column], Column]:
+    """A parser of text in ``pattern`` to ``timestamp_ntz``; NULL when malformed or impossible.
 
-    One pattern check, then the fields are cut at their fixed places and
-    rebuilt as a wall-clock time, so no session time zone is involved.
+    The pattern holds ``yyyy``, ``MM``, ``dd``, ``HH`` and ``mm``, each once, with
+    other characters between them, such as ``MM/dd/yyyy HH:mm``.  One pattern check,
+    then the fields are cut at their fixed places and rebuilt as a wall-clock time,
+    so no session time zone is involved.
     """
-    pattern = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}\z"
+    parts = ("yyyy", "MM", "dd", "HH", "mm")
+    if any(pattern.count(part) != 1 for part in parts):
+        raise ValueError(f"a time pattern needs each of {', '.join(parts)} once: {pattern!r}")
+    digits = re.sub("yyyy|MM|dd|HH|mm", lambda m: f"[0-9]{{{len(m[0])}}}", re.escape(pattern))
 
-    def part(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).try_cast("int")
+    def parse(c: Column) -> Column:
+        fields = [F.substring(c, pattern.index(part) + 1, len(part)).try_cast("int") for part in parts]
+        return F.when(c.rlike(rf"^{digits}\z"), F.try_make_timestamp_ntz(*fields, F.lit(0)))
 
-    return F.when(
-        c.rlike(pattern),
-        F.try_make_timestamp_ntz(part(7, 4), part(4, 2), part(1, 2), part(12, 2), part(15, 2), F.lit(0)),
-    )
+    return parse
+
+
+day_first_timestamp = wall_clock("dd.MM.yyyy HH:mm")
 
 
 def type_text_columns(
