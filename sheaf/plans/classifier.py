@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.operators import classification as C
+from sheaf.plans.ingest import write_both
 from sheaf.session import load_table, scratch_path
 
 
@@ -32,9 +33,18 @@ def _prepared(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return data.where(F.col("part") == "train"), data.where(F.col("part") == "test")
 
 
-def measurement_features(spark: SparkSession, root: str) -> DataFrame:
-    """Record id and the eight measurements as an ordered feature array, for rows with no NULL feature."""
-    return C.feature_arrays(C.split_valid(_measurements(spark, root))[0])
+def measurement_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Record id and the eight measurements as an ordered feature array, for rows with no NULL feature.
+
+    Writes them, and the ids of the other rows as ``quarantine``, under ``out``,
+    a scratch folder by default.
+    """
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        valid, bad = C.split_valid(rows)
+        return C.feature_arrays(valid), bad
+
+    return write_both(spark, _measurements(spark, root), split, out or scratch_path(spark, "features"), "features")
 
 
 def measurement_quarantine(spark: SparkSession, root: str) -> DataFrame:

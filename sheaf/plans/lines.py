@@ -14,16 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheaf.operators import integers as I
 from sheaf.operators import records as R
-from sheaf.session import load_table
+from sheaf.plans.ingest import write_both
+from sheaf.session import load_table, scratch_path
 
 
 def _int_lines(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return I.split_int_lines(load_table(spark, root, "int_lines"))
 
 
-def int_lines_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Valid integer lines as ``(line_id, values array<int>)``."""
-    return _int_lines(spark, root)[0]
+def int_lines_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid integer lines as ``(line_id, values array<int>)``.
+
+    Writes them and the ``quarantine`` under ``out``, a scratch folder by default.
+    """
+    lines = load_table(spark, root, "int_lines")
+    return write_both(spark, lines, I.split_int_lines, out or scratch_path(spark, "int-lines"), "int_lines")
 
 
 def int_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -31,9 +36,12 @@ def int_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _int_lines(spark, root)[1]
 
 
-def int_row_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per valid line: the values joined again, sum, sum of multiples of 5, max, min and first-seen distinct values."""
-    return I.row_stats(_int_lines(spark, root)[0])
+def int_row_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Per valid line: the values joined again, sum, sum of multiples of 5, max, min and first-seen distinct values.
+
+    Writes the parsed lines and the ``quarantine`` as ``int_lines_parse`` does.
+    """
+    return I.row_stats(int_lines_parse(spark, root, out))
 
 
 def int_global_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -56,9 +64,14 @@ def int_flatten(spark: SparkSession, root: str) -> DataFrame:
     return I.flatten(_int_lines(spark, root)[0])
 
 
-def tally_lines_parse(spark: SparkSession, root: str) -> DataFrame:
-    """code;name;count records typed by position; lines with a bad count are left out."""
-    return R.split_tally_lines(load_table(spark, root, "tally_lines"))[0]
+def tally_lines_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """code;name;count records typed by position.
+
+    Writes them, and the lines with a bad count as ``quarantine``, under ``out``,
+    a scratch folder by default.
+    """
+    lines = load_table(spark, root, "tally_lines")
+    return write_both(spark, lines, R.split_tally_lines, out or scratch_path(spark, "tally-lines"), "tally_lines")
 
 
 def tally_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +81,7 @@ def tally_lines_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def tally_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Records and total count per exact name."""
-    return R.tally_by_name(tally_lines_parse(spark, root))
+    return R.tally_by_name(R.split_tally_lines(load_table(spark, root, "tally_lines"))[0])
 
 
 def product_word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ summary row.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from sheaf.operators import ratings as RT
 from sheaf.operators import recommendation as R
 from sheaf.operators.relational import side_by_side
+from sheaf.plans.ingest import write_both
 from sheaf.session import load_table, scratch_path
 
 
@@ -35,9 +37,15 @@ def _model(split: DataFrame):
     return R.fit_recommender(split.where(F.col("part") == "train"))
 
 
-def own_ratings_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Valid personal rating lines: line_no, user_id, movie_id, rating, ts."""
-    return _own(spark, root)[0]
+def own_ratings_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Valid personal rating lines: line_no, user_id, movie_id, rating, ts.
+
+    Writes them, and the malformed lines as ``quarantine``, under ``out``, a
+    scratch folder by default.
+    """
+    lines = load_table(spark, root, "own_rating_lines")
+    split = partial(RT.split_rating_lines, keep=["line_no"])
+    return write_both(spark, lines, split, out or scratch_path(spark, "own-ratings"), "own_ratings")
 
 
 def own_ratings_quarantine(spark: SparkSession, root: str) -> DataFrame:
