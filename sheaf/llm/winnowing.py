@@ -1,10 +1,11 @@
 """Document fingerprints by winnowing, in DataFrame operations only.
 
-A text is cut at white space.  Every run of ``gram`` words gets a polynomial hash,
+White space does not count.  Every run of ``gram`` other characters gets a hash,
 and of every ``window`` consecutive runs the least hash is chosen, the rightmost if
-several are equal.  So two texts that share ``gram + window - 1`` words in a row
-share a fingerprint, and texts without ``gram`` words in common share none, save
+several are equal.  So two texts that share ``gram + window - 1`` characters in a row
+share a fingerprint, and texts without ``gram`` characters in common share none, save
 for hashes that collide.  The position of each chosen run is kept, to find the match.
+Runs are short, so that texts of a few words have several hashes too.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM, WINDOW = 4, 8
+GRAM, WINDOW = 5, 4
 _PRIME = (1 << 31) - 1
-_BASE = 1_000_003
-_PLACES = 1 << 30  # no string holds more words than fit in these 30 bits
+_PLACES = 1 << 30  # no array holds more runs than fit in these 30 bits
 
 
 def _ahead(values: str, n: int) -> Column:
@@ -26,36 +26,23 @@ def _ahead(values: str, n: int) -> Column:
 def fingerprint(df: DataFrame, text: str, out: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """Add ``out``, an array of ``hash bigint, position int`` in text order, for the column ``text``.
 
-    ``position`` is the index of the first word of the chosen run.  A text of
-    fewer than ``gram`` words is one run; a null, empty or blank text has an empty
-    fingerprint.  Equal texts have equal fingerprints.  Columns named ``__w``,
-    ``__g`` and ``__m`` are used on the way.
+    ``position`` is the number of characters before the chosen run, without white
+    space.  A text of fewer than ``gram`` characters is one run; a null, empty or
+    blank text has an empty fingerprint.  Equal texts have equal fingerprints.
+    Columns named ``__t`` and ``__m`` are used on the way.
     """
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    df = df.withColumn("__w", F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(_PRIME))))
-
-    def joined(length: int) -> Column:
-        """Hashes of runs that continue by ``length`` words; null where the text ends too soon."""
-        factor = F.lit(pow(_BASE, length, _PRIME))
-        after = "__g" if length > 1 else "__w"
-        return F.zip_with("__g", _ahead(after, reach), lambda a, b: (a * factor + b) % F.lit(_PRIME))
-
-    df, reach = df.withColumn("__g", F.col("__w")), 1
-    for bit in bin(gram)[3:]:
-        df, reach = df.withColumn("__g", joined(reach)), 2 * reach
-        if bit == "1":
-            df, reach = df.withColumn("__g", joined(1)), reach + 1
+    df = df.withColumn("__t", F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", ""))
+    runs = F.regexp_extract_all("__t", F.lit(f"(?s)(?=(.{{{gram}}}))."), F.lit(1))
+    runs = F.when(F.char_length("__t") >= gram, runs).when(F.col("__t") != "", F.array("__t")).otherwise(F.array().cast("array<string>"))
 
     # Hash first, then the place counted from the end, so that the least value is the rightmost of equal hashes.
-    packed = F.transform("__g", lambda g, i: g * F.lit(_PLACES) + (F.lit(_PLACES - 1) - i))
+    packed = F.transform(runs, lambda run, i: F.pmod(F.xxhash64(run), F.lit(_PRIME)) * F.lit(_PLACES) + (F.lit(_PLACES - 1) - i))
     df, reach = df.withColumn("__m", packed), 1
     while reach < window:
         step = min(reach, window - reach)
         df, reach = df.withColumn("__m", F.zip_with("__m", _ahead("__m", step), lambda a, b: F.least(a, b))), reach + step
 
-    n = F.size("__w")
-    whole = F.aggregate("__w", F.lit(0).cast("bigint"), lambda h, w: (h * F.lit(_BASE) + w) % F.lit(_PRIME))
-    chosen = F.array_distinct(F.slice("__m", 1, F.greatest(n - (gram + window - 2), F.lit(1))))
+    chosen = F.array_distinct(F.slice("__m", 1, F.greatest(F.size("__m") - (window - 1), F.lit(1))))
     unpacked = F.transform(
         chosen,
         lambda m: F.struct(
@@ -63,9 +50,7 @@ def fingerprint(df: DataFrame, text: str, out: str, gram: int = GRAM, window: in
             (F.lit(_PLACES - 1) - m % F.lit(_PLACES)).cast("int").alias("position"),
         ),
     )
-    single = F.array(F.struct(whole.alias("hash"), F.lit(0).alias("position")))
-    result = F.when(n >= gram, unpacked).when(n > 0, single).otherwise(F.slice(single, 1, 0))
-    return df.withColumn(out, result).drop("__w", "__g", "__m")
+    return df.withColumn(out, unpacked).drop("__t", "__m")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -112,6 +112,19 @@ def test_winnowing_keeps_positions_and_the_match_guarantee(spark, docs):
     assert same.select(winnowing.likeness(F.col("a"), F.col("b")), winnowing.likeness(F.col("c"), F.col("c"))).first()[:] == (0.5, 1.0)
 
 
+def test_short_texts_share_fingerprints_with_their_edited_copies(spark):
+    pairs = [
+        ("a short note on tea", "a short note by Ann"),
+        ("see you  at\nnoon", "see you at six"),
+        ("你好世界你好朋友们 早", "你好世界你好朋友们 晚"),
+        ("🙂🙃" * 5, "🙂🙃" * 4),
+    ]
+    frame = spark.createDataFrame(pairs, "text string, edited string")
+    both = winnowing.fingerprint(winnowing.fingerprint(frame, "text", "a"), "edited", "b")
+    for r in both.collect():
+        assert {h.hash for h in r.a} & {h.hash for h in r.b}, r.text
+
+
 def test_near_duplicates_equal_brute_force(docs, empty):
     sets = {}
     for i, text in _texts().items():
