@@ -29,8 +29,16 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group with equal texts."""
-    return _without_dropped(docs, exact_dedup.deduplicate(docs))
+    """Keep one document of each group with equal texts, and one row of it if its row is repeated."""
+    decided = stored(exact_dedup.deduplicate(docs).select("doc_id", "kept"), "decided")
+    left = _without_dropped(docs, decided)
+    repeated = stored(decided.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    text = exact_dedup.ascii_lower(F.coalesce("text", F.lit("")))
+    again = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id", exact_dedup.sha256(text).alias("__digest"))
+    one = again.agg(F.max(F.struct(*docs.columns)).alias("__row")).select("__row.*")
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,7 +50,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) ->
     """Cut passages of 35 words or more that occur more than once; other documents stay as they are."""
     cut = window_dedup.remove_repeated_windows(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("__kept"))
     text = F.coalesce("__kept", "text")
-    changed = docs.join(stored(cut, "cut"), "doc_id", "left")
+    # Rows that repeat an id hold equal texts, so one cut text serves them all.
+    changed = docs.join(stored(cut, "cut").dropDuplicates(["doc_id"]), "doc_id", "left")
     n_chars = F.when(F.col("__kept").isNull(), F.col("n_chars")).otherwise(F.char_length("__kept")).cast(docs.schema["n_chars"].dataType)
     return changed.withColumns({"text": text, "n_chars": n_chars}).select(docs.columns)
 
