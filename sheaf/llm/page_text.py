@@ -1,7 +1,7 @@
 """Main text of web pages by differencing each page with its nearest neighbour.
 
 Pages of a host share a template.  Each page is paired with the page of the same
-host whose URL path is nearest, their text lines are aligned by longest common
+host with other lines whose URL path is nearest, their text lines are aligned by longest common
 subsequence, and shared lines go.  Markup overrules the comparison where it is
 explicit: lines of an ``article`` or ``main`` element stay even if a neighbour
 repeats them, and menus, adverts, forms, comments and the like go even if no
@@ -137,17 +137,24 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _neighbours(parsed: DataFrame) -> DataFrame:
-    """``row, partner``: the page before or after in path order on the same host, whichever path is nearer."""
+    """``row, partner``: a page of the same host with other lines, before or after in path order, whichever path is nearer.
+
+    Pages of a host with equal lines count as one, at the first of their paths: a copy cannot tell template from text.
+    """
     url = F.coalesce("url", F.lit(""))
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z]+://([^/?#]*)", 1))
     path = F.regexp_extract(url, r"^(?:[a-zA-Z]+://[^/?#]*)?([^?#]*)", 1)
-    ranked = stored(global_rank(parsed.select("row", host.alias("host"), path.alias("path")), [F.asc("host"), F.asc("path"), F.asc("row")]), "pages")
+    digest = F.sha2(F.array_join("lines", "\n"), 256)
+    keyed = stored(parsed.select("row", host.alias("host"), path.alias("path"), digest.alias("digest")), "page-keys")
+    first = keyed.groupBy("host", "digest").agg(F.min(F.struct("path", "row")).alias("first")).select("host", "digest", "first.*")
+    ranked = stored(global_rank(first, [F.asc("host"), F.asc("path"), F.asc("row")]), "pages")
     sides = []
     for step in (-1, 1):
         other = ranked.select((F.col("rank") - step).alias("rank"), F.col("host").alias("h"), F.col("path").alias("p"), F.col("row").alias("partner"))
         near = ranked.join(other, "rank").where("host = h")
-        sides.append(near.select("row", F.struct(F.levenshtein("path", "p").alias("distance"), "partner").alias("side")))
-    return sides[0].unionByName(sides[1]).groupBy("row").agg(F.min("side")["partner"].alias("partner"))
+        sides.append(near.select("host", "digest", F.struct(F.levenshtein("path", "p").alias("distance"), "partner").alias("side")))
+    nearest = sides[0].unionByName(sides[1]).groupBy("host", "digest").agg(F.min("side")["partner"].alias("partner"))
+    return keyed.join(nearest, ["host", "digest"]).select("row", "partner")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -244,6 +244,15 @@ def test_page_differencing_and_markup(spark):
     assert page_text.shared_lines(list("abcde"), list("xacbe")) in ({0, 1, 4}, {0, 2, 4})
 
 
+def test_equal_pages_keep_their_text(spark):
+    # Pages made up for this test.
+    page, other = "<div>Top</div><p>One text</p><div>End</div>", "<div>Top</div><p>Another</p><div>End</div>"
+    urls = ["http://a/x", "http://a/x", "http://a/x?from=feed", "http://a/y", "http://b/", "http://b/"]
+    pages = [(i, url, other if i == 4 else page) for i, url in enumerate(urls, 1)]
+    got = _rows(page_text.extract_text(spark.createDataFrame(pages, "page_id int, url string, html string")), "page_id")
+    assert [got[i].text for i in range(1, 7)] == ["One text"] * 3 + ["Another"] + ["Top One text End"] * 2
+
+
 def test_toxicity_holds_on_unseen_forms(spark):
     # Insults and clean prose made up for this test.
     rng = random.Random(5)
