@@ -24,9 +24,9 @@ from sheaf.llm.texts import blocks, stored
 from sheaf.operators.relational import global_rank
 
 # Elements that never hold main text.
-_ASIDE = frozenset("head nav footer aside form dialog menu button select iframe object svg canvas audio video".split())
-# Words in a class, id or role that mark an element as something other than main text.
-_ASIDE_WORDS = frozenset(
+_ASIDE = frozenset("nav footer aside form dialog menu button select iframe object svg canvas audio video".split())
+# Class names and roles that mark an element as something other than main text.
+_ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner sponsored promo nav navigation navbar menu breadcrumb breadcrumbs sidebar footer "
     "masthead cookie cookies consent notice popup modal newsletter subscribe login search share social related comment comments "
     "contentinfo complementary".split()
@@ -42,8 +42,25 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.DOTALL | re.IGNORECASE,
 )
-_LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+
+# Elements that an end tag or an implied end does not reach across.
+_SCOPE = frozenset("table td th caption object button".split())
+_TABLE = frozenset(("table",))
+_BLOCKS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
+)
+_LISTED = (_BLOCKS | _SCOPE) - {"address", "div", "p"}
+# By start tag: the open elements that it ends although their end tag is left out, and where the search for them stops.
+_IMPLIED = {name: [(frozenset("p"), _SCOPE)] for name in _BLOCKS} | {
+    "li": [(frozenset(("li",)), _LISTED), (frozenset("p"), _SCOPE)],
+    **dict.fromkeys(("dt", "dd"), [(frozenset(("dt", "dd")), _LISTED), (frozenset("p"), _SCOPE)]),
+    **dict.fromkeys(("td", "th"), [(frozenset(("td", "th")), _TABLE)]),
+    "tr": [(frozenset(("tr", "caption")), _TABLE)],
+    **dict.fromkeys(("thead", "tbody", "tfoot"), [(frozenset(("thead", "tbody", "tfoot", "caption")), _TABLE)]),
+}
+_TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 
 _LINES = "row bigint, page_id bigint, url string, marked boolean, main string, lines array<string>"
 
@@ -53,8 +70,27 @@ def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
         return True
     if name in _MAIN and not inside_main or name in ("html", "body") or "=" not in attributes:
         return False
-    labels = " ".join("".join(m) for m in _LABEL.findall(attributes)).lower()
-    return not _ASIDE_WORDS.isdisjoint(_WORD.findall(labels))
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+    return not _ASIDE_NAMES.isdisjoint(f"{values.get('class', '')} {values.get('role', '')}".lower().split())
+
+
+def _ended(elements: list[str], name: str, ends: bool) -> int:
+    """How many of the open ``elements`` stay open at a start or end tag ``name``."""
+    if not ends:
+        rules = _IMPLIED.get(name, ())
+    elif name in _INLINE:
+        rules = [((name,), _BLOCKS | _SCOPE)]
+    else:
+        rules = [((name,), _TABLE if name in _TABLE_PARTS else _SCOPE | {"ul", "ol"} if name == "li" else _SCOPE)]
+    left = len(elements)
+    for names, bounds in rules:
+        for i in range(left - 1, -1, -1):
+            if elements[i] in names:
+                left = i
+                break
+            if elements[i] in bounds:
+                break
+    return left
 
 
 def page_lines(html: str) -> tuple[list[str], list[str]]:
@@ -62,7 +98,8 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
     main: list[str] = []
     other: list[str] = []
     held: list[str] = []
-    skipped, depth, mains, at = "", 0, 0, 0
+    elements: list[str] = []
+    skipped, mains, at = 0, 0, 0  # skipped: the depth of the element that is left out, if any
 
     def close() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -77,18 +114,20 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
         name = (token[3] or "").lower()
         if not name:
             continue
-        ends, opens = bool(token[2]), not token[2] and name not in _VOID and not token[4].endswith("/")
-        if skipped:
-            depth += (opens - ends) if name == skipped else 0
-            skipped = skipped if depth else ""
-            continue
-        if name not in _INLINE:
+        if not skipped and name not in _INLINE:
             close()
-        if opens and _is_aside(name, token[4], mains > 0):
+        left = _ended(elements, name, bool(token[2]))
+        mains -= sum(e in _MAIN for e in elements[left:])
+        del elements[left:]
+        if left < skipped:
+            skipped = 0
+        if token[2] or name in _VOID or token[4].endswith("/"):
+            continue
+        elements.append(name)
+        if not skipped and _is_aside(name, token[4], mains > 0):
             close()
-            skipped, depth = name, 1
-        elif name in _MAIN:
-            mains = max(0, mains + opens - ends)
+            skipped = len(elements)
+        mains += name in _MAIN
     if not skipped:
         held.append(html[at:])
     close()

@@ -244,6 +244,24 @@ def test_page_differencing_and_markup(spark):
     assert page_text.shared_lines(list("abcde"), list("xacbe")) in ({0, 1, 4}, {0, 2, 4})
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<article><h2 id="search-results">Found</h2><section id="related-work">Work</section></article>', "Found Work"),
+        ('<p class="notice">Note<p>Text</p><div>More</div>', "Text More"),
+        ('<ul><li class="ad">Buy<ul><li>now</ul><li>Text</ul>More', "Text More"),
+        ('<div><p class="notice">Note</div>Text', "Text"),
+        ('<div><nav>Menu<div>Item</div></nav>Text</div>', "Text"),
+        ('<table><tr><td class="ad">Buy<td>Text<tr><td>More</table>', "Text More"),
+        ("<html><head><title>T</title><body>Text", "Text"),
+        ('<p title="class=ad">Text <span class="big AD">Buy</span>more', "Text more"),
+    ],
+)
+def test_markup_leaves_out_only_what_it_names(html, text):
+    main, other = page_text.page_lines(html)
+    assert " ".join(main + other) == text
+
+
 def test_equal_pages_keep_their_text(spark):
     # Pages made up for this test.
     page, other = "<div>Top</div><p>One text</p><div>End</div>", "<div>Top</div><p>Another</p><div>End</div>"
