@@ -7,8 +7,8 @@ ending, with inserted characters or with letters left out.
 
 Landmarks, the words that tell labelled toxic texts from clean ones, span the
 feature space (Nyström).  A linear support vector machine in that space learns
-from labelled sentences.  A text is as toxic as its worst sentence, and a sentence
-as its worst word.
+from labelled texts.  A text is as toxic as its worst word, so an insult made of
+several harmless words, or spelt with spaces between its letters, is not recognised.
 The kernel is linear in the subsequences, so the fitted machine becomes one weight
 per subsequence, and a text is scored without comparing it with any landmark.
 """
@@ -107,8 +107,7 @@ def _svm(x: np.ndarray, y: np.ndarray, steps: int = 30) -> np.ndarray:
 def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS, rounds: int = 8) -> Machine:
     """Fit a machine on labelled texts, of which some are toxic and some clean.
 
-    Each text is an example by its worst sentence, and a sentence by its worst
-    word.  Which one that is follows from the machine of the round before, at
+    Each text is an example by its worst word.  Which one that is follows from the machine of the round before, at
     first from the landmarks alone.  Clean words that come out worst stay among
     the examples, and the worst of them join the landmarks.
     """
