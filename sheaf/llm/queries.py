@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import exact_dedup, minhash_dedup, packing, page_text, piece_codec, suffix_dedup, token_counts, toxicity, window_dedup
+from sheaf.llm import (
+    exact_dedup,
+    minhash_dedup,
+    packing,
+    page_text,
+    phrases,
+    piece_codec,
+    sanitising,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    whitening,
+    window_dedup,
+)
 from sheaf.llm.texts import load_documents
 from sheaf.session import load_table
 
@@ -84,3 +97,30 @@ def later_copies_removed(spark: SparkSession, root: str) -> DataFrame:
     """Every document after removal of the 100-byte strings that also begin earlier in the corpus."""
     cut = suffix_dedup.remove_later_copies(load_documents(spark, root), 100)
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight strongest components of every embedding, whitened, with how well that worked.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = load_table(spark, root, "embeddings")
+    fitted = whitening.fit(vectors, 8)
+    if fitted is None:
+        return spark.createDataFrame([], whitening.WHITENED.replace("decimal(38,0)", "bigint") + ", identity_error double")
+    white = whitening.whiten(vectors, fitted).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+    return white.withColumn("identity_error", F.lit(whitening.identity_error(vectors, fitted)))
+
+
+def best_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.collocations(load_table(spark, root, "documents"), 2000)
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in every document, counted by kind, and all spans that sanitising replaces."""
+    found = sanitising.find_personal_data(load_table(spark, root, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, i))).cast("bigint").alias(f"n_{kind}") for i, kind in enumerate(sanitising.PATTERNS)]
+    base = F.filter("spans", lambda s: s["reveals"].isNull())
+    return found.select("doc_id", *counts, F.sha2(sanitising.described(base), 256).alias("base_sha256"), sanitising.described(F.col("spans")).alias("spans"))
