@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.texts import stored
+from sheaf.llm.texts import bound, stored
 
 # Possessive, and tried only where a run begins or a match has just ended, so that long runs cost no second look.
 PATTERNS = {
@@ -40,11 +40,6 @@ _CHUNK = 1024  # characters
 _BUCKETS = 1 << 20
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _running(values: Column, joined: Callable[[Column, Column], Column]) -> Column:
     """Running totals (or maxima) of an array of whole numbers that is not empty.
 
@@ -60,7 +55,7 @@ def _running(values: Column, joined: Callable[[Column, Column], Column]) -> Colu
         return F.flatten(F.zip_with(parts, F.slice(before, 1, F.size(parts)), lambda part, b: F.transform(part, lambda v: joined(b, v))))
 
     starts = F.sequence(F.lit(1), F.size(values), F.lit(_PART))
-    return _bound(F.transform(starts, lambda s: F.slice(along(F.slice(values, s, _PART), lambda v: v), 2, _PART)), whole)
+    return bound(F.transform(starts, lambda s: F.slice(along(F.slice(values, s, _PART), lambda v: v), 2, _PART)), whole)
 
 
 def _placed(text: Column, pattern: str, matches: Column) -> Column:
@@ -85,7 +80,7 @@ def _placed(text: Column, pattern: str, matches: Column) -> Column:
 
         return F.transform(ends, span)
 
-    return F.when(F.size(matches) > 0, _bound(F.split(text, pattern, -1), place)).otherwise(F.array().cast(_PLACED))
+    return F.when(F.size(matches) > 0, bound(F.split(text, pattern, -1), place)).otherwise(F.array().cast(_PLACED))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -202,5 +197,5 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
     found = find_personal_data(docs, with_text=True)
     found = found.withColumn("chunks", F.when(F.size("spans") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))))
-    text = F.when(F.size("spans") > 0, _bound(_running(F.col("spans.end"), F.greatest), spliced)).otherwise(F.col("text"))
+    text = F.when(F.size("spans") > 0, bound(_running(F.col("spans.end"), F.greatest), spliced)).otherwise(F.col("text"))
     return found.select("doc_id", text.alias("text"), "spans")

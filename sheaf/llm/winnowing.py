@@ -1,59 +1,86 @@
 """Document fingerprints by winnowing, in DataFrame operations only.
 
-White space does not count.  Every run of ``gram`` other characters gets a hash,
-and of every ``window`` consecutive runs the least hash is chosen, the rightmost if
-several are equal.  So two texts that share ``gram + window - 1`` characters in a row
-share a fingerprint, and texts without ``gram`` characters in common share none, save
-for hashes that collide.  The position of each chosen run is kept, to find the match.
-Runs are short, so that texts of a few words have several hashes too.
+White space does not count.  Every run of ``gram`` other characters gets a hash.  Of
+every ``window`` consecutive runs the least hash is chosen, the rightmost if several are
+equal.  So two texts that share ``gram + window - 1`` characters in a row share a fingerprint, and texts
+without ``gram`` characters in common share none, save for hashes that collide.  The
+position of each chosen run is kept, to find the match.  Runs are short, so that texts of
+a few words have several hashes too.  Long texts are worked on in overlapping stretches,
+so only the chosen hashes of a text are held at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.llm.texts import bound
+
 GRAM, WINDOW = 5, 4
-_PRIME = (1 << 31) - 1
 _PLACES = 1 << 30  # no array holds more runs than fit in these 30 bits
+_HASHES = ((1 << 31) - 1) * _PLACES
+_STRETCH = 1 << 16
+
+
+def _least_of(values: Column, reach: int) -> Column:
+    """The least of every ``reach`` consecutive values, by doubling; the last ``reach - 1`` are not whole."""
+    joined = 1
+    while joined < reach:
+        step = min(joined, reach - joined)
+        values = bound(values, lambda v: F.zip_with(v, F.slice(v, step + 1, F.greatest(F.size(v), F.lit(1))), lambda a, b: F.least(a, b)))
+        joined += step
+    return values
+
+
+def _chosen(text: Column, start: Column, gram: int, window: int) -> Column:
+    """For every window that begins in the stretch ``text``, its least hash together with the place of that run."""
+
+    # Hash first, then the place counted from the end, so that the least value is the rightmost of equal hashes.
+    def packed(run: Column, i: Column) -> Column:
+        return F.xxhash64(run).bitwiseAND(F.lit(_HASHES)).bitwiseOR(F.lit(_PLACES - 1) - start - i)
 
+    def least(runs: Column) -> Column:
+        first = F.slice(_least_of(runs, window), 1, F.greatest(F.size(runs) - (window - 1), F.lit(0)))
+        only = F.when(start == 0, F.array(F.array_min(runs))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(runs) >= window, first).otherwise(only)
 
-def _ahead(values: str, n: int) -> Column:
-    """The array column without its first ``n`` values."""
-    return F.slice(values, n + 1, F.greatest(F.size(values), F.lit(1)))
+    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{gram}}}))."), F.lit(1))
+    return bound(F.transform(F.when(F.char_length(text) >= gram, runs).otherwise(F.array(text)), packed), least)
 
 
 def fingerprint(df: DataFrame, text: str, out: str, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """Add ``out``, an array of ``hash bigint, position int`` in text order, for the column ``text``.
+    """Add the hashes of the column ``text`` in text order as ``out``, and their positions as ``<out>_at``.
 
-    ``position`` is the number of characters before the chosen run, without white
+    A position is the number of characters before the chosen run, without white
     space.  A text of fewer than ``gram`` characters is one run; a null, empty or
     blank text has an empty fingerprint.  Equal texts have equal fingerprints.
-    Columns named ``__t`` and ``__m`` are used on the way.
+    Columns named ``__plain`` and ``__m`` are used on the way.
     """
-    df = df.withColumn("__t", F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", ""))
-    runs = F.regexp_extract_all("__t", F.lit(f"(?s)(?=(.{{{gram}}}))."), F.lit(1))
-    runs = F.when(F.char_length("__t") >= gram, runs).when(F.col("__t") != "", F.array("__t")).otherwise(F.array().cast("array<string>"))
-
-    # Hash first, then the place counted from the end, so that the least value is the rightmost of equal hashes.
-    packed = F.transform(runs, lambda run, i: F.pmod(F.xxhash64(run), F.lit(_PRIME)) * F.lit(_PLACES) + (F.lit(_PLACES - 1) - i))
-    df, reach = df.withColumn("__m", packed), 1
-    while reach < window:
-        step = min(reach, window - reach)
-        df, reach = df.withColumn("__m", F.zip_with("__m", _ahead("__m", step), lambda a, b: F.least(a, b))), reach + step
-
-    chosen = F.array_distinct(F.slice("__m", 1, F.greatest(F.size("__m") - (window - 1), F.lit(1))))
-    unpacked = F.transform(
-        chosen,
-        lambda m: F.struct(
-            F.shiftright(m, 30).alias("hash"),
-            (F.lit(_PLACES - 1) - m % F.lit(_PLACES)).cast("int").alias("position"),
-        ),
-    )
-    return df.withColumn(out, unpacked).drop("__t", "__m")
+    df = df.withColumn("__plain", F.translate(F.coalesce(text, F.lit("")), " \t\n\x0b\f\r", ""))
+    overlapping = rf"(?s)(?=(.{{1,{_STRETCH + gram + window - 2}}})).{{1,{_STRETCH}}}"
+    n = F.char_length("__plain")
+    parts = F.when(n == 0, F.array().cast("array<string>")).when(n <= _STRETCH, F.array("__plain"))
+    parts = parts.otherwise(F.regexp_extract_all("__plain", F.lit(overlapping), F.lit(1)))
+    chosen = F.flatten(F.transform(parts, lambda part, i: _chosen(part, i * _STRETCH, gram, window)))
+    df = df.withColumn("__m", F.array_distinct(chosen))
+    hashes = F.transform("__m", lambda m: F.shiftright(m, 30).cast("int"))
+    positions = F.transform("__m", lambda m: (F.lit(_PLACES - 1) - m % F.lit(_PLACES)).cast("int"))
+    return df.withColumns({out: hashes, f"{out}_at": positions}).drop("__plain", "__m")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of the hashes in two fingerprints that both hold; two empty ones are alike."""
     union = F.size(F.array_union(a, b))
     return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union)
+
+
+def compare(pairs: DataFrame, text: str, others: Sequence[str]) -> DataFrame:
+    """Add the fingerprint of the column ``text`` and of each of ``others`` as ``<name>_print``, and ``near_<name>``.
+
+    ``near_<name>`` is the likeness of that text's fingerprint to the one of ``text``.
+    """
+    for name in (text, *others):
+        pairs = fingerprint(pairs, name, f"{name}_print")
+    return pairs.withColumns({f"near_{name}": likeness(F.col(f"{text}_print"), F.col(f"{name}_print")) for name in others})

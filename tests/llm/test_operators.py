@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from sheaf.llm import (
     exact_dedup,
@@ -102,12 +103,19 @@ def test_exact_groups_and_digest_collisions(docs, empty):
     assert exact_dedup.deduplicate(empty).count() == 0
 
 
-def test_winnowing_keeps_positions_and_the_match_guarantee(spark, docs):
-    got = _rows(winnowing.fingerprint(docs, "text", "fp").select("doc_id", "fp"))
-    assert got[3].fp == got[4].fp == got[5].fp == [] and len(got[6].fp) == 1
-    assert all(a.position < b.position for a, b in zip(got[12].fp, got[12].fp[1:], strict=False))
-    shared = {h.hash for h in got[1].fp} & {h.hash for h in got[9].fp}
-    assert shared, "60 common words must share a fingerprint"
+def test_fingerprints_equal_plain_winnowing(spark, docs, monkeypatch):
+    """The same runs are chosen however long the stretches are in which a text is worked on."""
+    for stretch in (1 << 16, 13):
+        monkeypatch.setattr(winnowing, "_STRETCH", stretch)
+        got = _rows(winnowing.fingerprint(docs, "text", "fp").select("doc_id", "fp", "fp_at"))
+        assert got[3].fp == got[4].fp == got[5].fp == [] and len(got[6].fp) == 1
+        for i, text in _texts().items():
+            plain = re.sub(r"[ \t\n\x0b\f\r]", "", text or "")
+            if len(plain) < 8:
+                continue
+            hashes = [xxh64_intdigest(plain[k : k + 5].encode(), 42) >> 30 & (1 << 31) - 1 for k in range(len(plain) - 4)]
+            chosen = {min((hashes[k], -k) for k in range(w, w + 4)) for w in range(len(hashes) - 3)}
+            assert list(zip(got[i].fp_at, got[i].fp, strict=True)) == sorted((-k, h) for h, k in chosen), i
     same = spark.sql("SELECT array(1L) AS a, array(1L, 2L) AS b, array_remove(array(1L), 1L) AS c")
     assert same.select(winnowing.likeness(F.col("a"), F.col("b")), winnowing.likeness(F.col("c"), F.col("c"))).first()[:] == (0.5, 1.0)
 
@@ -122,7 +130,7 @@ def test_short_texts_share_fingerprints_with_their_edited_copies(spark):
     frame = spark.createDataFrame(pairs, "text string, edited string")
     both = winnowing.fingerprint(winnowing.fingerprint(frame, "text", "a"), "edited", "b")
     for r in both.collect():
-        assert {h.hash for h in r.a} & {h.hash for h in r.b}, r.text
+        assert set(r.a) & set(r.b), r.text
 
 
 def test_near_duplicates_equal_brute_force(docs, empty):
