@@ -1,10 +1,10 @@
 """Phrases whose words occur together more often than apart, by counting in a burst trie.
 
-Each task files phrases in a trie of word numbers: under the first word lies a hash
-container of what follows, and a container that grows too large bursts into one for
-each second word.  When a trie holds too many phrases, its largest subtrees are
-written out as sorted runs.  Runs are then dealt out by ranges of phrases, so that
-each task merges the runs of its own prefixes.
+Each task files phrases in a shallow trie by their first two words.  Its leaves are hash
+containers, and one that grows too large bursts into smaller ones for parts of its
+prefixes.  When a trie holds too many phrases, whole subtrees are written out as
+sorted runs, the largest first.  Spark deals the runs out by prefix, and each task merges
+those of its own.
 
 A phrase is as rare as its rarest part, so pairs are counted only between frequent
 words, and longer phrases only over frequent pairs.  A fixed-size bit table tells
@@ -23,7 +23,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.hashing import mixed
 from sheaf.llm.texts import blocks, stored
 from sheaf.operators.relational import top_k_per_group
 
@@ -32,101 +31,91 @@ LONGEST = 4
 ABSORBED_PERCENT = 80
 SCALE = 2_000_000
 
-RUNS = "lang string, phrase string, code bigint, n bigint"
+RUNS = "lang string, prefix int, phrases string, counts array<int>"
 _TABLE_BITS = 27  # 16 MB, whatever the number of phrases
+_FACTOR = 1_000_003
+_DIGIT_BITS, _DEPTH = 6, 2
 _WORD_BITS = 21
 _WORDS = 1 << _WORD_BITS
-_FEW = np.uint64(_WORDS - 1)
+_TEXT_BYTES = 1 << 20
 
 # Capitals become small, tabs spaces, and marks that end a piece line breaks.
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + b"\n" * 9)
 
 
 class PhraseTrie:
-    """Phrase counts under the number of the first word; the other words are packed into one integer."""
+    """A node of the trie: a hash container of phrases, or one child for each digit of their prefix.
 
-    def __init__(self, limit: int, burst: int):
-        self._root: dict[int, dict] = {}
-        self._sizes: dict[int, int] = {}
-        self._limit, self._burst = limit, burst
+    A phrase is a row ``prefix, head, tail, n``: the number that stands for its first two
+    words, the words themselves as two packed numbers, and its count.
+    """
+
+    def __init__(self, burst: int, depth: int = 0):
+        self._burst, self._depth = burst, depth
+        self._held: list[pa.Table] = []
+        self._children: list[PhraseTrie] | None = None
         self.size = 0
 
-    def add(self, first: np.ndarray, rest: np.ndarray) -> None:
-        """Count the phrases that begin with the words ``first`` and go on with ``rest``."""
-        if not len(first):
+    def _counted(self) -> pa.Table:
+        grouped = pa.concat_tables(self._held).group_by(["prefix", "head", "tail"], use_threads=False).aggregate([("n", "sum")])
+        return grouped.select(["prefix", "head", "tail", "n_sum"]).rename_columns(["prefix", "head", "tail", "n"])
+
+    def add(self, phrases: pa.Table) -> None:
+        if not phrases.num_rows:
             return
-        order = np.lexsort((rest, first))
-        first, rest = first[order], rest[order]
-        new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])]))
-        counts = np.diff(np.append(new, len(first))).tolist()
-        words, tails = first[new].tolist(), rest[new].tolist()
-        for word, tail, n in zip(words, tails, counts, strict=True):
-            node = self._root.get(word)
-            if node is None:
-                node = self._root[word] = {}
-                self._sizes[word] = 0
-            if self._sizes[word] < 0:  # burst: one container for each second word
-                node = node.setdefault(tail & (_WORDS - 1), {})
-            before = node.get(tail)
-            if before is None:
-                node[tail] = n
-                self.size += 1
-                if self._sizes[word] >= 0:
-                    self._sizes[word] += 1
-                    if self._sizes[word] > self._burst:
-                        self._split(word)
-            else:
-                node[tail] = before + n
-
-    def _split(self, word: int) -> None:
-        parts: dict[int, dict[int, int]] = {}
-        for tail, n in self._root[word].items():
-            parts.setdefault(tail & (_WORDS - 1), {})[tail] = n
-        self._root[word], self._sizes[word] = parts, -1
-
-    def spill(self, everything: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        """Take out ``first, rest, counts`` of whole subtrees, largest first, until the trie is half empty."""
-        if not self.size or not everything and self.size <= self._limit:
-            return None
-        subtrees = []
-        for word, node in self._root.items():
-            parts = node.items() if self._sizes[word] < 0 else [(None, node)]
-            subtrees += [(len(part), word, second) for second, part in parts]
-        subtrees.sort(key=lambda s: s[0], reverse=True)
-        firsts, rests, counts = [], [], []
-        for size, word, second in subtrees:
-            if not everything and self.size <= self._limit // 2:
+        if self._children is not None:
+            shift = _DIGIT_BITS * (_DEPTH - 1 - self._depth)
+            digits = (phrases["prefix"].to_numpy() >> shift & (1 << _DIGIT_BITS) - 1).astype(np.uint8)
+            phrases = phrases.take(pa.array(np.argsort(digits, kind="stable")))
+            ends = np.cumsum(np.bincount(digits, minlength=1 << _DIGIT_BITS)).tolist()
+            for child, start, end in zip(self._children, [0, *ends], ends, strict=False):
+                child.add(phrases.slice(start, end - start))
+            self.size = sum(child.size for child in self._children)
+            return
+        self._held.append(phrases)
+        self.size += phrases.num_rows
+        if self.size > self._burst:
+            counted = self._counted()
+            self._held, self.size = [counted], counted.num_rows
+            if self.size > self._burst // 2 and self._depth < _DEPTH:
+                self._held, self._children = [], [PhraseTrie(self._burst, self._depth + 1) for _ in range(1 << _DIGIT_BITS)]
+                self.add(counted)
+
+    def subtrees(self) -> list[PhraseTrie]:
+        """The nodes that hold phrases."""
+        return [self] if self._children is None else [node for child in self._children for node in child.subtrees() if node.size]
+
+    def take(self, left: int) -> pa.Table | None:
+        """Remove whole subtrees, largest first, until at most ``left`` phrases are held; None if there was nothing to remove."""
+        taken = []
+        for node in sorted(self.subtrees(), key=lambda node: node.size, reverse=True):
+            if self.size <= left:
                 break
-            part = self._root.pop(word) if second is None else self._root[word].pop(second)
-            firsts.append(np.full(size, word, np.int64))
-            rests.append(np.fromiter(part.keys(), np.uint64, size))
-            counts.append(np.fromiter(part.values(), np.int64, size))
-            self.size -= size
-        if everything:
-            self._root, self._sizes = {}, {}
-        return np.concatenate(firsts), np.concatenate(rests), np.concatenate(counts)
+            self.size -= node.size if node is not self else 0
+            taken.append(node._counted())
+            node._held, node.size = [], 0
+        return pa.concat_tables(taken) if taken else None
 
 
 class PhraseCounter:
     """Counts the phrases of some lengths in the texts of one task, and hands them out as sorted runs."""
 
-    def __init__(self, lengths: Sequence[int], frequent: np.ndarray | None, limit: int = 1 << 18, burst: int = 1 << 14):
+    def __init__(self, lengths: Sequence[int], frequent: np.ndarray | None, limit: int = 1 << 21, burst: int = 1 << 19):
         self._lengths, self._frequent = lengths, frequent
         # How many words the phrases in the table of frequent ones have.
         self._tabled = 0 if frequent is None else min(lengths) - 1
-        self._trie = PhraseTrie(limit, burst)
-        self._limit = min(limit, _WORDS - 2)
+        self._trie, self._limit = PhraseTrie(burst), limit
         self._forget()
 
     def _forget(self) -> None:
         self._numbers: dict[str, dict[bytes, int]] = {}
         self._seen = 0
         # Number 0 stands for no word.
-        self._words, self._langs, self._codes = [b""], [""], array("Q", [0])
+        self._words, self._langs, self._codes = [b""], [""], array("q", [0])
 
     def _known(self, codes: np.ndarray) -> np.ndarray:
-        at = codes >> np.uint64(64 - _TABLE_BITS)
-        return self._frequent[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0
+        at = codes & (1 << _TABLE_BITS) - 1
+        return self._frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0
 
     def _number(self, lang: str, words: list[bytes]) -> np.ndarray:
         """The number of each word: -2 if it is empty, -1 between pieces, 0 if it is not frequent."""
@@ -134,9 +123,9 @@ class PhraseCounter:
         new = [w for w in words if w not in numbers]
         if new:
             seed = zlib.crc32(lang.encode())
-            codes = mixed(np.array([zlib.crc32(w, seed) << 32 | zlib.crc32(w) for w in new], np.uint64))
-            kept = self._known(codes) if self._tabled == 1 else np.ones(len(new), bool)
-            for word, code, keep in zip(new, codes.tolist(), kept.tolist(), strict=True):
+            codes = [zlib.crc32(w, seed) for w in new]
+            kept = self._known(np.array(codes)).tolist() if self._tabled == 1 else [True] * len(new)
+            for word, code, keep in zip(new, codes, kept, strict=True):
                 numbers[word] = len(self._words) if keep else 0
                 if keep:
                     self._words.append(word)
@@ -149,21 +138,24 @@ class PhraseCounter:
         """Count the phrases of ``texts``; yields the runs that no longer fit."""
         marked = "\n".join(texts).encode().translate(_PLAIN).replace(b"\n", b" \n ")
         found = pc.split_pattern(pa.array([marked], pa.large_binary()), " ").flatten().dictionary_encode()
-        if self._seen + len(found.dictionary) > self._limit:
-            yield from self.runs(everything=True)
+        if self._seen + len(found.dictionary) > _WORDS // 4:
+            yield from self.runs(0)
             self._forget()
+        if len(found.dictionary) > _WORDS - 2:
+            raise ValueError("a text holds more different words than can be numbered")
         words = self._number(lang, found.dictionary.to_pylist())[found.indices.to_numpy()]
         words = words[words != -2]
         for length in self._lengths:
-            self._trie.add(*self._phrases(words, length))
-        yield from self.runs()
+            self._trie.add(self._phrases(words, length))
+        if self._trie.size > self._limit:
+            yield from self.runs(self._limit // 2)
 
     def _pair_codes(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        codes = np.frombuffer(self._codes, np.uint64)
-        return mixed(codes[a] * np.uint64(0x9E3779B97F4A7C15) + codes[b])
+        codes = np.frombuffer(self._codes, np.int64)
+        return codes[a] * _FACTOR + codes[b]
 
-    def _phrases(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """First word and packed rest of every phrase of ``length`` words that may be frequent."""
+    def _phrases(self, words: np.ndarray, length: int) -> pa.Table:
+        """Every phrase of ``length`` words that may be frequent."""
         n = max(len(words) - length + 1, 0)
         good = np.ones(n, bool)
         for i in range(length):
@@ -174,29 +166,45 @@ class PhraseCounter:
             whole[at] = self._known(self._pair_codes(words[at], words[at + 1]))
             for i in range(length - 1):
                 good &= whole[i : i + n]
-        starts = np.flatnonzero(good)
-        rest = np.zeros(len(starts), np.uint64)
-        for i in range(length - 1, 0, -1):
-            rest = rest << np.uint64(_WORD_BITS) | words[starts + i].astype(np.uint64)
-        return words[starts], rest
-
-    def runs(self, everything: bool = False) -> Iterator[pa.RecordBatch]:
-        """The subtrees that the trie gives up, as rows of RUNS sorted by phrase."""
-        taken = self._trie.spill(everything)
+        at = np.flatnonzero(good)
+        first, second, third, fourth = (words[at + i] if i < length else np.zeros(len(at), np.int64) for i in range(LONGEST))
+        prefix = self._pair_codes(first, second) >> _TABLE_BITS & (1 << _DIGIT_BITS * _DEPTH) - 1
+        columns = [prefix.astype(np.int32), first << _WORD_BITS | second, third << _WORD_BITS | fourth, np.ones(len(at), np.int64)]
+        return pa.table(columns, ["prefix", "head", "tail", "n"])
+
+    def runs(self, left: int = 0) -> Iterator[pa.RecordBatch]:
+        """The subtrees that must go until ``left`` phrases are held: a row for each language and prefix, phrases sorted."""
+        taken = self._trie.take(left)
         if taken is None:
             return
-        first, rest, counts = taken
-        parts = [first, *((rest >> np.uint64(_WORD_BITS * i) & _FEW).astype(np.int64) for i in range(LONGEST - 1))]
-        names = pa.array(self._words, pa.binary())
+        packed = [taken["head"].to_numpy(), taken["tail"].to_numpy()]
+        parts = [number for p in packed for number in (p >> _WORD_BITS, p & _WORDS - 1)]
+        names = pa.array(self._words, pa.large_binary())
         filled = [names.take(pa.array(p, mask=p == 0)) for p in parts]
-        phrase = pc.binary_join_element_wise(*filled, pa.scalar(b" ", pa.binary()), null_handling="skip").cast(pa.string())
-        codes = np.where(parts[1] > 0, self._pair_codes(first, parts[1]), np.frombuffer(self._codes, np.uint64)[first])
-        table = pa.table([pa.array(self._langs).take(pa.array(first)), phrase, pa.array(codes.view(np.int64)), pa.array(counts)], ["lang", "phrase", "code", "n"])
-        yield from table.sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches(max_chunksize=1 << 16)
+        phrase = pc.binary_join_element_wise(*filled, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        lang = pa.array(self._langs).dictionary_encode()
+        table = pa.table([lang.indices.take(pa.array(parts[0])), taken["prefix"], phrase, taken["n"]], ["lang", "prefix", "phrase", "n"])
+        table = table.sort_by([("lang", "ascending"), ("prefix", "ascending"), ("phrase", "ascending")]).combine_chunks()
+        key = table["lang"].to_numpy().astype(np.int64) << 32 | table["prefix"].to_numpy()
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        ends = np.append(first, len(key))
+        for start in range(0, len(first), 1024):
+            rows, cuts = first[start : start + 1024], ends[start : start + 1025]
+            part = table.slice(cuts[0], cuts[-1] - cuts[0]).combine_chunks()
+            offsets = pa.array(cuts - cuts[0], pa.int64())
+            lists = pa.LargeListArray.from_arrays(offsets, part["phrase"].chunk(0))
+            counts = pa.ListArray.from_arrays(offsets.cast(pa.int32()), part["n"].chunk(0).cast(pa.int32()))
+            columns = [
+                lang.dictionary.take(table["lang"].chunk(0).take(pa.array(rows))),
+                table["prefix"].chunk(0).take(pa.array(rows)),
+                pc.binary_join(lists, pa.scalar(b"\n", pa.large_binary())).cast(pa.large_string()).cast(pa.string()),
+                counts,
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "prefix", "phrases", "counts"])
 
 
 def count_phrases(docs: DataFrame, lengths: tuple[int, ...], frequent: bytes | None = None) -> DataFrame:
-    """``lang, phrase, code, n`` of every phrase of the given ``lengths`` in ``docs`` (``lang, text``).
+    """``lang, phrase, n`` of every phrase of the given ``lengths`` in ``docs`` (``lang, text``).
 
     With the bit table ``frequent`` of the next shorter phrases, those with a part
     that is not in it are left out.
@@ -204,30 +212,40 @@ def count_phrases(docs: DataFrame, lengths: tuple[int, ...], frequent: bytes | N
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = None if shared.value is None else np.frombuffer(shared.value, np.uint8)
-        counter = PhraseCounter(lengths, table)
+        counter = PhraseCounter(lengths, None if shared.value is None else np.frombuffer(shared.value, np.uint8))
+        waiting: dict[str, list[str]] = {}
+        size = 0
         for batch in batches:
             for part in blocks(batch):
-                by_lang: dict[str, list[str]] = {}
                 for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    by_lang.setdefault(lang, []).append(text)
-                for lang, texts in by_lang.items():
-                    yield from counter.add(lang, texts)
-        yield from counter.runs(everything=True)
+                    waiting.setdefault(lang, []).append(text)
+                size += part.column("text").nbytes
+                if size > _TEXT_BYTES:
+                    for lang in list(waiting):
+                        yield from counter.add(lang, waiting.pop(lang))
+                    size = 0
+        for lang, texts in waiting.items():
+            yield from counter.add(lang, texts)
+        yield from counter.runs()
 
-    runs = stored(docs.mapInArrow(count, RUNS), "phrase-runs")
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase")
-    return merged.agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+    runs = docs.mapInArrow(count, RUNS).repartition("lang", "prefix")
+    each = runs.select("lang", F.inline(F.arrays_zip(F.split("phrases", "\n").alias("phrase"), F.col("counts").alias("n"))))
+    return each.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def bit_table(counts: DataFrame) -> bytes:
-    """A table of 2^27 bits with those set that the codes in ``counts`` stand for."""
-    place = F.shiftrightunsigned("code", 64 - _TABLE_BITS)
-    # Spark numbers buckets from 1 and keeps 32,768 bits in each, so at most 4,096 rows of 4 KB come back.
-    bits = counts.select((F.floor(place / 32768)).alias("bucket"), (place % 32768).alias("bit"))
+    """A table of 2^27 bits with those set that stand for the words or pairs in ``counts``."""
+
+    def code(place: int) -> Column:
+        return F.crc32(F.concat("lang", F.get(F.split("phrase", " "), place)).cast("binary"))
+
+    codes = F.when(F.contains("phrase", F.lit(" ")), code(0) * _FACTOR + code(1)).otherwise(code(0))
+    places = counts.select((codes % (1 << _TABLE_BITS)).alias("place"))
+    # At most 4,096 rows of 4 KB come back.
+    bits = places.groupBy(F.floor(F.col("place") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
     table = np.zeros(1 << (_TABLE_BITS - 3), np.uint8)
-    for row in bits.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
-        table[row["bucket"] * 4096 :][:4096] = np.frombuffer(row["bits"], np.uint8)
+    for row in bits.collect():
+        table[row["part"] * 4096 :][:4096] = np.frombuffer(row["bits"], np.uint8)
     return table.tobytes()
 
 
@@ -248,7 +266,7 @@ def collocations(docs: DataFrame, k: int, min_count: int = MIN_COUNT) -> DataFra
     texts = _texts(docs)
     words = stored(count_phrases(texts, (1,)), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = words.where(F.col("n") >= min_count)
+    frequent = stored(words.where(F.col("n") >= min_count), "frequent-words")
     pairs = stored(count_phrases(texts, (2,), bit_table(frequent)).where(F.col("n") >= min_count), "pairs")
     longer = stored(count_phrases(texts, (3, LONGEST), bit_table(pairs)).where(F.col("n") >= min_count), "longer-phrases")
     phrases = pairs.unionByName(longer).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))

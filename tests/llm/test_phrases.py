@@ -63,18 +63,22 @@ def test_runs_hold_every_phrase(limit, burst):
     rng = random.Random(6)
     texts = [" ".join(rng.choices(["a", "b", "c", "dd", "é", "f"], k=200)) for _ in range(30)]
     counter = phrases.PhraseCounter((2, 3, 4), None, limit, burst)
-    runs = [run for text in texts for run in counter.add("en", [text])] + list(counter.runs(everything=True))
-    total = Counter()
+    runs = [run for text in texts for run in counter.add("en", [text])] + list(counter.runs())
+    total, places = Counter(), {}
     for run in runs:
-        names = [name.encode() for name in run.column("phrase").to_pylist()]
-        assert names == sorted(names)
-        total.update(dict(zip(names, run.column("n").to_pylist(), strict=True)))
+        for row in run.to_pylist():
+            names = [name.encode() for name in row["phrases"].split("\n")]
+            assert names == sorted(names) and row["lang"] == "en"
+            total.update(dict(zip(names, row["counts"], strict=True)))
+            for name in names:
+                assert places.setdefault(b" ".join(name.split()[:2]), row["prefix"]) == row["prefix"]
     split = [text.encode().split() for text in texts]
     assert total == Counter(b" ".join(w[i : i + m]) for w in split for m in (2, 3, 4) for i in range(len(w) - m + 1))
 
 
-def test_bit_table(spark):
-    codes = [-1, 0, 1 << 37, -(1 << 62), 12345 << 37]
-    table = np.frombuffer(phrases.bit_table(spark.createDataFrame([(c,) for c in codes], "code bigint")), np.uint8)
-    expected = {(c % (1 << 64)) >> 37 for c in codes}
-    assert set(np.flatnonzero(np.unpackbits(table, bitorder="little")).tolist()) == expected
+def test_bit_table_knows_frequent_parts(spark):
+    known = spark.createDataFrame([("en", "a b"), ("de", "é 🙂"), ("en", "b c")], "lang string, phrase string")
+    counter = phrases.PhraseCounter((3, 4), np.frombuffer(phrases.bit_table(known), np.uint8))
+    found = {lang: [*counter.add(lang, ["a b c d é 🙂 é 🙂"])] + [*counter.runs()] for lang in ("en", "de")}
+    assert [row["phrases"] for run in found["en"] for row in run.to_pylist()] == ["a b c"]
+    assert not found["de"]
