@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+# Long strings exist that such polynomials confuse whatever the base; words beyond this many bytes get a digest.
+_LONG_WORD = 256
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
@@ -102,4 +105,7 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     after = np.concatenate([inside[1:], [False]]) & ~edge[1:] if len(data) else inside
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     hashes = run_hashes(byte_values(data, lower), starts, ends)
+    for i in np.flatnonzero(ends - starts > _LONG_WORD):
+        word = data[starts[i] : ends[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if lower else word, digest_size=8).digest())
     return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets))

@@ -11,6 +11,7 @@ length to find their places.  Packing is as tight at any size and on any cluster
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from sheaf.llm.texts import id_and_text, read_file, stored, text_blocks, worker_object
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-PLACES = "length bigint, first bigint, last bigint, per_sequence bigint, sequence_id bigint, offset bigint"
+PLACES = "__length bigint, __first bigint, __last bigint, __each bigint, __sequence bigint, __offset bigint"
 _BUCKETS = 1024
 
+_ENDLESS = re.compile(r"\s{100000}")
+
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -62,11 +66,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = worker_object(("packing", hash(shared.value)), lambda: byte_level_encoding(shared.value))
         end = np.array([end_id], "<u4").tobytes()
+
+        def encoded(encoding: Encoding, text: str) -> np.ndarray:
+            if _ENDLESS.search(text):  # too long a run for the pattern matcher of the fast encoder
+                whole = worker_object(("packing-whole", hash(shared.value)), lambda: Tokenizer.from_str(shared.value.decode()))
+                return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+            return encoding.encode_to_numpy(text, allowed_special="all")
+
         for batch in batches:
             for block, texts in text_blocks(batch):
                 rows = []
                 for doc_id, text in zip(block.column("doc_id").to_pylist(), texts, strict=True):
-                    ids = encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes() + end
+                    ids = encoded(encoding, text).astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     rows += [(doc_id, i, a, b - a, ids[4 * a : 4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
@@ -140,24 +151,30 @@ def best_fit(counts: dict[int, int], limits: Limits) -> list[tuple[int, int, int
 def pack(pieces: DataFrame, limits: Limits) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, which has ``doc_id, piece, length``.
 
-    Other columns are carried along.  An empty table gives an empty result.
-    Repeated rows are packed as separate items.
+    Other columns are carried along, save for older ones of these two names.  An empty
+    table gives an empty result.  Repeated rows are packed as separate items.  An item
+    that fills a sequence alone needs no fitting; its sequence has a negative number.
     """
     spark = pieces.sparkSession
-    items = stored(pieces.withColumn("__bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_BUCKETS))), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    every = stored(pieces.withColumn("__bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(_BUCKETS))), "pieces")
+    full = every.where(F.col("length") == limits.tokens)
+    alone = full.select(*pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
+    items = every.where(F.col("length") != limits.tokens)
     key = ["length", "__bucket"]
     sizes = items.groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
     counts = {row["length"]: row["n"] for row in sizes.groupBy("length").agg(F.sum("__n").alias("n")).collect()}
     # One row for each step of the fit over distinct lengths; it does not grow with the number of items.
-    places = F.broadcast(spark.createDataFrame(best_fit(counts, limits), PLACES).withColumnRenamed("length", "__length"))
+    places = F.broadcast(spark.createDataFrame(best_fit(counts, limits), PLACES))
     before = F.sum("__n").over(Window.partitionBy("length").orderBy("__bucket")) - F.col("__n")
     within = F.row_number().over(Window.partitionBy(*key).orderBy("doc_id", "piece")) - 1
     ranked = items.withColumn("__within", within).join(sizes.select(*key, before.alias("__before")), key)
     ranked = ranked.withColumn("__rank", F.col("__before") + F.col("__within"))
-    at = F.col("__rank") - F.col("first")
-    placed = ranked.join(places, (F.col("length") == F.col("__length")) & F.col("__rank").between(F.col("first"), F.col("last")))
-    return placed.select(
-        *[c for c in pieces.columns],
-        (F.col("sequence_id") + F.floor(at / F.col("per_sequence"))).alias("sequence_id"),
-        (F.col("offset") + at % F.col("per_sequence") * F.col("length")).alias("offset"),
+    at = F.col("__rank") - F.col("__first")
+    placed = ranked.join(places, (F.col("length") == F.col("__length")) & F.col("__rank").between(F.col("__first"), F.col("__last")))
+    fitted = placed.select(
+        *pieces.columns,
+        (F.col("__sequence") + F.floor(at / F.col("__each"))).alias("sequence_id"),
+        (F.col("__offset") + at % F.col("__each") * F.col("length")).alias("offset"),
     )
+    return fitted.unionByName(alone)

@@ -11,8 +11,7 @@ neighbour has them.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -24,7 +23,7 @@ from sheaf.llm.texts import blocks, stored
 from sheaf.operators.relational import global_rank
 
 # Elements that never hold main text.
-_ASIDE = frozenset("nav footer aside form dialog menu button select iframe object svg canvas audio video".split())
+_ASIDE = frozenset("nav footer aside dialog menu button select iframe object svg canvas audio video".split())
 # Class names and roles that mark an element as something other than main text.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner sponsored promo nav navigation navbar menu breadcrumb breadcrumbs sidebar footer "
@@ -38,11 +37,11 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 # Elements that an end tag or an implied end does not reach across.
 _SCOPE = frozenset("table td th caption object button".split())
@@ -66,7 +65,7 @@ _LINES = "row bigint, page_id bigint, url string, marked boolean, main string, l
 
 
 def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
-    if name in _ASIDE or (name == "header" and not inside_main):
+    if name in _ASIDE or name == ("form" if inside_main else "header"):
         return True
     if name in _MAIN and not inside_main or name in ("html", "body") or "=" not in attributes:
         return False
@@ -74,8 +73,8 @@ def _is_aside(name: str, attributes: str, inside_main: bool) -> bool:
     return not _ASIDE_NAMES.isdisjoint(f"{values.get('class', '')} {values.get('role', '')}".lower().split())
 
 
-def _ended(elements: list[str], name: str, ends: bool) -> int:
-    """How many of the open ``elements`` stay open at a start or end tag ``name``."""
+def _ended(elements: list[str], opened: Counter, name: str, ends: bool) -> int:
+    """How many of the open ``elements``, of which ``opened`` has the number by name, stay open at a start or end tag ``name``."""
     if not ends:
         rules = _IMPLIED.get(name, ())
     elif name in _INLINE:
@@ -84,6 +83,8 @@ def _ended(elements: list[str], name: str, ends: bool) -> int:
         rules = [((name,), _TABLE if name in _TABLE_PARTS else _SCOPE | {"ul", "ol"} if name == "li" else _SCOPE)]
     left = len(elements)
     for names, bounds in rules:
+        if not any(opened[n] for n in names):
+            continue
         for i in range(left - 1, -1, -1):
             if elements[i] in names:
                 left = i
@@ -94,9 +95,14 @@ def _ended(elements: list[str], name: str, ends: bool) -> int:
 
 
 def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside and outside the main element of a page, without those that markup rules out."""
+    """The text blocks inside and outside the main element of a page, without those that markup rules out.
+
+    A form is left out, but not a main element inside it, nor the blocks of a page that has no text outside forms.
+    """
     main: list[str] = []
     other: list[str] = []
+    in_form: list[str] = []
+    opened: Counter = Counter()
     held: list[str] = []
     elements: list[str] = []
     skipped, mains, at = 0, 0, 0  # skipped: the depth of the element that is left out, if any
@@ -105,7 +111,7 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            (main if mains else other).append(text)
+            (main if mains else in_form if opened["form"] else other).append(text)
 
     for token in _TOKEN.finditer(html):
         if not skipped:
@@ -116,14 +122,16 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
             continue
         if not skipped and name not in _INLINE:
             close()
-        left = _ended(elements, name, bool(token[2]))
+        left = _ended(elements, opened, name, bool(token[2]))
         mains -= sum(e in _MAIN for e in elements[left:])
+        opened.subtract(elements[left:])
         del elements[left:]
         if left < skipped:
             skipped = 0
         if token[2] or name in _VOID or token[4].endswith("/"):
             continue
         elements.append(name)
+        opened[name] += 1
         if not skipped and _is_aside(name, token[4], mains > 0):
             close()
             skipped = len(elements)
@@ -131,29 +139,42 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
     if not skipped:
         held.append(html[at:])
     close()
-    return main, other
+    return main, other or in_form
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
-    """Positions in ``a`` of a longest common subsequence of both lists of lines."""
-    places = defaultdict(list)
-    for j, line in enumerate(b):
-        places[line].append(j)
-    ends: list[int] = []
-    links: list[tuple[int, tuple | None]] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            link = (i, links[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                links.append(link)
-            else:
-                ends[k], links[k] = j, link
-    found, link = set(), links[-1] if links else None
-    while link:
-        found.add(link[0])
-        link = link[1]
+    """Positions in ``a`` of a longest common subsequence of both lists of lines.
+
+    Equal starts and ends are taken off first.  Then every line of ``b`` updates a bit row
+    over the rest of ``a``, in which a zero marks where the subsequence grows.
+    """
+    start, last = 0, 0
+    while start < min(len(a), len(b)) and a[start] == b[start]:
+        start += 1
+    while last < min(len(a), len(b)) - start and a[-1 - last] == b[-1 - last]:
+        last += 1
+    found = {*range(start), *range(len(a) - last, len(a))}
+    common = set(a[start : len(a) - last]).intersection(b[start : len(b) - last])
+    at = [i for i in range(start, len(a) - last) if a[i] in common]
+    places: dict[str, int] = defaultdict(int)
+    for bit, i in enumerate(at):
+        places[a[i]] |= 1 << bit
+    row = every = (1 << len(at)) - 1
+    rows = []
+    for line in b[start : len(b) - last]:
+        if line in common:
+            same = row & places[line]
+            row = (row + same | row - same) & every
+            rows.append(row)
+    i, j = len(rows), len(at)
+    while i and j:
+        if rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+            found.add(at[j])
     return found
 
 

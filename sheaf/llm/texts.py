@@ -50,6 +50,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+_STORED: list[str] = []
+
+
+@contextmanager
+def cleared(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that deletes the tables which ``stored`` has written inside the ``with`` block.
+
+    Call it once no table that was read from them is needed any more.
+    """
+    first = len(_STORED)
+
+    def clear() -> None:
+        for path in _STORED[first:]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        del _STORED[first:]
+
+    yield clear
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint store and read it back, which cuts its lineage.
 
@@ -60,6 +80,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         df.write.parquet(path)
+    _STORED.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -263,6 +264,11 @@ def test_page_differencing_and_markup(spark):
         ('<table><tr><td class="ad">Buy<td>Text<tr><td>More</table>', "Text More"),
         ("<html><head><title>T</title><body>Text", "Text"),
         ('<p title="class=ad">Text <span class="big AD">Buy</span>more', "Text more"),
+        ("<form id=page><nav>Menu</nav><article>Text<form>Reply</form></article></form>", "Text"),
+        ("<form id=page><nav>Menu</nav><p>Text</form>", "Text"),
+        ("<form>Find</form><p>Text", "Text"),
+        ("<p title=Bob's>One text</p><p>it's Two</p>", "One text it's Two"),
+        ('<p class="a>One</p><p>Two</p>', "One Two"),
     ],
 )
 def test_markup_leaves_out_only_what_it_names(html, text):
@@ -270,6 +276,53 @@ def test_markup_leaves_out_only_what_it_names(html, text):
     assert " ".join(main + other) == text
 
 
+def test_broken_and_repetitive_pages_take_seconds():
+    start = time.monotonic()
+    for piece in ("<a href=x ", "<div>", "<p><b>", "<!x ", "<script ", "</i>"):
+        page_text.page_lines("Text" + piece * (1_000_000 // len(piece)))
+    same = ["x"] * 20_000
+    assert len(page_text.shared_lines(["a", *same, "b"], ["c", *same, "d", "x", "e"])) == 20_000
+    assert time.monotonic() - start < 60
+
+
+def test_shared_lines_are_as_many_as_can_be():
+    rng = random.Random(8)
+    for _ in range(300):
+        a, b = (rng.choices("abcd", k=rng.randint(0, 9)) for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found = sorted(page_text.shared_lines(a, b))
+        left = iter(b)
+        assert len(found) == best[-1][-1] and all(a[i] in left for i in found)
+
+
+def test_long_words_that_differ_are_told_apart(spark):
+    """Two words of 1,024 letters whose polynomial hashes are equal for every base."""
+    word = "ab"
+    while len(word) < 1024:
+        word += word.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(34))
+    rows = [(1, f"{word} {rest}"), (2, word.translate(str.maketrans("ab", "ba")) + f" {rest}")]
+    cut = window_dedup.remove_repeated_windows(spark.createDataFrame(rows, "doc_id bigint, text string"), 35)
+    assert [r.n_removed for r in cut.collect()] == [0, 0]
+
+
+def test_packing_of_endless_spaces_and_clashing_columns(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    texts = {1: " " * 2_000_000, 2: "a" + "\n" * 1_000_000 + "b", 3: "word " * 3000}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    pieces = packing.token_pieces(frame, path, 2, 64).withColumns({"first": F.lit(1), "last": F.lit(2), "offset": F.lit("x"), "per_sequence": F.lit(3)})
+    packed = packing.pack(pieces, packing.Limits(64, 64, 4096)).toPandas()
+    library = Tokenizer.from_file(path)
+    sizes = {i: len(library.encode(t, add_special_tokens=False).ids) + 1 for i, t in texts.items()}
+    assert packed.groupby("doc_id")["length"].sum().to_dict() == sizes
+    used = packed.groupby("sequence_id")["length"].sum()
+    assert used.max() <= 64 and len(used) <= sum(size // 64 for size in sizes.values()) + 3
+    assert not packed.duplicated(["sequence_id", "offset"]).any() and set(packed["first"]) == {1}
+
+
 def test_equal_pages_keep_their_text(spark):
     # Pages made up for this test.
     page, other = "<div>Top</div><p>One text</p><div>End</div>", "<div>Top</div><p>Another</p><div>End</div>"
