@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from sheaf.llm import exact_dedup, minhash_dedup, packing, toxicity, window_dedup
 from sheaf.llm.queries import END_ID, SEQUENCE_LIMITS, SEQUENCE_TOKENS, TOXIC, vocabulary
-from sheaf.llm.texts import stored
-from sheaf.session import load_table
+from sheaf.llm.texts import cleared, stored
+from sheaf.session import load_table, scratch_path
 
 
 def _without_dropped(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """``docs`` without the ids that ``decided`` does not keep; rows without an id stay."""
-    dropped = stored(decided.where(~F.col("kept")).select("doc_id"), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the ids of which ``decided`` keeps no row; rows without an id stay."""
+    dropped = decided.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where(~F.col("kept"))
+    return docs.join(stored(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -30,15 +30,19 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group with equal texts, and one row of it if its row is repeated."""
-    decided = stored(exact_dedup.deduplicate(docs).select("doc_id", "kept"), "decided")
-    left = _without_dropped(docs, decided)
-    repeated = stored(decided.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    decided = stored(exact_dedup.deduplicate(docs).select("doc_id", "kept", "digest"), "decided")
+    ids = decided.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept"))
+    ids = stored(ids.where("n > 1 or not kept"), "dropped-or-repeated")
+    left = docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    repeated = ids.where("n > 1 and kept").select("doc_id")
     if repeated.isEmpty():
         return left
+    # One id may stand for several texts, so its rows are told apart by digest.
     text = exact_dedup.ascii_lower(F.coalesce("text", F.lit("")))
-    again = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id", exact_dedup.sha256(text).alias("__digest"))
-    one = again.agg(F.max(F.struct(*docs.columns)).alias("__row")).select("__row.*")
-    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(one)
+    rows = docs.join(repeated, "doc_id", "left_semi").withColumn("__digest", exact_dedup.sha256(text))
+    kept = decided.where("kept").select("doc_id", F.col("digest").alias("__digest")).distinct()
+    one = rows.join(kept, ["doc_id", "__digest"], "left_semi").groupBy("doc_id", "__digest").agg(F.max(F.struct(*docs.columns)).alias("__row"))
+    return left.unionByName(one.select("__row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -72,8 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Run all stages over ``<tables>/documents.parquet`` and return the packed sequences."""
+    """Run all stages over ``<tables>/documents.parquet`` and return the packed sequences.
+
+    Tables that a stage wrote on the way are deleted once its own result is written.
+    """
     docs = load_table(spark, tables, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        with cleared(spark) as clear:
+            result = stage(spark, docs, tables)
+            path = scratch_path(spark, name.replace(" ", "-"))
+            result.write.parquet(path)
+            clear()
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
