@@ -26,7 +26,11 @@ def strict_value(text: Column, dtype: str) -> Column:
     """
     value = F.trim(text).try_cast(dtype)
     pattern = _NUMBER_PATTERNS.get(dtype)
-    return value if pattern is None else F.when(F.trim(text).rlike(pattern), value)
+    if pattern is None:
+        return value
+    # A number beyond the range of a float or double reads as infinity.
+    fits = F.trim(text).rlike(pattern) & (F.abs(value) < float("inf")) if pattern == FLOAT_TOKEN else F.trim(text).rlike(pattern)
+    return F.when(fits, value)
 
 
 def to_ints(tokens: Column) -> Column:
