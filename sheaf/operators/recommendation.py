@@ -8,6 +8,8 @@ has no factor for it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -269,13 +271,82 @@ def recommend(model: ALSModel, users: DataFrame, movies: DataFrame, n: int = 100
     no training row gets the ``n`` lowest ids, all 0.
     """
     target = users.select(F.col("user_id").cast("int").alias("id")).where("id is not null").distinct()
+    return _top_of_catalog(target.join(model.userFactors, "id", "left"), model.itemFactors, movies, n)
+
+
+def _top_of_catalog(users: DataFrame, item_factors: DataFrame, movies: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best catalog movies, with titles, for ``users`` (``id, features``)."""
     catalog = movies.select(F.col("movie_id").cast("int").alias("id")).where("id is not null").distinct()
-    top = _top_scored(target.join(model.userFactors, "id", "left"), catalog.join(model.itemFactors, "id", "left"), n)
+    top = _top_scored(users, catalog.join(item_factors, "id", "left"), n)
     return attach_titles(top, movies).select(
         "user_id", "rank", F.col("movie_id").cast("bigint").alias("movie_id"), "title", "prediction"
     )
 
 
+def _least_squares(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The non-negative ``x`` that minimises x'Gx - 2t'x for a positive definite ``gram``, by active sets."""
+    x, free = np.zeros(len(target)), np.zeros(len(target), bool)
+    for _ in range(30 * len(target)):
+        slope = np.where(free, -np.inf, target - gram @ x)
+        if slope.max() <= 1e-12 * max(np.abs(target).max(), 1e-300):
+            break
+        free[slope.argmax()] = True
+        while free.any():
+            step = np.zeros(len(x))
+            step[free] = np.linalg.solve(gram[np.ix_(free, free)], target[free])
+            low = free & (step <= 0)
+            if not low.any():
+                x = step
+                break
+            x = x + (x[low] / (x[low] - step[low])).min() * (step - x)
+            free &= x > 1e-14 * max(x.max(), 1e-300)
+            x[~free] = 0.0
+    return x
+
+
+def fold_in_users(item_factors: DataFrame, ratings: DataFrame, reg: float = ALS_REG) -> DataFrame:
+    """``id, features`` of every user in ``ratings``, solved against fixed ``item_factors`` (``id, features``).
+
+    The features are the non-negative ones with the least squared error on the user's
+    ratings plus ``reg`` times their number times the squared length, as in training.
+    Movies without factors have no say; without any rated movie the features are zero.
+    Ratings are added up to one small system a user before the shuffle, so a user with
+    very many ratings costs no more than others.
+    """
+    rank = len(item_factors.select("features").first()["features"])
+    pairs = [(i, j) for i in range(rank) for j in range(i, rank)]
+    items = item_factors.select("id", *[F.col("features")[i].cast("double").alias(f"f{i}") for i in range(rank)])
+    rated = ratings.select("user_id", F.col("movie_id").alias("id"), F.col("rating").cast("double").alias("rating")).join(items, "id", "left")
+    known = F.col("f0").isNotNull()
+    sums = rated.groupBy(F.col("user_id").alias("id")).agg(
+        F.count_if(known).alias("n"),
+        F.array(*[F.coalesce(F.sum(F.col(f"f{i}") * F.col(f"f{j}")), F.lit(0.0)) for i, j in pairs]).alias("products"),
+        F.array(*[F.coalesce(F.sum(F.col(f"f{i}") * F.col("rating")), F.lit(0.0)) for i in range(rank)]).alias("target"),
+    )
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        upper = tuple(np.array(pairs).T)
+        for batch in batches:
+            found = []
+            for n, products, target in zip(*(batch.column(c).to_pylist() for c in ("n", "products", "target")), strict=True):
+                gram = np.zeros((rank, rank))
+                gram[upper] = products
+                gram = gram + np.triu(gram, 1).T + np.eye(rank) * (reg * n)
+                found.append(_least_squares(gram, np.array(target)) if n else np.zeros(rank))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([x.tolist() for x in found], pa.list_(pa.float64()))], ["id", "features"])
+
+    return sums.select(F.col("id").cast("int").alias("id"), "n", "products", "target").mapInArrow(solve, "id int, features array<double>")
+
+
+def recommend_newcomers(item_factors: DataFrame, ratings: DataFrame, movies: DataFrame, n: int = 100) -> DataFrame:
+    """Top ``n`` catalog movies for users that the model never saw, from their own ``ratings``.
+
+    As ``recommend``, with the users' factors solved against the fixed ones of the movies.
+    """
+    users = fold_in_users(item_factors, ratings.where("user_id is not null"))
+    return _top_of_catalog(users, item_factors, movies, n)
+
+
 def recommend_all_users(model: ALSModel, n: int = 10) -> DataFrame:
     """Top ``n`` trained movies for every trained user, ranked by score then movie id."""
     return _top_scored(model.userFactors, model.itemFactors, n)

@@ -4,6 +4,7 @@
 * measurements: ``,`` CSV with header and inferred types;
 * posts: JSON Lines with the declared nested schema;
 * ratings and catalog: ``::`` text lines;
+* untyped exports: quoted CSV whose column types are settled over all records;
 * till lines: quoted ``;`` CSV, bound by name to a record type with a time pattern.
 
 Each ``run_*`` function reads a path, writes the table (and its quarantine)
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from sheaf.operators import posts as O
 from sheaf.operators import ratings as RT
 from sheaf.operators.relational import conform
+from sheaf.sources.quoted import describe_columns, read_quoted_csv, settle_types, typed
 from sheaf.sources.files import (
     day_first_timestamp,
     describe_fields,
@@ -127,16 +129,31 @@ def bind_record(raw: DataFrame, record: str, time_pattern: str) -> tuple[DataFra
 
 def run_till_ingest(spark: SparkSession, path: str, out: str, record: str = TILL_RECORD, time_pattern: str = TILL_TIME) -> DataFrame:
     """Write ``till_lines`` of the ``record`` type and ``quarantine`` under ``out`` from a quoted ';' CSV export."""
-    raw = read_text_csv(spark, path, sep=";", quoted=True)
+    raw = read_quoted_csv(spark, path, sep=";")
     return write_both(spark, raw, lambda rows: bind_record(rows, record, time_pattern), out, "till_lines")
 
 
+def run_untyped_ingest(spark: SparkSession, path: str, out: str, sep: str = ",") -> DataFrame:
+    """Write ``table`` under ``out`` from quoted CSV files that declare no types, and return a description of its columns.
+
+    Each column gets the narrowest type that all its fields in all files fit.
+    """
+    raw = read_quoted_csv(spark, path, sep).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kinds = settle_types(raw)
+        table = raw.select([typed(F.col(f"`{name}`"), kind).alias(name) for name, kind in kinds.items()])
+        return describe_columns(_write(spark, table, f"{out}/table"))
+    finally:
+        raw.unpersist()
+
+
 def discover_fields(spark: SparkSession, path: str) -> DataFrame:
     """The fields of a JSON Lines file without a known schema, with type and number of records that hold each."""
     return describe_fields(read_json_lines(spark, path))
 
 
 JOBS = {
+    "untyped": run_untyped_ingest,
     "till": run_till_ingest,
     "retail": run_retail_ingest,
     "measurements": run_measurements_ingest,

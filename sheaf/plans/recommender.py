@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 from functools import partial
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +154,30 @@ def recommender_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def train_recommender(ratings: DataFrame, model_path: str) -> None:
+    """Fit the model on all general ``ratings`` and save it."""
+    R.fit_recommender(ratings).write().overwrite().save(model_path)
+
+
+def run_newcomer_job(spark: SparkSession, model_path: str, own_lines: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """Recommend movies to people whose ratings came after training, with the saved model and no new fit.
+
+    Writes the malformed rating lines and the recommendations under ``out``.
+    """
+    own, bad = RT.split_rating_lines(own_lines, keep=["line_no"])
+    bad.write.mode("overwrite").parquet(f"{out}/own_lines_quarantine")
+    model = ALSModel.load(model_path)
+    R.recommend_newcomers(model.itemFactors, own, movies, 100).write.mode("overwrite").parquet(f"{out}/recommendations")
+    return spark.read.parquet(f"{out}/recommendations")
+
+
+def newcomer_recommend_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train on the general ratings in ``root``, then recommend to the personal users by the saved model."""
+    out = scratch_path(spark, "newcomers")
+    train_recommender(load_table(spark, root, "ratings"), f"{out}/model")
+    return run_newcomer_job(spark, f"{out}/model", load_table(spark, root, "own_rating_lines"), load_table(spark, root, "movies"), out)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--ratings", required=True)

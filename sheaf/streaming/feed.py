@@ -17,7 +17,7 @@ overwrites its own earlier output instead of duplicating it.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -335,14 +335,15 @@ def write_stream_table(
     )
 
 
-def filter_by_cluster(stream: DataFrame, model, cluster: int = 1,
+def filter_by_cluster(stream: DataFrame, model, cluster: int | Collection[int] = 1,
                       columns: tuple[str, ...] = ("status_id", "received_at", "text")) -> DataFrame:
-    """Posts whose non-NULL text the saved text-cluster ``model`` assigns to ``cluster``.
+    """Posts whose non-NULL text the saved text-cluster ``model`` assigns to ``cluster``, or to one of several.
 
     The model is loaded once by the caller and applied to every batch as
     part of the streaming plan.
     """
-    return model.transform(stream).where(F.col("cluster") == cluster).select(*columns)
+    clusters = [cluster] if isinstance(cluster, int) else list(cluster)
+    return model.transform(stream).where(F.col("cluster").isin(clusters)).select(*columns)
 
 
 def run_to_end(query: StreamingQuery) -> None:

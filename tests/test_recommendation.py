@@ -228,3 +228,24 @@ def test_wide_ids_through_a_dense_id_table(spark):
     got = back.collect()
     assert len(got) == 12 * 3
     assert all(r.user_key >= base and r.movie_key >= 2 * base for r in got)
+
+
+def test_newcomers_are_solved_against_fixed_movie_factors(spark):
+    """The factors fulfil the conditions of the non-negative least squares problem, for every user on their own."""
+    rng = np.random.default_rng(9)
+    factors = {m: rng.random(4) * (rng.random(4) > 0.3) for m in range(1, 30)}
+    items = spark.createDataFrame([(m, f.tolist()) for m, f in factors.items()], "id int, features array<float>")
+    rows = [(u, int(m), float(rng.integers(0, 6))) for u in range(1, 40) for m in rng.integers(1, 33, rng.integers(1, 25))]
+    rows += [rows[0], (99, 1000, 5.0)]
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating float")
+    found = {r.id: np.array(r.features) for r in R.fold_in_users(items, ratings, 0.01).collect()}
+    assert set(found) == {u for u, _, _ in rows} and not found[99].any()
+    single = {m: np.array(np.float32(f), float) for m, f in factors.items()}
+    for user, x in found.items():
+        own = [(single[m], r) for u, m, r in rows if u == user and m in single]
+        slope = sum(((m @ x - r) * m for m, r in own), 0.01 * len(own) * x)
+        assert (x >= 0).all() and np.all(slope > -1e-8) and np.allclose(slope * x, 0, atol=1e-7)
+    movies = spark.createDataFrame([(m, f"Movie {m}") for m in range(1, 35)], "movie_id bigint, title string")
+    top = R.recommend_newcomers(items, ratings, movies, 5).where("user_id = 1").orderBy("rank").collect()
+    scores = {m: float(np.float32(found[1] @ single[m])) if m in single else 0.0 for m in range(1, 35)}
+    assert [r.movie_id for r in top] == sorted(scores, key=lambda m: (-scores[m], m))[:5] and top[0].title == f"Movie {top[0].movie_id}"
