@@ -121,6 +121,29 @@ def test_fingerprints_equal_plain_winnowing(spark, docs, monkeypatch):
     assert same.select(winnowing.likeness(F.col("a"), F.col("b")), winnowing.likeness(F.col("c"), F.col("c"))).first()[:] == (0.5, 1.0)
 
 
+def test_edited_texts_get_the_fingerprint_of_the_whole(spark):
+    """Edits of odd texts, cut at many places, have the fingerprint that hashing them anew gives."""
+    parts = ["", None, "a", "a b c", "abcdefgh", "aaaaaaaaaaaaaaaaaa", "see you  at\nnoon", "🙂🙃" * 6, " \n\t ", _prose(3, 9), "ababababababab", _prose(4, 60)]
+    rng = random.Random(5)
+    rows = []
+    for stretch in range(150):
+        for place in range(3):
+            text = rng.choice(parts)
+            rows.append((stretch, place, text, rng.randint(0, len(text or "")), rng.randint(0, 30)))
+    texts = spark.createDataFrame(rows, "stretch int, place int, text string, n_kept int, n_taken int")
+    got = winnowing.compare_edits(texts)
+    anew = winnowing.fingerprint(winnowing.fingerprint(got, "edited", "whole"), "text", "own").collect()
+    following = {(s, p - 1): t or "" for s, p, t, _, _ in rows}
+    assert len(anew) == 300
+    for r in anew:
+        after = following[r.stretch, r.place]
+        assert r.edited == r.text[: r.n_kept] + after[: r.n_taken]
+        assert r.edited_print == r.whole and r.text_print == r.own, r
+        both, either = set(r.own) & set(r.whole), set(r.own) | set(r.whole)
+        assert r.near_edited == (len(both) / len(either) if either else 1)
+        assert r.near_next == 1 or r.text != after
+
+
 def test_short_texts_share_fingerprints_with_their_edited_copies(spark):
     pairs = [
         ("a short note on tea", "a short note by Ann"),
