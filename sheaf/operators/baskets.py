@@ -127,15 +127,23 @@ def _counted_rules(patterns: Patterns) -> DataFrame:
 
 
 def _held_antecedents(baskets: DataFrame, rules: DataFrame, basket: str, items: str) -> DataFrame:
-    """Every pair of a basket and a rule antecedent that it holds in full."""
+    """Every pair of a basket and a rule antecedent that it holds in full.
+
+    Each antecedent is looked up by one item only, the one that fewest baskets hold
+    (ties by name), so a popular item meets just the antecedents that have nothing rarer.
+    The pairs found that way are then checked against the whole basket.
+    """
+    sold = baskets.select(basket, F.explode(F.array_distinct(items)).alias("item"))
     ante = rules.select("antecedent").distinct()
-    ante_items = ante.select("antecedent", F.size("antecedent").alias("ante_size"), F.explode("antecedent").alias("item"))
+    parts = ante.select("antecedent", F.explode("antecedent").alias("item"))
+    n_sold = sold.join(parts.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    # An antecedent with an item that no basket holds has a null count here and matches nothing.
+    rarest = parts.join(n_sold, "item", "left").groupBy("antecedent").agg(F.min(F.struct("n", "item"))["item"].alias("item"))
     return (
-        baskets.select(basket, F.explode(items).alias("item"))
-        .join(ante_items, "item")
-        .groupBy(basket, "antecedent", "ante_size")
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") == F.col("ante_size"))
+        sold.join(rarest, "item")
+        .select(basket, "antecedent")
+        .join(baskets.select(basket, F.col(items).alias("__held")), basket)
+        .where(F.size(F.array_except("antecedent", "__held")) == 0)
         .select(basket, "antecedent")
     )
 
@@ -147,9 +155,8 @@ def complete_baskets(
 
     Items already in the basket are removed and the list is sorted; a basket
     no rule matches gets ``[]``.  A rule applies when all of its antecedent's
-    items are found among the basket's items, which is a join of exploded
-    basket items with exploded antecedent items and a count per pair, so the
-    rule set is never collected to the driver.
+    items are found among the basket's items.  Baskets meet antecedents in a join
+    on each antecedent's rarest item, so the rule set is never collected to the driver.
     """
     matched = _held_antecedents(baskets, rules, basket, items)
     consequents = rules.groupBy("antecedent").agg(

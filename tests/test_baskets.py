@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
 
 import pytest
 from oracle import assert_same
@@ -186,3 +187,15 @@ def test_basket_mining_matches_sql_on_tables(spark, data_root, folder):
     t = ["retail_lines"]
     assert_same(P.frequent_itemsets(spark, root), root, B.FREQUENT_ITEMSETS_SQL, t)
     assert_same(P.basket_completion(spark, root), root, B.BASKET_COMPLETION_SQL, t)
+
+
+def test_completion_equals_brute_force_on_popular_items(spark):
+    """Popular items are in most antecedents; unknown items, repeated items and empty baskets match nothing wrongly."""
+    rng = random.Random(11)
+    names = [f"i{k}" for k in range(9)]
+    baskets = {n: [x for k, x in enumerate(names) if rng.random() < 0.9 / (k + 1) ** 0.5] for n in range(60)} | {60: [], 61: ["i0", "i0", "i1"]}
+    rules = {(tuple(sorted(rng.sample([*names, "unsold"], rng.randint(1, 4)))), rng.choice([*names, "new"])) for _ in range(80)}
+    frame = spark.createDataFrame(list(baskets.items()), "invoice_no int, items array<string>")
+    ruled = spark.createDataFrame([(list(a), [c]) for a, c in rules], "antecedent array<string>, consequent array<string>")
+    got = {r.invoice_no: r.prediction for r in B.complete_baskets(frame, ruled).collect()}
+    assert got == {n: sorted({c for a, c in rules if set(a) <= set(held)} - set(held)) for n, held in baskets.items()}
