@@ -8,6 +8,7 @@ score counts, so no step gathers the scored rows in one place.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.functions.keys import md5_bucket
 from sheaf.operators.relational import keyed_split, random_split_labeled, top_k
 
 # The eight clinical measurements, in feature-vector order.
@@ -203,6 +205,39 @@ def sweep(train: DataFrame, test: DataFrame, values: list[float] = SWEEP_VALUES,
     return SweepResult(ranked.select("reg", "elastic_net", "auc", "rank"), [m for m, _ in results])
 
 
+def cross_validate(train: DataFrame, values: list[float] = SWEEP_VALUES, folds: int = 5, max_iter: int = SWEEP_MAX_ITER,
+                   seed: int = SPLIT_SEED, key: str = "record_id", parallelism: int = 8) -> DataFrame:
+    """Rank the settings reg = elastic net = v by the AUC of out-of-fold probabilities.
+
+    A row's fold comes from a hash of ``key``, so repeats of a record share a fold
+    and no model scores a record it has seen.  The AUC of a setting is taken once,
+    over the rows of all folds.  Rows: reg, elastic_net, cv_auc, rank (cv_auc
+    descending, ties to the smaller reg).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    fold = md5_bucket(seed, F.col(key), buckets=folds)
+    rows = train.select(key, "features", "label", fold.alias("fold")).cache()
+
+    def fit(task: tuple[float, int]) -> LogisticRegressionModel:
+        value, left_out = task
+        return logistic(value, value, max_iter).fit(rows.where(F.col("fold") != left_out))
+
+    def evaluate(models: list[LogisticRegressionModel]) -> float:
+        parts = [score(m, rows.where(F.col("fold") == i), key) for i, m in enumerate(models)]
+        return area_under_roc(reduce(DataFrame.unionByName, parts), "probability")
+
+    try:
+        with ThreadPoolExecutor(parallelism) as pool:
+            models = list(pool.map(fit, [(v, i) for v in values for i in range(folds)]))
+            aucs = list(pool.map(evaluate, [models[i : i + folds] for i in range(0, len(models), folds)]))
+    finally:
+        rows.unpersist()
+    settings = [(float(v), float(v), auc) for v, auc in zip(values, aucs)]
+    table = train.sparkSession.createDataFrame(settings, "reg double, elastic_net double, cv_auc double")
+    return top_k(table, [F.col("cv_auc").desc(), F.col("reg").asc()], len(values))
+
+
 def best_params(results: DataFrame) -> DataFrame:
     """The setting with the largest AUC, ties to the smaller reg."""
     return results.orderBy(F.col("auc").desc(), F.col("reg").asc()).limit(1).select("reg", "elastic_net", "auc")

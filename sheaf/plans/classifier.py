@@ -3,7 +3,10 @@
 Writes the quarantined record ids, the label mapping and the sweep results,
 and returns the ranked sweep.
 
-    python -m sheaf.plans.classifier --measurements <parquet> --out <folder>
+    python -m sheaf.plans.classifier --measurements <parquet> --out <folder> [--cross-validate]
+
+With ``--cross-validate`` the setting is chosen on folds of the training records
+and only the winner meets the held-out ones.
 """
 
 from __future__ import annotations
@@ -123,6 +126,35 @@ def run_classifier_job(spark: SparkSession, measurements: DataFrame, out: str) -
     return written
 
 
+def run_model_choice(spark: SparkSession, measurements: DataFrame, out: str) -> DataFrame:
+    """Choose the penalty by cross-validation on the training records, then score the winner once on the held-out ones.
+
+    The held-out records play no part in the choice, so ``test_auc`` is an honest
+    estimate for the chosen setting; it is NULL for the others.  Writes the
+    quarantined record ids, the winning model and the ranked settings under ``out``.
+    """
+    indexer = C.fit_label_index(measurements)
+    valid, bad = C.split_valid(measurements)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    data = C.keyed_parts(C.assemble(C.apply_label_index(indexer, valid)))
+    train = data.where(F.col("part") == "train")
+    ranked = C.cross_validate(train).select("reg", "elastic_net", "cv_auc", "rank")
+    settings = sorted(ranked.collect(), key=lambda row: row["rank"])
+    best = settings[0]
+    model = C.fit_classifier(train, best["reg"], best["elastic_net"], C.SWEEP_MAX_ITER)
+    model.write().overwrite().save(f"{out}/model")
+    test_auc = C.area_under_roc(C.score(model, data.where(F.col("part") == "test")), "probability")
+    rows = [(*row, test_auc if row is best else None) for row in settings]
+    schema = "reg double, elastic_net double, cv_auc double, rank int, test_auc double"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{out}/choice")
+    return spark.read.parquet(f"{out}/choice")
+
+
+def outcome_crossval_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole model choice on the measurements table, written to a scratch folder."""
+    return run_model_choice(spark, _measurements(spark, root), scratch_path(spark, "model-choice"))
+
+
 def outcome_param_sweep(spark: SparkSession, root: str) -> DataFrame:
     """The whole sweep job on the measurements table, written to a scratch folder."""
     return run_classifier_job(spark, _measurements(spark, root), scratch_path(spark, "classifier"))
@@ -137,9 +169,11 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--measurements", required=True)
     parser.add_argument("--out", required=True)
+    parser.add_argument("--cross-validate", action="store_true")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("classifier-job").getOrCreate()
-    run_classifier_job(spark, spark.read.parquet(args.measurements), args.out).orderBy("rank").show()
+    job = run_model_choice if args.cross_validate else run_classifier_job
+    job(spark, spark.read.parquet(args.measurements), args.out).orderBy("rank").show()
 
 
 if __name__ == "__main__":

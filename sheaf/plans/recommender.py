@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators import ratings as RT
 from sheaf.operators import recommendation as R
+from sheaf.operators import similarity as SM
 from sheaf.operators.relational import side_by_side
 from sheaf.plans.ingest import write_both
 from sheaf.session import load_table, scratch_path
@@ -126,6 +127,11 @@ def recommend_top10_all_users(spark: SparkSession, root: str) -> DataFrame:
     return R.recommend_all_users(_model(split), 10)
 
 
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies most like each movie by the ratings of the same people."""
+    return SM.similar_movies(load_table(spark, root, "ratings"), load_table(spark, root, "movies"))
+
+
 def run_recommender_job(
     spark: SparkSession, ratings: DataFrame, own_lines: DataFrame, movies: DataFrame, out: str
 ) -> DataFrame:

@@ -149,3 +149,27 @@ def test_classifier_queries_match_sql(spark, data_root, folder):
     assert_same(P.measurements_keyed_split(spark, root), root, C.MEASUREMENTS_KEYED_SPLIT_SQL, t)
     assert_same(P.auc_fixed_score(spark, root), root, C.AUC_FIXED_SCORE_SQL, t)
     assert_same(P.measurement_quarantine(spark, root), root, C.MEASUREMENT_QUARANTINE_SQL, t)
+
+
+def test_cross_validation_equals_folds_fitted_by_hand(spark, small):
+    table = spark.read.parquet(f"{small}/measurements.parquet")
+    valid, _ = C.split_valid(table)
+    data = C.assemble(C.apply_label_index(C.fit_label_index(table), valid)).select("record_id", "features", "label")
+    got = C.cross_validate(data, [0.01, 0.5], folds=3).collect()
+    folds = data.withColumn("fold", F.conv(F.substring(F.md5(F.concat(F.lit("11:"), "record_id")), 1, 8), 16, 10).cast("bigint") % 3)
+    for row in got:
+        scored = []
+        for i in range(3):
+            model = C.logistic(row.reg, row.reg, 500).fit(folds.where(F.col("fold") != i))
+            scored += [(r.probability, r.label) for r in C.score(model, folds.where(F.col("fold") == i)).collect()]
+        ones, zeros = ([p for p, y in scored if y == want] for want in (1.0, 0.0))
+        wins = sum((a > b) + (a == b) / 2 for a in ones for b in zeros)
+        assert abs(row.cv_auc - wins / (len(ones) * len(zeros))) < 1e-6
+    assert [r["rank"] for r in got] == [1, 2] and got[0].cv_auc >= got[1].cv_auc
+
+
+def test_only_the_chosen_setting_meets_the_held_out_records(spark, small, scratch):
+    table = spark.read.parquet(f"{small}/measurements.parquet")
+    rows = {r["rank"]: r for r in P.run_model_choice(spark, table, scratch).collect()}
+    assert sorted(rows) == [1, 2, 3, 4, 5]
+    assert 0 < rows[1].test_auc <= 1 and all(rows[i].test_auc is None for i in range(2, 6))
