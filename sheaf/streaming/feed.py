@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 )
 
 from sheaf.operators.relational import running_sum
+from sheaf.sources.growing import GrowingLines
 
 FEED_SCHEMA = StructType(
     [
@@ -88,6 +89,18 @@ def read_feed_stream(
     )
 
 
+def follow_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Unbounded stream of the lines appended to the files under ``path``: file, start (its first byte) and value."""
+    spark.dataSource.register(GrowingLines)
+    return spark.readStream.format(GrowingLines.name()).load(path)
+
+
+def follow_posts(spark: SparkSession, path: str, schema: StructType = FEED_SCHEMA) -> DataFrame:
+    """The posts appended to growing JSON Lines files: file (name without ending), start and the fields of ``schema``."""
+    file = F.regexp_replace("file", r"\.[^.]*$", "").alias("file")
+    return follow_lines(spark, path).select(file, "start", F.from_json("value", schema).alias("post")).select("file", "start", "post.*")
+
+
 def to_json_lines(df: DataFrame) -> DataFrame:
     """Each record as one line of JSON (``value``); NULL fields are left out."""
     return df.select(
