@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The storage form of pyspark.ml.linalg vectors: type 0 = sparse, 1 = dense
-# (a dense vector keeps only its values).
-_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def _entries(stored: Column) -> Column:
+    # Vectors are stored with type 0 = sparse, 1 = dense; a dense one keeps only its values.
     values = stored["values"]
     indices = (
         F.when(stored["type"] == 0, stored["indices"])
@@ -23,10 +19,9 @@ def _entries(stored: Column) -> Column:
 def vector_entries(vec: Column) -> Column:
     """The non-zero entries of an ML vector as ``map<int,double>`` (index -> value).
 
-    The vector is read in its stored (indices, values) form through its JSON
-    representation, so the work is proportional to the stored entries rather
-    than to the vector's size; dense vectors are handled as well.  The
-    parsed form is bound once through a one-element ``transform``.
+    The vector is read in its stored (indices, values) form, so the work is
+    proportional to the stored entries rather than to the vector's size; dense
+    vectors are handled as well.  That form is bound once through a one-element
+    ``transform``.
     """
-    stored = F.from_json(F.to_json(F.struct(vec.alias("v"))), _VECTOR_STRUCT)["v"]
-    return F.transform(F.array(stored), _entries)[0]
+    return F.transform(F.array(F.unwrap_udt(vec)), _entries)[0]

@@ -133,14 +133,17 @@ def similar_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_recommender_job(
-    spark: SparkSession, ratings: DataFrame, own_lines: DataFrame, movies: DataFrame, out: str
+    spark: SparkSession, ratings: DataFrame, own_lines: DataFrame, movies: DataFrame, out: str, num_blocks: int = R.ALS_BLOCKS
 ) -> DataFrame:
-    """The whole job; writes side tables and the model under ``out`` and returns the summary."""
+    """The whole job; writes side tables and the model under ``out`` and returns the summary.
+
+    Give large tables more ``num_blocks``: each side of the model is fitted by that many tasks.
+    """
     own, bad = RT.split_rating_lines(own_lines, keep=["line_no"])
     bad.write.mode("overwrite").parquet(f"{out}/own_lines_quarantine")
     summary = R.rating_summary(ratings, movies)
     split = R.split_ratings(R.merge_ratings(ratings, own))
-    model = R.fit_recommender(split.where(F.col("part") == "train"))
+    model = R.fit_recommender(split.where(F.col("part") == "train"), num_blocks=num_blocks)
     model.write().overwrite().save(f"{out}/model")
     R.rescore_rated(model, own, movies).write.mode("overwrite").parquet(f"{out}/rescored_own")
     R.recommend(model, own, movies, 100).write.mode("overwrite").parquet(f"{out}/recommendations")
@@ -160,9 +163,9 @@ def recommender_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def train_recommender(ratings: DataFrame, model_path: str) -> None:
+def train_recommender(ratings: DataFrame, model_path: str, num_blocks: int = R.ALS_BLOCKS) -> None:
     """Fit the model on all general ``ratings`` and save it."""
-    R.fit_recommender(ratings).write().overwrite().save(model_path)
+    R.fit_recommender(ratings, num_blocks=num_blocks).write().overwrite().save(model_path)
 
 
 def run_newcomer_job(spark: SparkSession, model_path: str, own_lines: DataFrame, movies: DataFrame, out: str) -> DataFrame:
@@ -190,6 +193,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--own-lines", required=True)
     parser.add_argument("--movies", required=True)
     parser.add_argument("--out", required=True)
+    parser.add_argument("--blocks", type=int, default=R.ALS_BLOCKS, help="tasks that fit each side of the model")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("recommender-job").getOrCreate()
     run_recommender_job(
@@ -198,6 +202,7 @@ def main(argv: list[str] | None = None) -> None:
         spark.read.parquet(args.own_lines),
         spark.read.parquet(args.movies),
         args.out,
+        args.blocks,
     ).show(truncate=False)
 
 

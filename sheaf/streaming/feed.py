@@ -208,12 +208,14 @@ def archived_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _durable_counts(spark: SparkSession, root: str) -> dict[int, int]:
-    """Per-batch counts already on storage (one small row per archived batch)."""
+def _collected(spark: SparkSession, root: str, before: int | None = None) -> int:
+    """Rows archived so far, or by the batches below ``before``, from the stored counts."""
     counts = _read_counts(spark, root)
     if counts is None:
-        return {}
-    return {int(r.batch_id): int(r.n) for r in counts.collect()}
+        return 0
+    if before is not None:
+        counts = counts.where(F.col("batch_id") < before)
+    return int(counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
 
 
 def collect_until_quota(
@@ -228,8 +230,8 @@ def collect_until_quota(
 
     Each batch's count is written under ``<root>/_counts/batch_id=N`` after its
     data, so both are replaced together on replay and the running total
-    survives restarts: the stored counts are read once when the query starts
-    and kept up to date in memory while it runs.  The batch that takes the
+    survives restarts: the stored counts are added up once when the query starts,
+    and one total is carried on while it runs.  The batch that takes the
     total above the quota is archived, then the query is stopped; a total of
     exactly ``quota`` does not stop it.  Batches after that are skipped, and a
     restart finds the quota already passed and does not start.  Batches
@@ -238,14 +240,16 @@ def collect_until_quota(
     """
     spark = stream.sparkSession
     counts_root = f"{root.rstrip('/')}/{COUNTS_DIR}"
-    known = _durable_counts(spark, root)
-    if sum(known.values()) > quota:
+    if _collected(spark, root) > quota:
         return archived_counts(spark, root)
     passed = threading.Event()
+    total: int | None = None
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prior = sum(n for b, n in known.items() if b < batch_id)
-        if prior > quota:
+        nonlocal total
+        if total is None:
+            total = _collected(spark, root, batch_id)
+        if total > quota:
             passed.set()
             return
         batch.persist()
@@ -256,10 +260,10 @@ def collect_until_quota(
                 spark.createDataFrame([(n,)], "n bigint").write.mode("overwrite").parquet(
                     _batch_path(counts_root, batch_id)
                 )
-                known[batch_id] = n
+                total += n
         finally:
             batch.unpersist()
-        if prior + n > quota:
+        if total > quota:
             passed.set()
 
     query = (
