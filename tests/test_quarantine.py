@@ -39,3 +39,16 @@ def test_hourly_languages_count_each_post_once(spark, tmp_path):
     deliver("b", (1, early, "en"), (3, early, "en"), (4, late, None), (5, late, "und"))
     got = feed.read_hourly_languages(spark, out).selectExpr("unix_seconds(hour) % 86400 / 3600 AS h", "lang", "n_posts")
     assert {tuple(r) for r in got.collect()} == {(10, "en", 2), (11, None, 2), (11, "und", 1)}
+
+
+def test_hourly_languages_keep_one_small_state(spark, tmp_path):
+    """Each batch opens one state in few partitions, and the session keeps its own setting."""
+    source, before = str(tmp_path / "feed"), spark.conf.get("spark.sql.shuffle.partitions")
+    os.mkdir(source)
+    with open(f"{source}/a.json", "w") as file:
+        file.write('{"status_id": 1, "created_at": "2026-03-01T10:00:00Z"}\n')
+    stream = feed.read_feed_stream(spark, source)
+    query = feed.count_hourly_languages(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), state_partitions=3)
+    query.awaitTermination()
+    assert [state["numShufflePartitions"] for state in query.recentProgress[0]["stateOperators"]] == [3]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
