@@ -107,6 +107,19 @@ def test_clusters_separate_scripts_and_reload(spark, scratch):
         np.testing.assert_allclose(np.mean(members, axis=0), np.array(s.center), rtol=1e-6, atol=1e-9)
 
 
+def test_cluster_fit_does_not_measure_sparsity_first(spark, monkeypatch):
+    """The solver is given, and finds the centres that k-means finds when it chooses by a pass of its own."""
+    # Texts made up for the test.
+    df = spark.createDataFrame([(f"{word} {i}",) for i in range(20) for word in ("brown fox", "мягких булок")], "text string").cache()
+    given = K.fit_text_clusters(df, k=2).stages[-1]
+    assert given.getSolver() == "row"
+    kmeans = K.KMeans
+    monkeypatch.setattr(K, "KMeans", lambda **settings: kmeans(**settings | {"solver": "auto"}))
+    chosen = K.fit_text_clusters(df, k=2).stages[-1]
+    assert chosen.getSolver() == "auto"
+    np.testing.assert_array_equal(given.clusterCenters(), chosen.clusterCenters())
+
+
 def test_assign_skips_null_text_in_filters(spark):
     df = spark.createDataFrame([("abc",), (None,), ("",), ("zzzzzz",)], "text string")
     model = K.fit_text_clusters(df, k=2, max_iter=5)
