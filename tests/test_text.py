@@ -163,3 +163,15 @@ def test_char_bigrams_match_sql(spark, data_root, folder):
 
     root = os.path.join(data_root, folder)
     assert_same(PF.text_char_bigrams(spark, root), root, K.TEXT_CHAR_BIGRAMS_SQL, ["status_feed"])
+
+
+def test_texts_are_read_once_to_fit_clusters(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(i: int) -> str:
+        seen.add(1)
+        return "ab" * (i % 5 + 1)
+
+    texts = spark.range(40).select(F.udf(read, "string").asNondeterministic()("id").alias("text"))
+    K.fit_text_clusters(texts, k=2, max_iter=5)
+    assert seen.value == 40
